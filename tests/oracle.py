@@ -15,7 +15,13 @@ def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    rel = con.sql(sql)
+    columns = []
+    for name, kind in zip(rel.columns, rel.types):
+        quoted = '"' + name.replace('"', '""') + '"'
+        # Dates travel as ISO text: year 0 and earlier have no Python date.
+        columns.append(f"strftime({quoted}, '%Y-%m-%d') AS {quoted}" if str(kind) == "DATE" else quoted)
+    return rel.project(", ".join(columns)).df()
 
 
 def _norm(value):
@@ -68,8 +74,19 @@ def rows_of(frame: pd.DataFrame) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in frame.itertuples(index=False, name=None)]
 
 
+def spark_frame(result) -> pd.DataFrame:
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DateType
+
+    columns = [
+        F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, DateType) else F.col(f"`{f.name}`")
+        for f in result.schema.fields
+    ]
+    return result.select(*columns).toPandas()
+
+
 def assert_same_rows(result, expected: pd.DataFrame, rel: float = 1e-9) -> None:
-    got = result.toPandas() if hasattr(result, "toPandas") else result
+    got = spark_frame(result) if hasattr(result, "toPandas") else result
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     a = sorted(rows_of(got), key=_sort_key)
     b = sorted(rows_of(expected), key=_sort_key)
