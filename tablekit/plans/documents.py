@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.partitions import spread_small_scan
 from tablekit.sources.files import read_table
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "documents")
+    """The documents, spread over the cluster when the file scans into few partitions."""
+    return spread_small_scan(read_table(spark, tables_dir, "documents"))
 
 
 def text_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:

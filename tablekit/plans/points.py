@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.ml.vectors import parse_libsvm_lines, with_features
+from tablekit.operators.partitions import spread_small_scan
 from tablekit.sources.files import read_table
 
 POINT_COLUMNS = ["label", "size", "indices", "values"]
 
 
 def read_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "point_lines")
+    """The raw lines, spread over the cluster when the file scans into few partitions."""
+    return spread_small_scan(read_table(spark, tables_dir, "point_lines"))
 
 
 def read_libsvm_points(lines: DataFrame, size: int | None = None) -> DataFrame:

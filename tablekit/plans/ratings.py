@@ -7,24 +7,21 @@ its text in the quarantine output instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.partitions import spread_small_scan
 from tablekit.operators.ranking import top_k
 from tablekit.sources.files import read_table
 
 SEPARATOR = "::"
-INTEGER_FIELD = r"^\s*([+-]?[0-9]+)\s*$"
 DECIMAL_FIELD = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
 
 def read_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "rating_lines")
-
-
-def _field(fields: Column, index: int, pattern: str, type_name: str) -> Column:
-    return F.regexp_extract(F.get(fields, index), pattern, 1).try_cast(type_name)
+    """The raw lines, spread over the cluster when the file scans into few partitions."""
+    return spread_small_scan(read_table(spark, tables_dir, "rating_lines"))
 
 
 def parse_rating_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
@@ -32,35 +29,57 @@ def parse_rating_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
 
     Trailing empty fields are removed first, then the line must have exactly four fields:
     integer user and movie ids (32-bit), a decimal rating and an integer timestamp. Spaces
-    around a field are allowed. The field-count check is part of each output expression, so
-    column pruning cannot drop it.
+    around a field are allowed.
+
+    The work is three stacked projections (split once, type each field once, then check), so
+    no field is parsed twice; the ``parsed`` check only reads typed columns, and a filter on it
+    never repeats the parsing.
     """
-    text = F.col(text_col)
-    fields = F.split(F.regexp_replace(text, "(::)+$", ""), SEPARATOR)
-    four = F.size(fields) == 4
-    user = _field(fields, 0, INTEGER_FIELD, "int")
-    movie = _field(fields, 1, INTEGER_FIELD, "int")
-    rating = _field(fields, 2, DECIMAL_FIELD, "float")
-    ts = _field(fields, 3, INTEGER_FIELD, "long")
-    ok = F.coalesce(four & user.isNotNull() & movie.isNotNull() & rating.isNotNull() & ts.isNotNull(), F.lit(False))
-    return lines.select(
-        text.alias("value"),
-        F.when(ok, user).alias("userId"),
-        F.when(ok, movie).alias("movieId"),
-        F.when(ok, rating).alias("rating"),
-        F.when(ok, ts).alias("timestamp"),
+    split = lines.select(
+        F.col(text_col).alias("value"),
+        F.split(F.regexp_replace(F.col(text_col), "(::)+$", ""), SEPARATOR).alias("_fields"),
+    )
+    rating_text = F.get(F.col("_fields"), 2)
+    typed = split.select(
+        "value",
+        (F.size("_fields") == 4).alias("_four"),
+        F.get(F.col("_fields"), 0).try_cast("int").alias("_user"),
+        F.get(F.col("_fields"), 1).try_cast("int").alias("_movie"),
+        F.when(rating_text.rlike(DECIMAL_FIELD), rating_text.try_cast("float")).alias("_rating"),
+        F.get(F.col("_fields"), 3).try_cast("long").alias("_ts"),
+    )
+    ok = F.coalesce(
+        F.col("_four")
+        & F.col("_user").isNotNull()
+        & F.col("_movie").isNotNull()
+        & F.col("_rating").isNotNull()
+        & F.col("_ts").isNotNull(),
+        F.lit(False),
+    )
+    return typed.select(
+        "value",
+        F.when(ok, F.col("_user")).alias("userId"),
+        F.when(ok, F.col("_movie")).alias("movieId"),
+        F.when(ok, F.col("_rating")).alias("rating"),
+        F.when(ok, F.col("_ts")).alias("timestamp"),
         ok.alias("parsed"),
     )
 
 
 def parsed_ratings(parsed: DataFrame) -> DataFrame:
-    """The typed rows of lines that parse."""
-    return parsed.where("parsed").select(*RATING_COLUMNS)
+    """The typed rows of lines that parse.
+
+    Rows are emitted flatMap-style (explode of a zero- or one-element array) rather than
+    filtered: a filter on ``parsed`` would be pushed below the projections and repeat the
+    whole parse inside the predicate.
+    """
+    row = F.when(F.col("parsed"), F.array(F.struct(*RATING_COLUMNS)))
+    return parsed.select(F.explode(row).alias("_r")).select("_r.*")
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """The text of lines that do not parse, once per occurrence."""
-    return parsed.where(~F.col("parsed")).select("value")
+    return parsed.select(F.explode(F.when(~F.col("parsed"), F.array(F.col("value")))).alias("value"))
 
 
 def parse_report(parsed: DataFrame) -> DataFrame:
