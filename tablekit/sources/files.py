@@ -28,13 +28,15 @@ def read_csv(
     schema: StructType | str | None = None,
     infer_types: bool = False,
     header: bool = True,
+    **options: str,
 ) -> DataFrame:
     """Read CSV with a header row.
 
     Without ``schema`` every column is text unless ``infer_types`` asks for an extra pass that
     infers types. A declared ``schema`` skips that pass and is the choice for large inputs.
+    Other reader ``options`` (``sep``, ``nullValue``, ``quote`` ...) pass through.
     """
-    reader = spark.read.option("header", header)
+    reader = spark.read.options(**options).option("header", header)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_types:
@@ -48,9 +50,10 @@ def read_json(
     *,
     schema: StructType | str | None = None,
     multiline: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read JSON records, one per line unless ``multiline``; nested objects become structs."""
-    reader = spark.read.option("multiLine", multiline)
+    reader = spark.read.options(**options).option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
