@@ -30,11 +30,20 @@ def number_by_position(df: DataFrame, group_col: str, index_col: str = "row_inde
         group_col, "_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     in_block = Window.partitionBy(group_col, "_file", "_block").orderBy("_seq")
+    positioned = located.withColumn("_pos", F.row_number().over(in_block) - 1)
+    offsets = offsets.select(
+        F.col(group_col).alias("_o_group"), F.col("_file").alias("_o_file"), F.col("_block").alias("_o_block"), "_offset"
+    )
+    # A null group is a group of its own, so the group is compared null-safely.
+    same_split = (
+        positioned[group_col].eqNullSafe(offsets["_o_group"])
+        & (positioned["_file"] == offsets["_o_file"])
+        & (positioned["_block"] == offsets["_o_block"])
+    )
     numbered = (
-        located.withColumn("_pos", F.row_number().over(in_block) - 1)
-        .join(offsets, [group_col, "_file", "_block"])
+        positioned.join(offsets, same_split)
         .withColumn(index_col, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_file", "_block", "_seq", "_pos", "_offset")
+        .drop("_file", "_block", "_seq", "_pos", "_offset", "_o_group", "_o_file", "_o_block")
     )
     totals = block_counts.groupBy(group_col).agg(F.sum("_n").alias("rows"))
     return numbered, totals
@@ -46,9 +55,11 @@ def check_equal_counts(left_totals: DataFrame, right_totals: DataFrame, group_co
     The inputs are per-group counts (one row per group), so comparing them on the driver moves
     only a handful of numbers.
     """
+    left = left_totals.select(F.col(group_col).alias("_group"), F.col("rows").alias("left_rows"))
+    right = right_totals.select(F.col(group_col).alias("_r_group"), F.col("rows").alias("right_rows"))
     joined = (
-        left_totals.withColumnRenamed("rows", "left_rows")
-        .join(right_totals.withColumnRenamed("rows", "right_rows"), group_col, "full_outer")
+        left.join(right, left["_group"].eqNullSafe(right["_r_group"]), "full_outer")
+        .select(F.coalesce("_group", "_r_group").alias(group_col), "left_rows", "right_rows")
         .where(~F.col("left_rows").eqNullSafe(F.col("right_rows")))
     )
     mismatched = joined.limit(20).collect()
@@ -66,4 +77,8 @@ def zip_by_position(left: DataFrame, right: DataFrame, group_col: str, index_col
     left_numbered, left_totals = number_by_position(left, group_col, index_col)
     right_numbered, right_totals = number_by_position(right, group_col, index_col)
     check_equal_counts(left_totals, right_totals, group_col)
-    return left_numbered.join(right_numbered, [group_col, index_col], "inner")
+    right_numbered = right_numbered.withColumnRenamed(group_col, "_r_group").withColumnRenamed(index_col, "_r_index")
+    same_row = left_numbered[group_col].eqNullSafe(right_numbered["_r_group"]) & (
+        left_numbered[index_col] == right_numbered["_r_index"]
+    )
+    return left_numbered.join(right_numbered, same_row, "inner").drop("_r_group", "_r_index")

@@ -52,6 +52,13 @@ def test_zip_across_files_and_splits(spark, tmp_path):
     )
 
 
+def test_zip_keeps_null_group(spark, tmp_path):
+    f = _write_files(spark, tmp_path, "f", [[(None, 1.0), ("a", 2.0), (None, 3.0)]], "split string, x double")
+    l = _write_files(spark, tmp_path, "l", [[("a", 20), (None, 10), (None, 30)]], "split string, y long")
+    got = sorted(((r.split or ""), r.row_index, r.x, r.y) for r in zip_by_position(f, l, "split").collect())
+    assert got == [("", 0, 1.0, 10), ("", 1, 3.0, 30), ("a", 0, 2.0, 20)]
+
+
 def test_zip_fails_on_unequal_counts(spark, tmp_path):
     f = _write_files(spark, tmp_path, "f", [[("train", 1.0), ("train", 2.0)]], "split string, x double")
     l = _write_files(spark, tmp_path, "l", [[("train", 1)]], "split string, y long")
