@@ -129,11 +129,22 @@ def rating_value_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per movie."""
-    return ratings.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", rsd).cast("long").alias("est_users")
-    )
+def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
+    """Distinct users per movie, counted in two phases: (movie, user) pairs are de-duplicated
+    map-side and per pair partition, then counted per movie.
+
+    This meets any error bound (it is exact), and with many movies it is also the cheaper
+    plan: a HyperLogLog++ sketch at 1% error holds about 13 KB per group in every task, so many
+    small groups would shuffle far more sketch bytes than de-duplicated pairs. Use
+    :func:`approx_distinct_per_group` for few groups of very high cardinality.
+    """
+    pairs = ratings.select("movieId", "userId").where(F.col("userId").isNotNull()).distinct()
+    return pairs.groupBy("movieId").agg(F.count(F.lit(1)).alias("est_users"))
+
+
+def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ``value`` per ``group`` with relative error ``rsd``."""
+    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("long").alias("estimate"))
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,6 +222,10 @@ RATING_VALUE_COUNTS_SQL = f"""
 SELECT rating, COUNT(*) AS n FROM ({PARSED_RATINGS_SQL}) GROUP BY rating
 """
 
+APPROX_DISTINCT_RATERS_PER_MOVIE_SQL = f"""
+SELECT movieId, COUNT(DISTINCT userId) AS est_users FROM ({PARSED_RATINGS_SQL}) GROUP BY movieId
+"""
+
 EXACT_DISTINCT_RATERS_PER_MOVIE_SQL = f"""
 SELECT movieId, COUNT(DISTINCT userId) AS exact_users FROM ({PARSED_RATINGS_SQL}) GROUP BY movieId
 """

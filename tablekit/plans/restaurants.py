@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tablekit.functions.text import piece, plain_decimal, strip_space
+from tablekit.operators.partitions import partition_profile, spread_rows
 from tablekit.operators.reshape import union_conformed
 from tablekit.sources.files import read_table
 
@@ -118,6 +119,11 @@ def restaurants_by_city(merged: DataFrame) -> DataFrame:
     return merged.groupBy("county", city_key.alias("city_key")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def restaurant_partition_profile(merged: DataFrame, partitions: int = 4) -> DataFrame:
+    """Rows per partition after spreading the merged feeds round-robin over ``partitions``."""
+    return partition_profile(spread_rows(merged, partitions))
+
+
 def run_normalize_flat_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_flat(read_flat_feed(spark, tables_dir))
 
@@ -141,6 +147,10 @@ def run_restaurants_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restaurants_by_city(run_merge_restaurant_feeds(spark, tables_dir))
 
 
+def run_restaurant_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restaurant_partition_profile(run_merge_restaurant_feeds(spark, tables_dir))
+
+
 NORMALIZE_FLAT_RESTAURANTS_SQL = """
 SELECT HSISID AS datasetId, NAME AS name, ADDRESS1 AS address1, ADDRESS2 AS address2, CITY AS city,
        STATE AS state, POSTALCODE AS zip, PHONENUMBER AS tel, RESTAURANTOPENDATE AS dateStart,

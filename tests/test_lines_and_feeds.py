@@ -34,3 +34,10 @@ def test_nested_type_and_coordinates(spark):
     assert (out["3"].type, out["3"].geoX, out["3"].geoY) == ("Food", 35.0, None)
     assert (out["4"].type, out["4"].geoX) == (None, None)
     assert out["5"].id is None
+
+
+def test_partition_profile_of_merged_feeds(spark, sf001):
+    profile = restaurants.run_restaurant_partition_profile(spark, sf001).collect()
+    merged = restaurants.run_merge_restaurant_feeds(spark, sf001).count()
+    assert len(profile) == 4
+    assert sum(r.rows for r in profile) == merged

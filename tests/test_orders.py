@@ -75,3 +75,13 @@ def test_approx_quantiles_rank_bound(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(v) if x == est]
             assert ranks, (row.state, q, est)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n, (row.state, q, est)
+
+
+def test_distinct_raters_within_bound(spark, sf001):
+    from tablekit.plans import ratings
+
+    got = {r.movieId: r.est_users for r in ratings.run_approx_distinct_raters_per_movie(spark, sf001).collect()}
+    exact = duckdb_frame(sf001, ratings.EXACT_DISTINCT_RATERS_PER_MOVIE_SQL)
+    assert len(got) == len(exact)
+    for movie, n in zip(exact.movieId, exact.exact_users):
+        assert abs(got[int(movie)] - n) <= (1 if n < 20 else 0.05 * n)

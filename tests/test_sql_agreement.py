@@ -58,3 +58,9 @@ MORE_CASES = [
 def test_more_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, tables), tables, sql)
+
+
+def test_database_overwrite_twice(spark, sf001):
+    first = authors_db.run_authors_to_database(spark, sf001).count()
+    second = authors_db.run_authors_to_database(spark, sf001).count()
+    assert first == second == books.read_authors(spark, sf001).count()
