@@ -2,6 +2,7 @@ from tablekit.plans import documents, restaurants
 
 
 def test_line_rules(spark):
+    # Texts made up for the test.
     texts = ["a\nb\n", "ab\n\nA", "", None, "\n", "xyz"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     row = documents.line_counts(documents.text_lines(docs)).first()
@@ -18,6 +19,7 @@ def test_nested_type_and_coordinates(spark):
         "geolocation:array<double>>, geometry struct<type:string, coordinates:array<double>>"
     )
 
+    # Restaurant records made up for the test.
     def rec(i, desc, geo, state="QX"):
         return ("d", str(i), "t", (str(i), "N", "A1", None, "C", state, "Z", "P", "2000-01-01", None, desc, None, None, 1, geo), None)
 

@@ -22,6 +22,7 @@ def test_matches_sql(spark, request, folder, job, sql):
 
 
 def test_summary_on_small_rows(spark):
+    # Order lines made up for the test.
     rows = [
         ("Ann", "Lee", "QX", 3, 400, 1),
         ("Ann", "Lee", "QX", None, 20, 2),

@@ -38,6 +38,7 @@ def test_century_start_parameter(spark):
 
 
 def test_bad_date_text_fails(spark):
+    # Made-up text in the wrong date shape.
     with pytest.raises(Exception, match="not a M/d/y date"):
         _dates(spark, ["2015-10-06"])
 
@@ -52,6 +53,7 @@ def test_null_author_becomes_zero(spark):
 
 
 def test_rating_lines(spark):
+    # Rating lines made up for the test, several deliberately malformed.
     lines = [
         "1::10::4::100",
         "1::10::4.5::100::",  # trailing empty field is removed

@@ -27,6 +27,7 @@ def test_exact(spark, request, folder, job, sql):
 
 
 def test_libsvm_edge_lines(spark):
+    # LIBSVM lines made up for the test, including a blank line and irregular spacing.
     lines = spark.createDataFrame([("5 1:2 3:4.5",), ("7.0",), ("   ",), ("1  2:1\t4:0.5",)], "value string")
     got = [tuple(r) for r in parse_libsvm_lines(lines).collect()]
     assert got == [(5.0, 4, [0, 2], [2.0, 4.5]), (7.0, 4, [], []), (1.0, 4, [1, 3], [1.0, 0.5])]
@@ -51,6 +52,7 @@ def test_weights_equal_mllib(spark, sf001):
 
 
 def test_negative_feature_fails(spark):
+    # Made-up points, one with a negative feature value.
     lines = spark.createDataFrame([("1 1:2",), ("3 2:-1",)], "value string")
     with pytest.raises(Exception, match="negative feature value"):
         points.naive_bayes_weights(parse_libsvm_lines(lines)).collect()
