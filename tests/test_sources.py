@@ -113,3 +113,14 @@ def test_partition_profile(spark, sf001):
     assert len(profile) == 4
     assert sum(r.rows for r in profile) == df.count()
     assert max(r.rows for r in profile) - min(r.rows for r in profile) <= 1
+
+
+def test_line_counts_from_text_files(spark, sf001, tmp_path):
+    from tablekit.plans import documents
+
+    docs = read_table(spark, sf001, "documents")
+    # None of these texts is empty or ends with a newline, so a text file holds the same lines.
+    assert docs.where((F.col("text") == "") | F.col("text").endswith("\n")).count() == 0
+    docs.select("text").write.text(str(tmp_path / "docs"))
+    from_files = documents.line_counts(read_text_lines(spark, str(tmp_path / "docs")))
+    assert tuple(from_files.first()) == tuple(documents.run_line_counts(spark, sf001).first())
