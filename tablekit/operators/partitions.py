@@ -27,7 +27,12 @@ def spread_small_scan(df: DataFrame, partitions: int | None = None) -> DataFrame
     parsing, feature building) after it would then run on one core. Large inputs already scan
     into many partitions, and for them this is a no-op, so it never adds a shuffle at scale.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own partitioning.
+        return df
+    if current < target:
         return df.repartition(target)
     return df

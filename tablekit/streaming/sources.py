@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,9 +53,9 @@ def run_until_caught_up(writer, checkpoint: str):
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A table written as one sub-folder per micro-batch; empty when no batch has run yet."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
