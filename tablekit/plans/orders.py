@@ -121,11 +121,13 @@ def approx_distinct_customers_per_state(orders: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def approx_revenue_quantiles_per_state(orders: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_revenue_quantiles_per_state(orders: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of non-null revenue per state.
 
     Each estimate is a revenue value of the state whose rank is within ``n / accuracy`` of the
-    exact rank; the sketches are merged across partitions, never sorted in one task.
+    exact rank (0.1% by default, a tenth of a 1% error budget); sketches are merged across
+    partitions, never sorted in one task. A sketch grows with ``accuracy``, so the default is
+    no tighter than needed. Small groups are kept exactly.
     """
     quantiles = F.percentile_approx(F.col("revenue"), [0.5, 0.9, 0.99], accuracy)
     return (
