@@ -143,6 +143,28 @@ def approx_revenue_quantiles_per_state(orders: DataFrame, accuracy: int = 1000)
     )
 
 
+def utc_month(epoch_seconds: F.Column) -> F.Column:
+    """First day of the UTC month of an epoch-seconds value, independent of the session time zone."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(epoch_seconds / 86400).cast("int"))
+    return F.trunc(day, "month")
+
+
+def monthly_revenue_per_state(orders: DataFrame) -> DataFrame:
+    """Order rows, total quantity and total revenue per state and UTC month of the order time.
+
+    Late rows count in the month of their own timestamp, whenever they arrive.
+    """
+    return orders.groupBy("state", utc_month(F.col("timestamp")).alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("quantity").cast("long")).alias("total_quantity"),
+        F.sum(F.col("revenue").cast("long")).alias("total_revenue"),
+    )
+
+
+def run_monthly_revenue_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_revenue_per_state(read_orders(spark, tables_dir))
+
+
 def run_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_summary(read_orders(spark, tables_dir))
 
@@ -218,6 +240,16 @@ ORDER BY total_revenue DESC, firstName ASC NULLS FIRST, lastName ASC NULLS FIRST
 LIMIT 10
 """
 
+MONTHLY_REVENUE_PER_STATE_SQL = """
+SELECT state,
+       CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS DATE) AS month,
+       COUNT(*) AS n,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       CAST(SUM(revenue) AS BIGINT) AS total_revenue
+FROM shop_orders
+GROUP BY 1, 2
+"""
+
 # Exact values the approximate jobs estimate, for checking their error bounds.
 EXACT_DISTINCT_CUSTOMERS_PER_STATE_SQL = """
 SELECT state, COUNT(DISTINCT (firstName, lastName)) AS exact_customers

@@ -11,6 +11,7 @@ SQL_CHECKED = [
     (orders.run_distinct_customers, orders.DISTINCT_CUSTOMERS_SQL),
     (orders.run_customers_in_several_states, orders.CUSTOMERS_IN_SEVERAL_STATES_SQL),
     (orders.run_top_customers_by_revenue, orders.TOP_CUSTOMERS_BY_REVENUE_SQL),
+    (orders.run_monthly_revenue_per_state, orders.MONTHLY_REVENUE_PER_STATE_SQL),
 ]
 
 
@@ -86,3 +87,17 @@ def test_distinct_raters_within_bound(spark, sf001):
     assert len(got) == len(exact)
     for movie, n in zip(exact.movieId, exact.exact_users):
         assert abs(got[int(movie)] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_month_ignores_session_time_zone(spark):
+    import datetime
+
+    df = spark.createDataFrame([("QX", 1, 5, 1580515199), ("QX", 1, 7, 1580515200)], "state string, quantity int, revenue long, timestamp long")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = sorted((r.month, r.total_revenue) for r in orders.monthly_revenue_per_state(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # 2020-01-31T23:59:59Z and 2020-02-01T00:00:00Z
+    assert got == [(datetime.date(2020, 1, 1), 5), (datetime.date(2020, 2, 1), 7)]
