@@ -1,6 +1,6 @@
 """Run a job by name and write its result.
 
-    spark-submit --py-files tablekit.zip -m tablekit JOB TABLES_DIR OUTPUT_DIR [--format parquet]
+    spark-submit --py-files tablekit.zip tablekit/cli.py JOB TABLES_DIR OUTPUT_DIR [--format parquet]
     python -m tablekit --list
 
 Every ``run_<job>`` function of the job and stream modules is a job; its result is written to
