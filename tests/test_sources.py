@@ -130,7 +130,7 @@ def test_jdbc_partitioned_read_and_query(spark):
     from tablekit.sources.jdbc import DEFAULT_URL, overwrite_table, read_jdbc_query, read_jdbc_table
 
     df = spark.range(1, 1001).selectExpr("id", "CAST(id % 7 AS INT) AS bucket")
-    overwrite_table(df, DEFAULT_URL, "NUMBERS_FOR_TEST")
+    overwrite_table(df.repartition(6), DEFAULT_URL, "NUMBERS_FOR_TEST", max_connections=2)
     parts = read_jdbc_table(
         spark, DEFAULT_URL, "NUMBERS_FOR_TEST", partition_column="id", lower_bound=1, upper_bound=1000, num_partitions=4
     )
