@@ -152,3 +152,16 @@ def test_multiline_nested_json(spark, tmp_path):
     df = read_json(spark, str(path), multiline=True)
     rows = df.select("shipmentId", F.col("supplier.city").alias("city"), F.inline("books")).collect()
     assert sorted((r.shipmentId, r.city, r.title, r.qty) for r in rows) == [(1, "Kel", "Os", 2), (1, "Kel", "Var", 5)]
+
+
+def test_weather_from_csv_with_declared_schema(spark, sf001, tmp_path):
+    from tablekit.plans import weather
+
+    source = weather.read_weather(spark, sf001)
+    path = _csv(source, str(tmp_path / "weather"))
+    inferred = read_csv(spark, path, infer_types=True, nullValue=NULL)
+    declared = read_csv(spark, path, schema=weather.WEATHER_SCHEMA, nullValue=NULL)
+    assert dict(declared.dtypes)["windy"] == "string"
+    assert_same_rows(weather.score_weather(declared), spark_frame(weather.score_weather(source)))
+    # Inference alone would not keep the text values "TRUE" and "yes" apart from booleans.
+    assert dict(inferred.dtypes)["windy"] in ("string", "boolean")
