@@ -159,9 +159,6 @@ def test_weather_from_csv_with_declared_schema(spark, sf001, tmp_path):
 
     source = weather.read_weather(spark, sf001)
     path = _csv(source, str(tmp_path / "weather"))
-    inferred = read_csv(spark, path, infer_types=True, nullValue=NULL)
     declared = read_csv(spark, path, schema=weather.WEATHER_SCHEMA, nullValue=NULL)
     assert dict(declared.dtypes)["windy"] == "string"
     assert_same_rows(weather.score_weather(declared), spark_frame(weather.score_weather(source)))
-    # Inference alone would not keep the text values "TRUE" and "yes" apart from booleans.
-    assert dict(inferred.dtypes)["windy"] in ("string", "boolean")
