@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.partitions import spread_small_scan
 from tablekit.operators.ranking import top_k
+from tablekit.session import fresh_dir
 from tablekit.sources.files import read_table
 
 SEPARATOR = "::"
@@ -94,6 +95,35 @@ def ratings_from_lines(lines: DataFrame) -> DataFrame:
     return parsed_ratings(parse_rating_lines(lines))
 
 
+def ingest_rating_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parse once and write one table under ``output_dir/lines`` with a ``status`` partition:
+    ``rating`` rows hold the typed fields, ``quarantine`` rows the text of lines that do not
+    parse. Returns the ratings, the quarantined lines and a one-row count report, all read
+    from the written table, so later steps never parse again and a lost executor recomputes
+    from the table rather than the raw text.
+    """
+    parsed = parse_rating_lines(lines)
+    status = F.when(F.col("parsed"), F.lit("rating")).otherwise(F.lit("quarantine"))
+    (
+        parsed.select(
+            F.when(~F.col("parsed"), F.col("value")).alias("value"),
+            *[F.col(c) for c in RATING_COLUMNS],
+            status.alias("status"),
+        )
+        .write.mode("overwrite")
+        .partitionBy("status")
+        .parquet(f"{output_dir}/lines")
+    )
+    table = spark.read.parquet(f"{output_dir}/lines")
+    good = table.where(F.col("status") == "rating").select(*RATING_COLUMNS)
+    bad = table.where(F.col("status") == "quarantine").select("value")
+    report = table.agg(
+        F.count_if(F.col("status") == "rating").alias("parsed_lines"),
+        F.count_if(F.col("status") == "quarantine").alias("quarantined_lines"),
+    )
+    return good, bad, report
+
+
 def distinct_raters(ratings: DataFrame) -> DataFrame:
     return ratings.select("userId").distinct()
 
@@ -152,7 +182,9 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _ratings(spark, tables_dir)
+    """Parse, set unparseable lines aside in a quarantine table, and return the ratings."""
+    good, _, _ = ingest_rating_lines(spark, read_rating_lines(spark, tables_dir), fresh_dir(spark, "rating-lines"))
+    return good
 
 
 def run_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,12 @@ def test_rating_lines(spark):
     assert bad == sorted(["", "3::12::5", "3::12::5::1::9", "3::x12::5::1", "99999999999::1::1::1"])
     report = ratings.parse_report(parsed).first()
     assert (report.parsed_lines, report.quarantined_lines) == (5, 5)
+
+
+def test_ingest_writes_ratings_and_quarantine(spark, tmp_path):
+    # Rating lines made up for the test, two of them malformed.
+    lines = spark.createDataFrame([("1::2::3::4",), ("bad",), ("5::6::2.5::7::",), ("",)], "value string")
+    good, bad, report = ratings.ingest_rating_lines(spark, lines, str(tmp_path / "out"))
+    assert sorted(tuple(r) for r in good.collect()) == [(1, 2, 3.0, 4), (5, 6, 2.5, 7)]
+    assert sorted(r.value for r in bad.collect()) == ["", "bad"]
+    assert tuple(report.first()) == (2, 2)
