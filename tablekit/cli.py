@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tablekit.plans import (
     authors_db,
     books,
+    clustering,
     counties,
     documents,
     interactions,
+    naive_bayes,
     orders,
     people,
     points,
     ratings,
     recommender,
     restaurants,
+    trees,
     weather,
 )
 from tablekit.streaming import orders as orders_stream
@@ -35,7 +38,7 @@ from tablekit.streaming import restaurants as restaurants_stream
 
 MODULES = [
     orders, people, ratings, recommender, counties, books, authors_db, restaurants, weather,
-    points, interactions, documents, orders_stream, ratings_stream, restaurants_stream,
+    points, naive_bayes, trees, clustering, interactions, documents, orders_stream, ratings_stream, restaurants_stream,
 ]
 
 

@@ -1,23 +1,13 @@
-"""Labelled points in LIBSVM text: reading, label and slot indexing, and the models trained on
-them (naive Bayes, a regression tree, a random forest classifier and k-means).
+"""Labelled points in LIBSVM text: reading them and indexing their labels and feature slots.
 
-Indexers are fitted on all points before any split, so every test row has known categories.
-Splits are seeded. Fitted models live on the driver but are bounded by the model size (slots,
-classes, trees), never by the number of rows; predictions and metrics are DataFrames computed
-on the executors.
+Indexers are fitted on all points before any split, so every test row of a model job has
+known categories. Fitted indexers live on the driver but are bounded by the number of classes
+and slots, never by the number of rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator, RegressionEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel, VectorIndexer, VectorIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorIndexer, VectorIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +32,6 @@ def label_text(label: F.Column) -> F.Column:
     return label.cast("double").cast("string")
 
 
-# -- indexers ------------------------------------------------------------------------------
-
-
 def fit_label_indexer(points: DataFrame, input_col: str = "label", output_col: str = "label_index") -> StringIndexerModel:
     """Labels to 0..k-1 by frequency, most frequent first, ties by label text."""
     return StringIndexer(
@@ -81,308 +68,25 @@ def index_point_categoricals(spark: SparkSession, points: DataFrame, max_categor
     return spark.createDataFrame(rows, "slot int, value double, category int")
 
 
-# -- naive Bayes ---------------------------------------------------------------------------
-
-
-@dataclass
-class NaiveBayesRun:
-    train: DataFrame
-    test: DataFrame
-    model: PipelineModel
-    predictions: DataFrame
-
-
-def fit_naive_bayes(points: DataFrame, seed: int = 1234, train_share: float = 0.6, smoothing: float = 1.0) -> NaiveBayesRun:
-    """Multinomial naive Bayes on a seeded split; predictions come back as original labels.
-
-    Labels are indexed by frequency over all points first, so class positions follow that
-    order whatever the label values are. A negative feature value fails the job.
-    """
-    featured = with_features(points, non_negative=True).cache()
-    labels = fit_label_indexer(featured)
-    train, test = featured.randomSplit([train_share, 1.0 - train_share], seed=seed)
-    stages = [
-        labels,
-        NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial"),
-        IndexToString(inputCol="prediction", outputCol="predicted_text", labels=labels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    predictions = model.transform(test).withColumn("predicted_label", F.col("predicted_text").cast("double"))
-    return NaiveBayesRun(train, test, model, predictions)
-
-
-def naive_bayes_accuracy(run: NaiveBayesRun) -> DataFrame:
-    train_rows = run.train.count()
-    return run.predictions.agg(
-        F.lit(train_rows).cast("long").alias("train_rows"),
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
-    )
-
-
-def naive_bayes_predictions(run: NaiveBayesRun) -> DataFrame:
-    return run.predictions.select(
-        "label",
-        vector_to_array("probability").alias("probability"),
-        F.col("predicted_label").alias("prediction"),
-    )
-
-
-def naive_bayes_weights(points: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """Log priors and per-slot log weights of multinomial naive Bayes fitted on all points.
-
-    The fit is two grouped sums (points per class, value per class and slot), exactly what the
-    estimator computes, expressed as DataFrame aggregations so the output (classes x slots)
-    is produced on the executors:
-    ``log_prior = ln((n_c + a) / (N + K a))``, ``log_weight = ln((s_cj + a) / (sum_j s_cj + D a))``.
-    """
-    checked = points.withColumn(
-        "values",
-        F.when(
-            F.exists("values", lambda v: v < 0),
-            F.raise_error(F.lit("negative feature value; multinomial naive Bayes needs values >= 0")).cast("array<double>"),
-        ).otherwise(F.col("values")),
-    )
-    a = F.lit(float(smoothing))
-    classes = checked.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_c"),
-        F.sum(F.aggregate("values", F.lit(0.0), lambda acc, v: acc + v)).alias("total_c"),
-        F.max("size").alias("d"),
-    )
-    # One row per class: windows over the class table give N and K.
-    everything = Window.partitionBy()
-    classes = classes.select(
-        "label", "n_c", "total_c", "d",
-        F.sum("n_c").over(everything).alias("n_all"),
-        F.count(F.lit(1)).over(everything).alias("k"),
-    )
-    sums = (
-        checked.select("label", F.explode(F.arrays_zip("indices", "values")).alias("e"))
-        .groupBy("label", F.col("e.indices").alias("slot"))
-        .agg(F.sum("e.values").alias("s"))
-    )
-    grid = classes.select("*", F.explode(F.sequence(F.lit(0), F.col("d") - 1)).alias("slot"))
-    return grid.join(sums, ["label", "slot"], "left").select(
-        "label",
-        F.col("slot").cast("int").alias("slot"),
-        F.log((F.col("n_c") + a) / (F.col("n_all") + F.col("k") * a)).alias("log_prior"),
-        F.log((F.coalesce(F.col("s"), F.lit(0.0)) + a) / (F.col("total_c") + F.col("d") * a)).alias("log_weight"),
-    )
-
-
-# -- regression tree -----------------------------------------------------------------------
-
-
-@dataclass
-class TreeRun:
-    train: DataFrame
-    test: DataFrame
-    model: PipelineModel
-    predictions: DataFrame
-
-
-def fit_tree_regression(points: DataFrame, seed: int = 7, train_share: float = 0.7, max_categories: int = 4, max_depth: int = 5, max_bins: int = 32) -> TreeRun:
-    """One regression tree on the label, with categorical slots indexed on all points first."""
-    featured = with_features(points).cache()
-    slots = fit_slot_indexer(featured, max_categories)
-    train, test = featured.randomSplit([train_share, 1.0 - train_share], seed=seed)
-    tree = DecisionTreeRegressor(
-        featuresCol="indexed", labelCol="label", maxDepth=max_depth, maxBins=max_bins,
-        impurity="variance", seed=seed, leafCol="leaf",
-    )
-    model = Pipeline(stages=[slots, tree]).fit(train)
-    return TreeRun(train, test, model, model.transform(test))
-
-
-def rmse(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
-    return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(predictions)
-
-
-def tree_regression_rmse(run: TreeRun) -> DataFrame:
-    """Test rows and root mean squared error, aggregated on the executors."""
-    err = F.col("prediction") - F.col("label")
-    return run.predictions.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-    )
-
-
-def tree_regression_predictions(run: TreeRun) -> DataFrame:
-    return run.predictions.select("label", "prediction")
-
-
-def tree_leaf_profile(run: TreeRun) -> DataFrame:
-    """Test points per leaf, their mean label and the leaf's prediction."""
-    return run.predictions.groupBy(F.col("leaf").cast("int").alias("leaf")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("label").alias("mean_label"),
-        F.max("prediction").alias("prediction"),
-    )
-
-
-# -- random forest classifier --------------------------------------------------------------
-
-
-@dataclass
-class ForestRun:
-    train: DataFrame
-    test: DataFrame
-    model: PipelineModel
-    predictions: DataFrame
-
-
-def fit_forest_classification(points: DataFrame, seed: int = 11, train_share: float = 0.7, max_categories: int = 4, num_trees: int = 20, max_depth: int = 5, max_bins: int = 32) -> ForestRun:
-    """Index labels and slots on all points, split, then fit and apply one chain of stages:
-    label index, slot index, forest, and label text restored from the predicted index."""
-    featured = with_features(points).withColumn("label_text", label_text(F.col("label"))).cache()
-    labels = fit_label_indexer(featured, "label_text", "label_index")
-    slots = fit_slot_indexer(featured, max_categories)
-    train, test = featured.randomSplit([train_share, 1.0 - train_share], seed=seed)
-    forest = RandomForestClassifier(
-        labelCol="label_index", featuresCol="indexed", numTrees=num_trees, maxDepth=max_depth,
-        maxBins=max_bins, impurity="gini", bootstrap=True, featureSubsetStrategy="auto",
-        seed=seed, leafCol="leaves",
-    )
-    restore = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels.labels)
-    model = Pipeline(stages=[labels, slots, forest, restore]).fit(train)
-    return ForestRun(train, test, model, model.transform(test))
-
-
-def forest_classification_error(run: ForestRun) -> DataFrame:
-    hit = (F.col("predictedLabel") == F.col("label_text")).cast("double")
-    return run.predictions.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias("accuracy")).select(
-        "test_rows", "accuracy", (F.lit(1.0) - F.col("accuracy")).alias("test_error")
-    )
-
-
-def forest_classification_predictions(run: ForestRun) -> DataFrame:
-    return run.predictions.select(F.col("label").cast("double").alias("label"), "predictedLabel")
-
-
-def forest_leaf_profile(run: ForestRun) -> DataFrame:
-    """Test points and mean label index per (tree, leaf); one ``posexplode`` of the leaf vector."""
-    leaves = run.predictions.select(
-        F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"), "label_index"
-    )
-    return leaves.groupBy(F.col("tree").cast("int").alias("tree"), F.col("leaf").cast("int").alias("leaf")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("label_index").alias("mean_label")
-    )
-
-
-# -- k-means -------------------------------------------------------------------------------
-
-
-@dataclass
-class ClusterRun:
-    model: KMeansModel
-    assigned: DataFrame
-
-
-def fit_kmeans(points: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> ClusterRun:
-    featured = with_features(points).cache()
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-        distanceMeasure="euclidean", initMode="k-means||", initSteps=2,
-    ).fit(featured)
-    return ClusterRun(model, model.transform(featured))
-
-
-def kmeans_assignments(run: ClusterRun) -> DataFrame:
-    return run.assigned.select("label", "indices", "values", F.col("prediction").cast("int").alias("prediction"))
-
-
-def kmeans_centers(spark: SparkSession, run: ClusterRun) -> DataFrame:
-    """Each centre (k rows from the model) with the number of points assigned to it."""
-    centers = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(run.model.clusterCenters())],
-        "cluster int, center array<double>",
-    )
-    sizes = run.assigned.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
-    return centers.join(sizes, "cluster", "left").select(
-        "cluster", "center", F.coalesce(F.col("size"), F.lit(0).cast("long")).alias("size")
-    )
-
-
-def silhouette(run: ClusterRun) -> float:
-    return ClusteringEvaluator(
-        featuresCol="features", predictionCol="prediction", metricName="silhouette",
-        distanceMeasure="squaredEuclidean",
-    ).evaluate(run.assigned)
-
-
-def cluster_points(spark: SparkSession, run: ClusterRun) -> DataFrame:
-    return kmeans_centers(spark, run).withColumn("silhouette", F.lit(silhouette(run)))
-
-
-# -- runs over a tables folder --------------------------------------------------------------
-
-
-def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def points_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed points of the ``point_lines`` table."""
     return read_libsvm_points(read_point_lines(spark, tables_dir))
 
 
 def run_read_libsvm_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _points(spark, tables_dir)
+    return points_from_tables(spark, tables_dir)
 
 
 def run_index_point_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return index_point_labels(_points(spark, tables_dir))
+    return index_point_labels(points_from_tables(spark, tables_dir))
 
 
 def run_index_point_categoricals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return index_point_categoricals(spark, _points(spark, tables_dir))
-
-
-def run_naive_bayes_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return naive_bayes_accuracy(fit_naive_bayes(_points(spark, tables_dir)))
-
-
-def run_naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return naive_bayes_predictions(fit_naive_bayes(_points(spark, tables_dir)))
-
-
-def run_naive_bayes_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return naive_bayes_weights(_points(spark, tables_dir))
-
-
-def run_tree_regression_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tree_regression_rmse(fit_tree_regression(_points(spark, tables_dir)))
-
-
-def run_tree_regression_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tree_regression_predictions(fit_tree_regression(_points(spark, tables_dir)))
-
-
-def run_tree_leaf_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tree_leaf_profile(fit_tree_regression(_points(spark, tables_dir)))
-
-
-def run_forest_classification_error(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forest_classification_error(fit_forest_classification(_points(spark, tables_dir)))
-
-
-def run_forest_classification_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forest_classification_predictions(fit_forest_classification(_points(spark, tables_dir)))
-
-
-def run_forest_leaf_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forest_leaf_profile(fit_forest_classification(_points(spark, tables_dir)))
-
-
-def run_cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cluster_points(spark, fit_kmeans(_points(spark, tables_dir)))
-
-
-def run_kmeans_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kmeans_assignments(fit_kmeans(_points(spark, tables_dir)))
-
-
-def run_kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kmeans_centers(spark, fit_kmeans(_points(spark, tables_dir)))
+    return index_point_categoricals(spark, points_from_tables(spark, tables_dir))
 
 
 # Points parsed in DuckDB: label and (slot, value) entries per non-empty line.
-_POINTS_SQL = r"""
+POINT_ENTRIES_SQL = r"""
 WITH lines AS (
   SELECT row_number() OVER () AS rid, string_split(trim(regexp_replace(value, '\s+', ' ', 'g')), ' ') AS t
   FROM point_lines WHERE trim(value) <> ''
@@ -393,25 +97,6 @@ WITH lines AS (
 )
 """
 
-INDEX_POINT_LABELS_SQL = _POINTS_SQL + """
-, counts AS (SELECT label, COUNT(*) AS n FROM labels GROUP BY label)
-SELECT label, CAST(label AS VARCHAR) AS label_text,
-       CAST(ROW_NUMBER() OVER (ORDER BY n DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) AS label_index, n
-FROM counts
-"""
-
-NAIVE_BAYES_WEIGHTS_SQL = _POINTS_SQL + """
-, d AS (SELECT MAX(slot) + 1 AS d FROM entries)
-, classes AS (SELECT label, COUNT(*) AS n_c FROM labels GROUP BY label)
-, totals AS (SELECT l.label, COALESCE(SUM(e.val), 0) AS total_c FROM labels l LEFT JOIN entries e USING (rid) GROUP BY l.label)
-, sums AS (SELECT l.label, e.slot, SUM(e.val) AS s FROM labels l JOIN entries e USING (rid) GROUP BY l.label, e.slot)
-, grid AS (SELECT c.label, CAST(r.slot AS INTEGER) AS slot FROM classes c, d, range(0, d.d) r(slot))
-SELECT g.label, g.slot,
-       ln((c.n_c + 1.0) / ((SELECT SUM(n_c) FROM classes) + (SELECT COUNT(*) FROM classes))) AS log_prior,
-       ln((COALESCE(s.s, 0) + 1.0) / (t.total_c + (SELECT d FROM d))) AS log_weight
-FROM grid g JOIN classes c USING (label) JOIN totals t USING (label) LEFT JOIN sums s USING (label, slot)
-"""
-
 READ_LIBSVM_POINTS_SQL = r"""
 WITH lines AS (
   SELECT string_split(trim(regexp_replace(value, '\s+', ' ', 'g')), ' ') AS t
@@ -423,7 +108,14 @@ SELECT CAST(t[1] AS DOUBLE) AS label, CAST((SELECT d FROM mx) AS INTEGER) AS siz
 FROM lines
 """
 
-INDEX_POINT_CATEGORICALS_SQL = _POINTS_SQL + """
+INDEX_POINT_LABELS_SQL = POINT_ENTRIES_SQL + """
+, counts AS (SELECT label, COUNT(*) AS n FROM labels GROUP BY label)
+SELECT label, CAST(label AS VARCHAR) AS label_text,
+       CAST(ROW_NUMBER() OVER (ORDER BY n DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE) AS label_index, n
+FROM counts
+"""
+
+INDEX_POINT_CATEGORICALS_SQL = POINT_ENTRIES_SQL + """
 , n AS (SELECT COUNT(*) AS n FROM labels)
 , d AS (SELECT MAX(slot) + 1 AS d FROM entries)
 , vals AS (

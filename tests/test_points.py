@@ -8,14 +8,14 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from tablekit.ml.vectors import parse_libsvm_lines, with_features
-from tablekit.plans import points
+from tablekit.plans import clustering, naive_bayes, points, trees
 from tests.oracle import assert_matches_sql
 
 EXACT = [
     (points.run_read_libsvm_points, points.READ_LIBSVM_POINTS_SQL),
     (points.run_index_point_labels, points.INDEX_POINT_LABELS_SQL),
     (points.run_index_point_categoricals, points.INDEX_POINT_CATEGORICALS_SQL),
-    (points.run_naive_bayes_weights, points.NAIVE_BAYES_WEIGHTS_SQL),
+    (naive_bayes.run_naive_bayes_weights, naive_bayes.NAIVE_BAYES_WEIGHTS_SQL),
 ]
 
 
@@ -42,7 +42,7 @@ def test_weights_equal_mllib(spark, sf001):
     model = NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=1.0).fit(labels.transform(featured))
     theta = model.theta.toArray()
     pi = model.pi.toArray()
-    got = points.naive_bayes_weights(pts).collect()
+    got = naive_bayes.naive_bayes_weights(pts).collect()
     position = {float(t): i for i, t in enumerate(labels.labels)}
     assert len(got) == theta.size
     for r in got:
@@ -55,9 +55,9 @@ def test_negative_feature_fails(spark):
     # Made-up points, one with a negative feature value.
     lines = spark.createDataFrame([("1 1:2",), ("3 2:-1",)], "value string")
     with pytest.raises(Exception, match="negative feature value"):
-        points.naive_bayes_weights(parse_libsvm_lines(lines)).collect()
+        naive_bayes.naive_bayes_weights(parse_libsvm_lines(lines)).collect()
     with pytest.raises(Exception, match="negative feature value"):
-        points.fit_naive_bayes(parse_libsvm_lines(lines))
+        naive_bayes.fit_naive_bayes(parse_libsvm_lines(lines))
 
 
 def _majority_share(df, col="label"):
@@ -68,12 +68,12 @@ def _majority_share(df, col="label"):
 def test_naive_bayes_laws(spark, sf001):
     pts = points.run_read_libsvm_points(spark, sf001)
     total = pts.count()
-    run = points.fit_naive_bayes(pts)
-    acc = points.naive_bayes_accuracy(run).first()
+    run = naive_bayes.fit_naive_bayes(pts)
+    acc = naive_bayes.naive_bayes_accuracy(run).first()
     assert acc.train_rows + acc.test_rows == total
     assert abs(acc.test_rows / total - 0.4) < 0.12
     assert acc.accuracy > _majority_share(run.test)
-    preds = points.naive_bayes_predictions(run).collect()
+    preds = naive_bayes.naive_bayes_predictions(run).collect()
     assert len(preds) == acc.test_rows
     labels = [float(x) for x in run.model.stages[0].labels]
     hits = 0
@@ -85,9 +85,9 @@ def test_naive_bayes_laws(spark, sf001):
 
 
 def test_tree_laws(spark, sf001):
-    run = points.fit_tree_regression(points.run_read_libsvm_points(spark, sf001))
-    res = points.tree_regression_rmse(run).first()
-    preds = points.tree_regression_predictions(run).collect()
+    run = trees.fit_tree_regression(points.run_read_libsvm_points(spark, sf001))
+    res = trees.tree_regression_rmse(run).first()
+    preds = trees.tree_regression_predictions(run).collect()
     assert res.test_rows == len(preds)
     assert res.rmse == pytest.approx(math.sqrt(sum((p.prediction - p.label) ** 2 for p in preds) / len(preds)))
     train_labels = [r.label for r in run.train.select("label").collect()]
@@ -96,22 +96,22 @@ def test_tree_laws(spark, sf001):
     assert 0 <= res.rmse < spread
     assert len({p.prediction for p in preds}) <= 32
     assert all(min(train_labels) <= p.prediction <= max(train_labels) for p in preds)
-    leaves = points.tree_leaf_profile(run).collect()
+    leaves = trees.tree_leaf_profile(run).collect()
     assert sum(r.n for r in leaves) == res.test_rows
     weighted = sum(r.n * r.mean_label for r in leaves) / res.test_rows
     assert weighted == pytest.approx(sum(p.label for p in preds) / len(preds))
 
 
 def test_forest_laws(spark, sf001):
-    run = points.fit_forest_classification(points.run_read_libsvm_points(spark, sf001))
-    res = points.forest_classification_error(run).first()
+    run = trees.fit_forest_classification(points.run_read_libsvm_points(spark, sf001))
+    res = trees.forest_classification_error(run).first()
     assert 0 <= res.accuracy <= 1 and res.test_error == pytest.approx(1 - res.accuracy)
     assert res.accuracy > _majority_share(run.test)
-    preds = points.forest_classification_predictions(run).collect()
+    preds = trees.forest_classification_predictions(run).collect()
     texts = {str(float(r.label)) for r in run.test.select("label").distinct().collect()} | set(run.model.stages[0].labels)
     assert all(p.predictedLabel in texts for p in preds)
     assert sum(p.predictedLabel == str(p.label) for p in preds) / len(preds) == pytest.approx(res.accuracy)
-    leaves = points.forest_leaf_profile(run).collect()
+    leaves = trees.forest_leaf_profile(run).collect()
     per_tree = {}
     for r in leaves:
         per_tree[r.tree] = per_tree.get(r.tree, 0) + r.n
@@ -121,8 +121,8 @@ def test_forest_laws(spark, sf001):
 
 def test_kmeans_laws(spark, sf001):
     pts = points.run_read_libsvm_points(spark, sf001)
-    run = points.fit_kmeans(pts)
-    result = points.cluster_points(spark, run).orderBy("cluster").collect()
+    run = clustering.fit_kmeans(pts)
+    result = clustering.cluster_points(spark, run).orderBy("cluster").collect()
     assert [r.cluster for r in result] == [0, 1]
     assert sum(r.size for r in result) == pts.count()
     assert -1 <= result[0].silhouette <= 1 and result[0].silhouette == result[1].silhouette
@@ -135,6 +135,6 @@ def test_kmeans_laws(spark, sf001):
     for r in rows:
         d = [np.sum((r.features.toArray() - c) ** 2) for c in centers]
         assert d[r.prediction] <= min(d) + 1e-9
-    assigned = points.kmeans_assignments(run)
+    assigned = clustering.kmeans_assignments(run)
     assert assigned.columns == ["label", "indices", "values", "prediction"]
     assert assigned.count() == pts.count()
