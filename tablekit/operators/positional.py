@@ -1,9 +1,11 @@
 """Pair rows of two files by their position, where no shared key exists.
 
-Row positions are computed without moving all rows through one task: each file split is
-numbered on its own (one window per split of each file), and a small table of per-split row
-counts supplies the offset of every split. Files are taken in name order, splits by byte
-offset, and rows in stored order.
+Row positions are computed without moving all rows through one task. Rows are cut into
+pieces of at most ``chunk_rows`` consecutive rows of one file split; each piece is numbered on
+its own (one small window per piece), and a table of per-piece row counts, one row per piece
+and group, supplies every piece's offset. Even a single huge file split is spread over many
+window partitions. Files are taken in name order, splits by byte offset, and rows in stored
+order.
 """
 
 from __future__ import annotations
@@ -12,40 +14,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_by_position(df: DataFrame, group_col: str, index_col: str = "row_index") -> tuple[DataFrame, DataFrame]:
+# Row-index bits of monotonically_increasing_id: the rest holds the partition id.
+ROW_BITS = 33
+
+
+def number_by_position(
+    df: DataFrame, group_col: str, index_col: str = "row_index", chunk_rows: int = 1 << 20
+) -> tuple[DataFrame, DataFrame]:
     """Add ``index_col``: the 0-based position of each row among rows of its group, in file order.
 
     ``df`` must be a file-source DataFrame (its ``_metadata`` column is used). Returns the
     numbered rows and the per-group row counts.
     """
+    seq = F.monotonically_increasing_id()
     located = df.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    block_counts = located.groupBy(group_col, "_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group_col).orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = block_counts.select(
-        group_col, "_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    in_block = Window.partitionBy(group_col, "_file", "_block").orderBy("_seq")
-    positioned = located.withColumn("_pos", F.row_number().over(in_block) - 1)
-    offsets = offsets.select(
-        F.col(group_col).alias("_o_group"), F.col("_file").alias("_o_file"), F.col("_block").alias("_o_block"), "_offset"
+        seq.alias("_seq"),
+    ).withColumn("_chunk", F.expr(f"(_seq % {1 << ROW_BITS}) div {int(chunk_rows)}"))
+    piece = ["_file", "_block", "_chunk"]
+    piece_counts = located.groupBy(group_col, *piece).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group_col).orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = piece_counts.select(
+        F.col(group_col).alias("_o_group"),
+        *[F.col(c).alias("_o" + c) for c in piece],
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
+    in_piece = Window.partitionBy(group_col, *piece).orderBy("_seq")
+    positioned = located.withColumn("_pos", F.row_number().over(in_piece) - 1)
     # A null group is a group of its own, so the group is compared null-safely.
-    same_split = (
-        positioned[group_col].eqNullSafe(offsets["_o_group"])
-        & (positioned["_file"] == offsets["_o_file"])
-        & (positioned["_block"] == offsets["_o_block"])
-    )
+    same_piece = positioned[group_col].eqNullSafe(offsets["_o_group"])
+    for c in piece:
+        same_piece = same_piece & (positioned[c] == offsets["_o" + c])
     numbered = (
-        positioned.join(offsets, same_split)
+        positioned.join(offsets, same_piece)
         .withColumn(index_col, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_file", "_block", "_seq", "_pos", "_offset", "_o_group", "_o_file", "_o_block")
+        .drop(*piece, "_seq", "_pos", "_offset", "_o_group", *["_o" + c for c in piece])
     )
-    totals = block_counts.groupBy(group_col).agg(F.sum("_n").alias("rows"))
+    totals = piece_counts.groupBy(group_col).agg(F.sum("_n").alias("rows"))
     return numbered, totals
 
 
@@ -68,14 +75,16 @@ def check_equal_counts(left_totals: DataFrame, right_totals: DataFrame, group_co
         raise ValueError(f"row counts differ per {group_col}: {detail}")
 
 
-def zip_by_position(left: DataFrame, right: DataFrame, group_col: str, index_col: str = "row_index") -> DataFrame:
+def zip_by_position(
+    left: DataFrame, right: DataFrame, group_col: str, index_col: str = "row_index", chunk_rows: int = 1 << 20
+) -> DataFrame:
     """Join row i of each group of ``left`` with row i of the same group of ``right``.
 
     Both inputs must be file-source DataFrames. Fails when a group has unequal row counts.
     The columns of ``right`` other than ``group_col`` are appended after those of ``left``.
     """
-    left_numbered, left_totals = number_by_position(left, group_col, index_col)
-    right_numbered, right_totals = number_by_position(right, group_col, index_col)
+    left_numbered, left_totals = number_by_position(left, group_col, index_col, chunk_rows)
+    right_numbered, right_totals = number_by_position(right, group_col, index_col, chunk_rows)
     check_equal_counts(left_totals, right_totals, group_col)
     right_numbered = right_numbered.withColumnRenamed(group_col, "_r_group").withColumnRenamed(index_col, "_r_index")
     same_row = left_numbered[group_col].eqNullSafe(right_numbered["_r_group"]) & (

@@ -52,6 +52,15 @@ def test_zip_across_files_and_splits(spark, tmp_path):
     )
 
 
+def test_zip_with_small_pieces(spark, sf001):
+    # Pieces of 7 rows: many windows per file split, the same positions as one window per split.
+    features = spark.read.parquet(table_path(sf001, "interaction_features"))
+    labels = spark.read.parquet(table_path(sf001, "interaction_labels"))
+    whole = sorted(tuple(r) for r in zip_by_position(features, labels, "split").collect())
+    pieces = sorted(tuple(r) for r in zip_by_position(features, labels, "split", chunk_rows=7).collect())
+    assert pieces == whole
+
+
 def test_zip_keeps_null_group(spark, tmp_path):
     f = _write_files(spark, tmp_path, "f", [[(None, 1.0), ("a", 2.0), (None, 3.0)]], "split string, x double")
     l = _write_files(spark, tmp_path, "l", [[("a", 20), (None, 10), (None, 30)]], "split string, y long")
