@@ -25,12 +25,13 @@ def read_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_small_scan(read_table(spark, tables_dir, "rating_lines"))
 
 
-def parse_rating_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
+def parse_rating_lines(lines: DataFrame, text_col: str = "value", on_bad: str = "quarantine") -> DataFrame:
     """Every line with its typed fields and ``parsed``; fields are null where a line fails.
 
     Trailing empty fields are removed first, then the line must have exactly four fields:
     integer user and movie ids (32-bit), a decimal rating and an integer timestamp. Spaces
-    around a field are allowed.
+    around a field are allowed. With ``on_bad="fail"`` the first line that does not parse
+    fails the job (its text is in the error) instead of being set aside.
 
     The work is three stacked projections (split once, type each field once, then check), so
     no field is parsed twice; the ``parsed`` check only reads typed columns, and a filter on it
@@ -57,6 +58,11 @@ def parse_rating_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
         & F.col("_ts").isNotNull(),
         F.lit(False),
     )
+    if on_bad not in ("quarantine", "fail"):
+        raise ValueError("on_bad must be 'quarantine' or 'fail'")
+    if on_bad == "fail":
+        message = F.concat(F.lit("unparseable rating line: "), F.col("value"))
+        ok = F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
     return typed.select(
         "value",
         F.when(ok, F.col("_user")).alias("userId"),

@@ -82,3 +82,12 @@ def test_ingest_writes_ratings_and_quarantine(spark, tmp_path):
     assert sorted(tuple(r) for r in good.collect()) == [(1, 2, 3.0, 4), (5, 6, 2.5, 7)]
     assert sorted(r.value for r in bad.collect()) == ["", "bad"]
     assert tuple(report.first()) == (2, 2)
+
+
+def test_strict_parse_fails_on_a_bad_line(spark):
+    # Rating lines made up for the test, the second one malformed.
+    lines = spark.createDataFrame([("1::2::3::4",), ("1::x::3::4",)], "value string")
+    with pytest.raises(Exception, match="unparseable rating line: 1::x::3::4"):
+        ratings.parsed_ratings(ratings.parse_rating_lines(lines, on_bad="fail")).collect()
+    good = spark.createDataFrame([("1::2::3::4",)], "value string")
+    assert ratings.parsed_ratings(ratings.parse_rating_lines(good, on_bad="fail")).count() == 1
