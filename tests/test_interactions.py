@@ -81,7 +81,9 @@ def test_null_feature_fails(spark):
         interactions.assemble_interaction_features(df).collect()
 
 
-def test_forest_regression_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_forest_regression_laws(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     pairs = interactions.run_zip_features_labels(spark, sf001)
     run = interactions.fit_forest_regression(pairs)
     res = interactions.forest_regression_rmse(run).first()

@@ -65,7 +65,9 @@ def _majority_share(df, col="label"):
     return max(counts) / sum(counts)
 
 
-def test_naive_bayes_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_naive_bayes_laws(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     pts = points.run_read_libsvm_points(spark, sf001)
     total = pts.count()
     run = naive_bayes.fit_naive_bayes(pts)
@@ -84,7 +86,9 @@ def test_naive_bayes_laws(spark, sf001):
     assert hits / len(preds) == pytest.approx(acc.accuracy)
 
 
-def test_tree_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_tree_laws(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     run = trees.fit_tree_regression(points.run_read_libsvm_points(spark, sf001))
     res = trees.tree_regression_rmse(run).first()
     preds = trees.tree_regression_predictions(run).collect()
@@ -102,7 +106,9 @@ def test_tree_laws(spark, sf001):
     assert weighted == pytest.approx(sum(p.label for p in preds) / len(preds))
 
 
-def test_forest_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_forest_laws(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     run = trees.fit_forest_classification(points.run_read_libsvm_points(spark, sf001))
     res = trees.forest_classification_error(run).first()
     assert 0 <= res.accuracy <= 1 and res.test_error == pytest.approx(1 - res.accuracy)
@@ -119,7 +125,9 @@ def test_forest_laws(spark, sf001):
     assert all(n == res.test_rows for n in per_tree.values())
 
 
-def test_kmeans_laws(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_kmeans_laws(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     pts = points.run_read_libsvm_points(spark, sf001)
     run = clustering.fit_kmeans(pts)
     result = clustering.cluster_points(spark, run).orderBy("cluster").collect()
