@@ -83,8 +83,8 @@ def test_null_feature_fails(spark):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_forest_regression_laws(spark, request, folder):
-    sf001 = request.getfixturevalue(folder)
-    pairs = interactions.run_zip_features_labels(spark, sf001)
+    tables = request.getfixturevalue(folder)
+    pairs = interactions.run_zip_features_labels(spark, tables)
     run = interactions.fit_forest_regression(pairs)
     res = interactions.forest_regression_rmse(run).first()
     test_labels = pairs.where(F.col("split") == "test")

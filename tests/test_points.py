@@ -67,8 +67,8 @@ def _majority_share(df, col="label"):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_naive_bayes_laws(spark, request, folder):
-    sf001 = request.getfixturevalue(folder)
-    pts = points.run_read_libsvm_points(spark, sf001)
+    tables = request.getfixturevalue(folder)
+    pts = points.run_read_libsvm_points(spark, tables)
     total = pts.count()
     run = naive_bayes.fit_naive_bayes(pts)
     acc = naive_bayes.naive_bayes_accuracy(run).first()
@@ -88,8 +88,8 @@ def test_naive_bayes_laws(spark, request, folder):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_tree_laws(spark, request, folder):
-    sf001 = request.getfixturevalue(folder)
-    run = trees.fit_tree_regression(points.run_read_libsvm_points(spark, sf001))
+    tables = request.getfixturevalue(folder)
+    run = trees.fit_tree_regression(points.run_read_libsvm_points(spark, tables))
     res = trees.tree_regression_rmse(run).first()
     preds = trees.tree_regression_predictions(run).collect()
     assert res.test_rows == len(preds)
@@ -108,8 +108,8 @@ def test_tree_laws(spark, request, folder):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_forest_laws(spark, request, folder):
-    sf001 = request.getfixturevalue(folder)
-    run = trees.fit_forest_classification(points.run_read_libsvm_points(spark, sf001))
+    tables = request.getfixturevalue(folder)
+    run = trees.fit_forest_classification(points.run_read_libsvm_points(spark, tables))
     res = trees.forest_classification_error(run).first()
     assert 0 <= res.accuracy <= 1 and res.test_error == pytest.approx(1 - res.accuracy)
     assert res.accuracy > _majority_share(run.test)
@@ -127,8 +127,8 @@ def test_forest_laws(spark, request, folder):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_kmeans_laws(spark, request, folder):
-    sf001 = request.getfixturevalue(folder)
-    pts = points.run_read_libsvm_points(spark, sf001)
+    tables = request.getfixturevalue(folder)
+    pts = points.run_read_libsvm_points(spark, tables)
     run = clustering.fit_kmeans(pts)
     result = clustering.cluster_points(spark, run).orderBy("cluster").collect()
     assert [r.cluster for r in result] == [0, 1]
