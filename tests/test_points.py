@@ -146,3 +146,13 @@ def test_kmeans_laws(spark, request, folder):
     assigned = clustering.kmeans_assignments(run)
     assert assigned.columns == ["label", "indices", "values", "prediction"]
     assert assigned.count() == pts.count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_label_table_matches_model_indexer(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    pts = points.run_read_libsvm_points(spark, tables)
+    table = sorted((r.label_index, r.label_text) for r in points.index_point_labels(pts).collect())
+    indexer = points.fit_label_indexer(pts.withColumn("label_text", points.label_text(pts["label"])), "label_text")
+    assert [t for _, t in table] == list(indexer.labels)
+    assert [i for i, _ in table] == [float(i) for i in range(len(table))]
