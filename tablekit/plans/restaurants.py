@@ -119,6 +119,23 @@ def restaurants_by_city(merged: DataFrame) -> DataFrame:
     return merged.groupBy("county", city_key.alias("city_key")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def drop_copies(feed: DataFrame, record_key: str) -> DataFrame:
+    """One row per ``record_key``: rows sharing the key are copies of one record.
+
+    Planned as a keyed de-duplication with a map-side partial step, so a record copied into a
+    large share of the rows collapses within each task before the shuffle.
+    """
+    return feed.dropDuplicates([record_key])
+
+
+def deduplicated_restaurants(flat: DataFrame, nested: DataFrame) -> DataFrame:
+    """The merged restaurant table with copied records removed from each feed first (flat
+    feed by ``OBJECTID``, nested feed by ``recordid``)."""
+    return merge_feeds(
+        normalize_flat(drop_copies(flat, "OBJECTID")), normalize_nested(drop_copies(nested, "recordid"))
+    )
+
+
 def restaurant_partition_profile(merged: DataFrame, partitions: int = 4) -> DataFrame:
     """Rows per partition after spreading the merged feeds round-robin over ``partitions``."""
     return partition_profile(spread_rows(merged, partitions))
@@ -147,6 +164,10 @@ def run_restaurants_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restaurants_by_city(run_merge_restaurant_feeds(spark, tables_dir))
 
 
+def run_deduplicated_restaurants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deduplicated_restaurants(read_flat_feed(spark, tables_dir), read_nested_feed(spark, tables_dir))
+
+
 def run_restaurant_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restaurant_partition_profile(run_merge_restaurant_feeds(spark, tables_dir))
 
@@ -180,6 +201,12 @@ UNION ALL
 SELECT * FROM ({NORMALIZE_NESTED_RESTAURANTS_SQL})
 """
 
+DEDUPLICATED_RESTAURANTS_SQL = (
+    MERGE_RESTAURANT_FEEDS_SQL.replace(
+        "FROM restaurant_flat", "FROM (SELECT DISTINCT ON (OBJECTID) * FROM restaurant_flat)"
+    ).replace("FROM restaurant_nested", "FROM (SELECT DISTINCT ON (recordid) * FROM restaurant_nested)")
+)
+
 RESTAURANT_COUNTS_BY_TYPE_SQL = f"""
 SELECT county, type, COUNT(*) AS n FROM ({MERGE_RESTAURANT_FEEDS_SQL}) GROUP BY county, type
 """

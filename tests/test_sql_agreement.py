@@ -46,6 +46,7 @@ MORE_CASES = [
     (restaurants.run_merge_restaurant_feeds, restaurants.MERGE_RESTAURANT_FEEDS_SQL),
     (restaurants.run_restaurant_counts_by_type, restaurants.RESTAURANT_COUNTS_BY_TYPE_SQL),
     (restaurants.run_restaurants_by_city, restaurants.RESTAURANTS_BY_CITY_SQL),
+    (restaurants.run_deduplicated_restaurants, restaurants.DEDUPLICATED_RESTAURANTS_SQL),
     (weather.run_score_weather_tree, weather.SCORE_WEATHER_TREE_SQL),
     (weather.run_weather_prediction_counts, weather.WEATHER_PREDICTION_COUNTS_SQL),
     (weather.run_split_train_test, weather.SPLIT_TRAIN_TEST_SQL),
