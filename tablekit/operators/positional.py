@@ -91,3 +91,39 @@ def zip_by_position(
         left_numbered[index_col] == right_numbered["_r_index"]
     )
     return left_numbered.join(right_numbered, same_row, "inner").drop("_r_group", "_r_index")
+
+
+def running_max_before(df: DataFrame, value_col: str, out_col: str, chunk_rows: int = 1 << 20) -> DataFrame:
+    """Add ``out_col``: the greatest ``value_col`` among all rows before each row in stored order
+    (files by name, splits by offset, rows as stored); null for the first row.
+
+    Computed in two levels, like the positions: a small table holds the maximum of every piece
+    (at most ``chunk_rows`` consecutive rows of one file split) and its running maximum over the
+    earlier pieces; a window inside each piece adds the maximum of the earlier rows of the piece.
+    No step sees all rows in one task. ``df`` must be a file-source DataFrame.
+    """
+    seq = F.monotonically_increasing_id()
+    located = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        seq.alias("_seq"),
+    ).withColumn("_chunk", F.expr(f"(_seq % {1 << ROW_BITS}) div {int(chunk_rows)}"))
+    piece = ["_file", "_block", "_chunk"]
+    piece_max = located.groupBy(*piece).agg(F.max(value_col).alias("_piece_max"))
+    earlier_pieces = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per piece: the ordering window runs over the piece table, not the data.
+    prefix = piece_max.select(
+        *[F.col(c).alias("_p" + c) for c in piece], F.max("_piece_max").over(earlier_pieces).alias("_before_piece")
+    )
+    earlier_rows = Window.partitionBy(*piece).orderBy("_seq").rowsBetween(Window.unboundedPreceding, -1)
+    within = located.withColumn("_before_row", F.max(value_col).over(earlier_rows))
+    same_piece = None
+    for c in piece:
+        cond = within[c] == prefix["_p" + c]
+        same_piece = cond if same_piece is None else same_piece & cond
+    return (
+        within.join(prefix, same_piece)
+        .withColumn(out_col, F.greatest("_before_piece", "_before_row"))
+        .drop(*piece, "_seq", "_before_row", "_before_piece", *["_p" + c for c in piece])
+    )

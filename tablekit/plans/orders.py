@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.positional import running_max_before
 from tablekit.operators.ranking import top_k
 from tablekit.sources.files import read_table
 
@@ -161,6 +162,25 @@ def monthly_revenue_per_state(orders: DataFrame) -> DataFrame:
     )
 
 
+def late_order_rows_per_state(orders: DataFrame) -> DataFrame:
+    """Rows per state that arrived late: their order time is earlier than the latest order time
+    of any row before them in file order. Also the largest such delay in seconds.
+
+    ``orders`` must be the file-source DataFrame, whose stored order is the arrival order.
+    """
+    marked = running_max_before(orders, "timestamp", "_latest_before")
+    delay = F.col("_latest_before") - F.col("timestamp")
+    return marked.groupBy("state").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(delay > 0).alias("late_rows"),
+        F.max(F.when(delay > 0, delay)).alias("max_delay_seconds"),
+    )
+
+
+def run_late_order_rows_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_order_rows_per_state(read_orders(spark, tables_dir))
+
+
 def run_monthly_revenue_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_revenue_per_state(read_orders(spark, tables_dir))
 
@@ -250,6 +270,20 @@ FROM shop_orders
 GROUP BY 1, 2
 """
 
+# Late rows in stored order, for a single-file table given by path ({orders}): a view over the
+# file does not expose the stored row number.
+LATE_ORDER_ROWS_PER_STATE_SQL = """
+WITH o AS (
+  SELECT state, timestamp,
+         MAX(timestamp) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM read_parquet('{orders}', file_row_number = true)
+)
+SELECT state, COUNT(*) AS n,
+       COUNT(*) FILTER (WHERE latest_before > timestamp) AS late_rows,
+       MAX(latest_before - timestamp) FILTER (WHERE latest_before > timestamp) AS max_delay_seconds
+FROM o GROUP BY state
+"""
+
 # Exact values the approximate jobs estimate, for checking their error bounds.
 EXACT_DISTINCT_CUSTOMERS_PER_STATE_SQL = """
 SELECT state, COUNT(DISTINCT (firstName, lastName)) AS exact_customers

@@ -101,3 +101,26 @@ def test_month_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     # 2020-01-31T23:59:59Z and 2020-02-01T00:00:00Z
     assert got == [(datetime.date(2020, 1, 1), 5), (datetime.date(2020, 2, 1), 7)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("chunk_rows", [1 << 20, 97])
+def test_late_rows_match_stored_order(spark, request, folder, chunk_rows):
+    from tablekit.operators.positional import running_max_before
+    from tablekit.sources.files import table_path
+    from tests.oracle import assert_matches_sql
+
+    tables = request.getfixturevalue(folder)
+    sql = orders.LATE_ORDER_ROWS_PER_STATE_SQL.format(orders=table_path(tables, "shop_orders"))
+    if chunk_rows == 1 << 20:
+        result = orders.run_late_order_rows_per_state(spark, tables)
+    else:
+        # Small pieces: many pieces per file split, the same answer.
+        marked = running_max_before(orders.read_orders(spark, tables), "timestamp", "_latest_before", chunk_rows)
+        delay = F.col("_latest_before") - F.col("timestamp")
+        result = marked.groupBy("state").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(delay > 0).alias("late_rows"),
+            F.max(F.when(delay > 0, delay)).alias("max_delay_seconds"),
+        )
+    assert_matches_sql(result, tables, sql)
