@@ -102,7 +102,7 @@ def ratings_from_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_rating_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse once and write one table under ``output_dir/lines`` with a ``status`` partition:
+    """Parse once and write one new table ``output_dir/lines`` with a ``status`` partition:
     ``rating`` rows hold the typed fields, ``quarantine`` rows the text of lines that do not
     parse. Returns the ratings, the quarantined lines and a one-row count report, all read
     from the written table, so later steps never parse again and a lost executor recomputes
@@ -116,8 +116,7 @@ def ingest_rating_lines(spark: SparkSession, lines: DataFrame, output_dir: str)
             *[F.col(c) for c in RATING_COLUMNS],
             status.alias("status"),
         )
-        .write.mode("overwrite")
-        .partitionBy("status")
+        .write.partitionBy("status")
         .parquet(f"{output_dir}/lines")
     )
     table = spark.read.parquet(f"{output_dir}/lines")

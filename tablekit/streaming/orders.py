@@ -1,10 +1,12 @@
 """A per-customer-and-state order summary kept current while order files arrive.
 
 The running sums live in Spark's state store, keyed by (firstName, lastName, state). Each
-micro-batch rewrites the complete summary table, so re-running a batch after a failure writes
-the same content again (idempotent), and the checkpoint ensures every input file is counted in
-exactly one committed batch. Late rows need no watermark: the groups are not windows in time,
-so a late row simply updates its group.
+micro-batch appends the complete summary as a new snapshot under ``batch_id=<id>``; nothing is
+ever overwritten or removed. A batch that runs again after a failure appends the same snapshot
+again, and readers take the latest batch and keep one row per group, so the result is exactly
+once. The checkpoint ensures every input file is counted in exactly one committed batch. Late
+rows need no watermark: the groups are not windows in time, so a late row simply updates its
+group.
 """
 
 from __future__ import annotations
@@ -50,11 +52,20 @@ def order_summary_stream(
     orders = parquet_stream(spark, source_dir, ORDER_LINE_SCHEMA, pattern, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summary_from_totals(batch).write.mode("overwrite").parquet(table_dir)
+        snapshot = summary_from_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        snapshot.write.mode("append").partitionBy("batch_id").parquet(table_dir)
 
     writer = running_totals(orders).writeStream.outputMode("complete").foreachBatch(write)
     run_until_caught_up(writer, checkpoint_dir)
-    return spark.read.parquet(table_dir)
+    return latest_summary(spark, table_dir)
+
+
+def latest_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The summary of the latest batch, one row per group (a re-run batch repeats its rows)."""
+    snapshots = spark.read.parquet(table_dir)
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    current = snapshots.where(F.col("batch_id") == F.lit(latest))
+    return current.dropDuplicates(CUSTOMER_STATE).drop("batch_id")
 
 
 def run_order_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,23 +1,22 @@
-"""Rating lines ingested as they arrive: typed rows appended to a rating table, lines that do
-not parse appended to a quarantine table with their text.
+"""Rating lines ingested as they arrive: typed rows appended to a rating table, lines that do not
+parse appended to a quarantine table with their text.
 
-Each micro-batch is parsed once and written to both tables under a folder named after its
-batch id, replacing that folder if the batch runs again after a failure, so the outcome is
-exactly once per line.
+Both tables are Spark file sinks, whose commit log makes every append exactly once across
+failures and restarts; readers see only committed batches. The two sinks are two streaming
+queries over the same source, each with its own checkpoint.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablekit.plans.ratings import PARSED_RATINGS_SQL, RATING_COLUMNS, parse_rating_lines
+from tablekit.plans.ratings import PARSED_RATINGS_SQL, parse_rating_lines, parsed_ratings, quarantined_lines
 from tablekit.session import fresh_dir
-from tablekit.streaming.sources import TEXT_LINE_SCHEMA, parquet_stream, read_batches, run_until_caught_up
+from tablekit.streaming.sources import TEXT_LINE_SCHEMA, parquet_stream, run_until_caught_up
 
-# The rating table as written: one folder per micro-batch, named batch_id=<id>.
-RATING_TABLE_SCHEMA = "userId int, movieId int, rating float, timestamp bigint, batch_id bigint"
-QUARANTINE_TABLE_SCHEMA = "value string, batch_id bigint"
+# The tables as written.
+RATING_TABLE_SCHEMA = "userId int, movieId int, rating float, timestamp bigint"
+QUARANTINE_TABLE_SCHEMA = "value string"
 
 
 def rating_ingest_stream(
@@ -30,24 +29,20 @@ def rating_ingest_stream(
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Process all available line files; return the rating table and the quarantine table."""
-    lines = parquet_stream(spark, source_dir, TEXT_LINE_SCHEMA, pattern, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_rating_lines(batch).persist()
-        try:
-            parsed.where("parsed").select(*RATING_COLUMNS).write.mode("overwrite").parquet(
-                f"{ratings_dir}/batch_id={batch_id}"
-            )
-            parsed.where(~F.col("parsed")).select("value").write.mode("overwrite").parquet(
-                f"{quarantine_dir}/batch_id={batch_id}"
-            )
-        finally:
-            parsed.unpersist()
-
-    run_until_caught_up(lines.writeStream.foreachBatch(write), checkpoint_dir)
-    ratings = read_batches(spark, ratings_dir, RATING_TABLE_SCHEMA)
-    quarantine = read_batches(spark, quarantine_dir, QUARANTINE_TABLE_SCHEMA)
-    return ratings.select(*RATING_COLUMNS), quarantine.select("value")
+
+    def lines() -> DataFrame:
+        return parquet_stream(spark, source_dir, TEXT_LINE_SCHEMA, pattern, max_files_per_trigger)
+
+    outputs = [
+        (parsed_ratings(parse_rating_lines(lines())), ratings_dir, "ratings"),
+        (quarantined_lines(parse_rating_lines(lines())), quarantine_dir, "quarantine"),
+    ]
+    for table, path, name in outputs:
+        writer = table.writeStream.format("parquet").option("path", path).outputMode("append")
+        run_until_caught_up(writer, f"{checkpoint_dir}/{name}")
+    ratings = spark.read.schema(RATING_TABLE_SCHEMA).parquet(ratings_dir)
+    quarantine = spark.read.schema(QUARANTINE_TABLE_SCHEMA).parquet(quarantine_dir)
+    return ratings, quarantine
 
 
 def run_rating_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

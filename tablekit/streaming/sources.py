@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,12 +49,3 @@ def run_until_caught_up(writer, checkpoint: str):
         raise query.exception()
     return query
 
-
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A table written as one sub-folder per micro-batch; empty when no batch has run yet."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
