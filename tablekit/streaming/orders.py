@@ -1,12 +1,13 @@
 """A per-customer-and-state order summary kept current while order files arrive.
 
-The running sums live in Spark's state store, keyed by (firstName, lastName, state). Each
-micro-batch appends the complete summary as a new snapshot under ``batch_id=<id>``; nothing is
-ever overwritten or removed. A batch that runs again after a failure appends the same snapshot
-again, and readers take the latest batch and keep one row per group, so the result is exactly
-once. The checkpoint ensures every input file is counted in exactly one committed batch. Late
-rows need no watermark: the groups are not windows in time, so a late row simply updates its
-group.
+The running sums live in Spark's state store, keyed by (firstName, lastName, state). The query
+runs in update mode: each micro-batch appends only the groups whose totals changed, with their
+full current totals, under ``batch_id=<id>``, so a batch writes in proportion to what changed,
+not to the number of groups. Nothing is ever overwritten or removed. Readers take each group's
+row from its latest batch; a batch that runs again after a failure appends identical rows,
+which resolve to the same answer, so the result is exactly once. The checkpoint ensures every
+input file is counted in exactly one committed batch. Late rows need no watermark: the groups
+are not windows in time, so a late row simply updates its group.
 """
 
 from __future__ import annotations
@@ -52,20 +53,24 @@ def order_summary_stream(
     orders = parquet_stream(spark, source_dir, ORDER_LINE_SCHEMA, pattern, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        snapshot = summary_from_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        snapshot.write.mode("append").partitionBy("batch_id").parquet(table_dir)
+        changed = summary_from_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        changed.write.mode("append").partitionBy("batch_id").parquet(table_dir)
 
-    writer = running_totals(orders).writeStream.outputMode("complete").foreachBatch(write)
+    writer = running_totals(orders).writeStream.outputMode("update").foreachBatch(write)
     run_until_caught_up(writer, checkpoint_dir)
     return latest_summary(spark, table_dir)
 
 
 def latest_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The summary of the latest batch, one row per group (a re-run batch repeats its rows)."""
-    snapshots = spark.read.parquet(table_dir)
-    latest = snapshots.agg(F.max("batch_id")).first()[0]
-    current = snapshots.where(F.col("batch_id") == F.lit(latest))
-    return current.dropDuplicates(CUSTOMER_STATE).drop("batch_id")
+    """Each group's totals from the latest batch that changed it.
+
+    One aggregation over the appended changes, with a map-side partial step; rows a re-run
+    batch appended twice are identical and resolve to the same values.
+    """
+    changes = spark.read.parquet(table_dir)
+    values = [c for c in changes.columns if c not in CUSTOMER_STATE and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return changes.groupBy(*CUSTOMER_STATE).agg(latest.alias("_latest")).select(*CUSTOMER_STATE, "_latest.*")
 
 
 def run_order_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,3 +74,20 @@ def test_restaurant_feeds_stream(spark, sf001, tmp_path):
     assert again.count() == merged.count()
     assert read_table(spark, sf001, "restaurant_flat").count() + read_table(spark, sf001, "restaurant_nested").count() == merged.count()
     assert table.where(F.col("county").isNull()).count() == 0
+
+
+def test_latest_summary_resolves_changes(spark, tmp_path):
+    from tablekit.streaming.orders import latest_summary
+
+    # A change log made up for the test: batch 1 appended twice, as after a re-run.
+    schema = "firstName string, lastName string, state string, total_quantity bigint, total_revenue bigint, avg_revenue double, batch_id bigint"
+    rows = [
+        ("A", "B", "QX", 1, 10, 10.0, 0),
+        ("A", "B", None, 2, 20, 20.0, 0),
+        ("A", "B", "QX", 3, 30, 15.0, 1),
+        ("A", "B", "QX", 3, 30, 15.0, 1),
+        ("C", "D", "PD", 5, 50, 50.0, 1),
+    ]
+    spark.createDataFrame(rows, schema).write.partitionBy("batch_id").parquet(str(tmp_path / "log"))
+    got = sorted((tuple(r) for r in latest_summary(spark, str(tmp_path / "log")).collect()), key=str)
+    assert got == sorted([("A", "B", "QX", 3, 30, 15.0), ("A", "B", None, 2, 20, 20.0), ("C", "D", "PD", 5, 50, 50.0)], key=str)
