@@ -34,6 +34,7 @@ def _write_files(spark, folder, name, chunks, schema):
 
 
 def test_zip_across_files_and_splits(spark, tmp_path):
+    # Feature and label rows made up for the test; values encode the expected pairing.
     feats = [
         [("train", 0.0), ("test", 100.0), ("train", 1.0)],
         [("train", 2.0)] * 1 + [("train", 3.0), ("test", 101.0), ("train", 4.0), ("train", 5.0), ("test", 102.0)],
@@ -76,6 +77,7 @@ def test_zip_fails_on_unequal_counts(spark, tmp_path):
 
 
 def test_null_feature_fails(spark):
+    # A feature row made up for the test, with a null minutes value.
     df = spark.createDataFrame([("train", 1.0, None, 1, 1, 1, 1.0)], "split string, visits double, minutes double, pages long, age_days long, mobile int, score double")
     with pytest.raises(Exception):
         interactions.assemble_interaction_features(df).collect()

@@ -92,6 +92,7 @@ def test_distinct_raters_within_bound(spark, sf001):
 def test_month_ignores_session_time_zone(spark):
     import datetime
 
+    # Order lines made up for the test, one second either side of a UTC month boundary.
     df = spark.createDataFrame([("QX", 1, 5, 1580515199), ("QX", 1, 7, 1580515200)], "state string, quantity int, revenue long, timestamp long")
     before = spark.conf.get("spark.sql.session.timeZone")
     try:

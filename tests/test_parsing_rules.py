@@ -7,6 +7,7 @@ from tablekit.plans import books, ratings
 
 
 def _dates(spark, texts, century_start=1950):
+    # Date texts are made up by each test.
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     from tablekit.functions.dates import parse_short_date, unpadded_date_text
 
@@ -44,6 +45,7 @@ def test_bad_date_text_fails(spark):
 
 
 def test_null_author_becomes_zero(spark):
+    # Book rows made up for the test.
     df = spark.createDataFrame(
         [(1, None, "T", "1/2/03", "l"), (2, 5, "U", None, "m")],
         "id long, authorId long, title string, releaseDate string, link string",

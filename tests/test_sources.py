@@ -98,6 +98,7 @@ def test_points_from_libsvm_files(spark, sf001, tmp_path):
 def test_rename_and_drop_take_names_literally(spark):
     from tablekit.operators.reshape import drop_columns, rename_columns
 
+    # Column names with dots and hyphens, made up for the test.
     df = spark.createDataFrame([(1, 2, 3)], "`GEO.id` int, `GEO.display-label` int, b int")
     renamed = rename_columns(df, {"GEO.id": "b", "b": "GEO.id", "absent": "x"})
     assert renamed.columns == ["b", "GEO.display-label", "GEO.id"]
