@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.positional import running_max_before
 from tablekit.operators.ranking import top_k
+from tablekit.operators.sketches import distinct_estimate_per_group, quantiles_per_group, row_key
 from tablekit.sources.files import read_table
 
 CUSTOMER = ["firstName", "lastName"]
@@ -111,36 +112,28 @@ def top_customers_by_revenue(orders: DataFrame, k: int = 10) -> DataFrame:
     return top_k(per_customer, order, k).select("rank", *CUSTOMER, "total_revenue", "n_orders")
 
 
-def approx_distinct_customers_per_state(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per state, relative standard error ``rsd``.
+def approx_distinct_customers_per_state(orders: DataFrame, lg_k: int = 14, salts: int = 64) -> DataFrame:
+    """Estimated distinct customers per state (HLL sketches, relative error about 0.8%).
 
-    Each partition keeps one fixed-size sketch per state, so memory does not grow with the
-    number of customers.
+    Built per (state, input partition modulo ``salts``) and merged per state, so a state with a
+    large share of the rows is merged by many reducers; each sketch has a fixed size, whatever
+    the number of customers. A customer is the exact name pair, nulls included.
     """
-    return orders.groupBy("state").agg(
-        F.approx_count_distinct(F.struct(*CUSTOMER), rsd).cast("long").alias("est_customers")
+    return distinct_estimate_per_group(
+        orders, "state", row_key(*CUSTOMER), "est_customers", lg_k=lg_k, salts=salts
     )
 
 
-def approx_revenue_quantiles_per_state(orders: DataFrame, accuracy: int = 1000) -> DataFrame:
+def approx_revenue_quantiles_per_state(orders: DataFrame, k: int = 2000, salts: int = 64) -> DataFrame:
     """Approximate median, 90th and 99th percentile of non-null revenue per state.
 
-    Each estimate is a revenue value of the state whose rank is within ``n / accuracy`` of the
-    exact rank (0.1% by default, a tenth of a 1% error budget); sketches are merged across
-    partitions, never sorted in one task. A sketch grows with ``accuracy``, so the default is
-    no tighter than needed. Small groups are kept exactly.
+    Each estimate is a revenue value of the state whose rank is within about 0.2% of the exact
+    rank (a tenth of a 1% budget); states with fewer than ``k`` values are exact. Mergeable KLL
+    sketches are built per (state, input partition modulo ``salts``) and merged per state, so a
+    hot state is never merged by one reducer.
     """
-    quantiles = F.percentile_approx(F.col("revenue"), [0.5, 0.9, 0.99], accuracy)
-    return (
-        orders.where(F.col("revenue").isNotNull())
-        .groupBy("state")
-        .agg(quantiles.alias("_q"))
-        .select(
-            "state",
-            F.col("_q")[0].cast("long").alias("p50"),
-            F.col("_q")[1].cast("long").alias("p90"),
-            F.col("_q")[2].cast("long").alias("p99"),
-        )
+    return quantiles_per_group(
+        orders, "state", "revenue", [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")], k=k, salts=salts
     )
 
 

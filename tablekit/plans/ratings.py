@@ -169,19 +169,14 @@ def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     map-side and per pair partition, then counted per movie.
 
     This meets any error bound (it is exact), and with many movies it is also the cheaper
-    plan: a HyperLogLog++ sketch at 1% error holds about 13 KB per group in every task, so many
-    small groups would shuffle far more sketch bytes than de-duplicated pairs. Use
-    :func:`approx_distinct_per_group` for few groups of very high cardinality.
+    plan: a distinct-count sketch at 1% error holds kilobytes per group in every task, so many
+    small groups would shuffle far more sketch bytes than de-duplicated pairs. For few groups of
+    very high cardinality use :func:`tablekit.operators.sketches.distinct_estimate_per_group`.
     """
     pairs = ratings.select("movieId", "userId").where(F.col("userId").isNotNull()).distinct()
     return pairs.groupBy("movieId").agg(F.count(F.lit(1)).alias("est_users"))
 
 
-def approx_distinct_per_group(df: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``group`` with relative error ``rsd``."""
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("long").alias("estimate"))
-
-
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings_from_lines(read_rating_lines(spark, tables_dir))
 

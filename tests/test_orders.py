@@ -46,9 +46,11 @@ def test_summary_on_small_rows(spark):
     assert [(r.firstName, r.lastName, r.n_states) for r in several] == []
 
 
-def test_approx_distinct_within_bound(spark, sf001):
-    got = {r.state: r.est_customers for r in orders.run_approx_distinct_customers_per_state(spark, sf001).collect()}
-    exact = duckdb_frame(sf001, orders.EXACT_DISTINCT_CUSTOMERS_PER_STATE_SQL)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_distinct_within_bound(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    got = {r.state: r.est_customers for r in orders.run_approx_distinct_customers_per_state(spark, tables).collect()}
+    exact = duckdb_frame(tables, orders.EXACT_DISTINCT_CUSTOMERS_PER_STATE_SQL)
     assert len(got) == len(exact)
     for state, n in zip(exact.state, exact.exact_customers):
         key = None if state is None or state != state else state
@@ -56,12 +58,15 @@ def test_approx_distinct_within_bound(spark, sf001):
         assert abs(est - n) <= (1 if n < 20 else 0.05 * n), (state, est, n)
 
 
-def test_approx_quantiles_rank_bound(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_quantiles_rank_bound(spark, request, folder):
     import math
 
-    got = orders.run_approx_revenue_quantiles_per_state(spark, sf001).collect()
+    tables = request.getfixturevalue(folder)
+    # Spread the rows so that several salted sketches are merged per state.
+    got = orders.approx_revenue_quantiles_per_state(orders.read_orders(spark, tables).repartition(13)).collect()
     values = (
-        orders.read_orders(spark, sf001)
+        orders.read_orders(spark, tables)
         .where(F.col("revenue").isNotNull())
         .groupBy("state")
         .agg(F.sort_array(F.collect_list("revenue")).alias("v"))
