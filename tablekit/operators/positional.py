@@ -16,6 +16,22 @@ from pyspark.sql import functions as F
 
 # Row-index bits of monotonically_increasing_id: the rest holds the partition id.
 ROW_BITS = 33
+# Columns that identify a piece on every row: a 64-bit id of the file, the split's byte offset
+# and the chunk of the scan partition. The file path itself is kept only in the per-piece
+# tables, where pieces are ordered by file name, so no row carries the path through a shuffle.
+PIECE = ["_fid", "_block", "_chunk"]
+
+
+def _locate(df: DataFrame, chunk_rows: int) -> DataFrame:
+    """``df`` with its piece columns, the file path and ``_seq``, the stored-order sequence."""
+    path = F.col("_metadata.file_path")
+    return df.select(
+        "*",
+        F.xxhash64(path).alias("_fid"),
+        path.alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+    ).withColumn("_chunk", F.expr(f"(_seq % {1 << ROW_BITS}) div {int(chunk_rows)}"))
 
 
 def number_by_position(
@@ -26,16 +42,12 @@ def number_by_position(
     ``df`` must be a file-source DataFrame (its ``_metadata`` column is used). Returns the
     numbered rows and the per-group row counts.
     """
-    seq = F.monotonically_increasing_id()
-    located = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        seq.alias("_seq"),
-    ).withColumn("_chunk", F.expr(f"(_seq % {1 << ROW_BITS}) div {int(chunk_rows)}"))
-    piece = ["_file", "_block", "_chunk"]
-    piece_counts = located.groupBy(group_col, *piece).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group_col).orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    located = _locate(df, chunk_rows)
+    piece = PIECE
+    piece_counts = located.groupBy(group_col, *piece, "_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = (
+        Window.partitionBy(group_col).orderBy("_file", "_block", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    )
     offsets = piece_counts.select(
         F.col(group_col).alias("_o_group"),
         *[F.col(c).alias("_o" + c) for c in piece],
@@ -50,7 +62,7 @@ def number_by_position(
     numbered = (
         positioned.join(offsets, same_piece)
         .withColumn(index_col, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop(*piece, "_seq", "_pos", "_offset", "_o_group", *["_o" + c for c in piece])
+        .drop(*piece, "_file", "_seq", "_pos", "_offset", "_o_group", *["_o" + c for c in piece])
     )
     totals = piece_counts.groupBy(group_col).agg(F.sum("_n").alias("rows"))
     return numbered, totals
@@ -102,16 +114,10 @@ def running_max_before(df: DataFrame, value_col: str, out_col: str, chunk_rows:
     earlier pieces; a window inside each piece adds the maximum of the earlier rows of the piece.
     No step sees all rows in one task. ``df`` must be a file-source DataFrame.
     """
-    seq = F.monotonically_increasing_id()
-    located = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        seq.alias("_seq"),
-    ).withColumn("_chunk", F.expr(f"(_seq % {1 << ROW_BITS}) div {int(chunk_rows)}"))
-    piece = ["_file", "_block", "_chunk"]
-    piece_max = located.groupBy(*piece).agg(F.max(value_col).alias("_piece_max"))
-    earlier_pieces = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    located = _locate(df, chunk_rows)
+    piece = PIECE
+    piece_max = located.groupBy(*piece, "_file").agg(F.max(value_col).alias("_piece_max"))
+    earlier_pieces = Window.orderBy("_file", "_block", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     # One row per piece: the ordering window runs over the piece table, not the data.
     prefix = piece_max.select(
         *[F.col(c).alias("_p" + c) for c in piece], F.max("_piece_max").over(earlier_pieces).alias("_before_piece")
@@ -125,5 +131,5 @@ def running_max_before(df: DataFrame, value_col: str, out_col: str, chunk_rows:
     return (
         within.join(prefix, same_piece)
         .withColumn(out_col, F.greatest("_before_piece", "_before_row"))
-        .drop(*piece, "_seq", "_before_row", "_before_piece", *["_p" + c for c in piece])
+        .drop(*piece, "_file", "_seq", "_before_row", "_before_piece", *["_p" + c for c in piece])
     )
