@@ -1,0 +1,20 @@
+"""Common behaviour of fitted-model runs."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+
+
+@dataclass
+class CachedInputs:
+    """Tracks the DataFrames a fit cached, so a caller can release them when done."""
+
+    cached: list[DataFrame] = field(default_factory=list, kw_only=True)
+
+    def release(self) -> None:
+        """Unpersist the inputs the fit cached; results computed later re-read their sources."""
+        for frame in self.cached:
+            frame.unpersist()
+        self.cached.clear()

@@ -11,11 +11,12 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import points_from_tables
 
 @dataclass
-class ClusterRun:
+class ClusterRun(CachedInputs):
     model: KMeansModel
     assigned: DataFrame
 
@@ -26,7 +27,7 @@ def fit_kmeans(points: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20,
         k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
         distanceMeasure="euclidean", initMode="k-means||", initSteps=2,
     ).fit(featured)
-    return ClusterRun(model, model.transform(featured))
+    return ClusterRun(model, model.transform(featured), cached=[featured])
 
 
 def kmeans_assignments(run: ClusterRun) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import POINT_ENTRIES_SQL, fit_label_indexer, points_from_tables
 
 @dataclass
-class NaiveBayesRun:
+class NaiveBayesRun(CachedInputs):
     train: DataFrame
     test: DataFrame
     model: PipelineModel
@@ -44,7 +45,7 @@ def fit_naive_bayes(points: DataFrame, seed: int = 1234, train_share: float = 0.
     ]
     model = Pipeline(stages=stages).fit(train)
     predictions = model.transform(test).withColumn("predicted_label", F.col("predicted_text").cast("double"))
-    return NaiveBayesRun(train, test, model, predictions)
+    return NaiveBayesRun(train, test, model, predictions, cached=[featured])
 
 
 def naive_bayes_accuracy(run: NaiveBayesRun) -> DataFrame:

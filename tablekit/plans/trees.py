@@ -18,11 +18,12 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import fit_label_indexer, fit_slot_indexer, label_text, points_from_tables
 
 @dataclass
-class TreeRun:
+class TreeRun(CachedInputs):
     train: DataFrame
     test: DataFrame
     model: PipelineModel
@@ -39,7 +40,7 @@ def fit_tree_regression(points: DataFrame, seed: int = 7, train_share: float = 0
         impurity="variance", seed=seed, leafCol="leaf",
     )
     model = Pipeline(stages=[slots, tree]).fit(train)
-    return TreeRun(train, test, model, model.transform(test))
+    return TreeRun(train, test, model, model.transform(test), cached=[featured])
 
 
 def rmse(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
@@ -69,7 +70,7 @@ def tree_leaf_profile(run: TreeRun) -> DataFrame:
 
 
 @dataclass
-class ForestRun:
+class ForestRun(CachedInputs):
     train: DataFrame
     test: DataFrame
     model: PipelineModel
@@ -90,7 +91,7 @@ def fit_forest_classification(points: DataFrame, seed: int = 11, train_share: fl
     )
     restore = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels.labels)
     model = Pipeline(stages=[labels, slots, forest, restore]).fit(train)
-    return ForestRun(train, test, model, model.transform(test))
+    return ForestRun(train, test, model, model.transform(test), cached=[featured])
 
 
 def forest_classification_error(run: ForestRun) -> DataFrame:

@@ -156,3 +156,11 @@ def test_label_table_matches_model_indexer(spark, request, folder):
     indexer = points.fit_label_indexer(pts.withColumn("label_text", points.label_text(pts["label"])), "label_text")
     assert [t for _, t in table] == list(indexer.labels)
     assert [i for i, _ in table] == [float(i) for i in range(len(table))]
+
+
+def test_release_unpersists_the_fit_inputs(spark, sf001):
+    run = clustering.fit_kmeans(points.run_read_libsvm_points(spark, sf001))
+    assert run.cached and all(f.is_cached for f in run.cached)
+    frames = list(run.cached)
+    run.release()
+    assert not run.cached and not any(f.is_cached for f in frames)
