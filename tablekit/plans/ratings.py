@@ -187,6 +187,16 @@ def run_parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good
 
 
+def run_rating_parse_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of parsed and quarantined lines, in one pass over the lines."""
+    return parse_report(parse_rating_lines(read_rating_lines(spark, tables_dir)))
+
+
+def run_quarantined_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text of every line that does not parse, once per occurrence."""
+    return quarantined_lines(parse_rating_lines(read_rating_lines(spark, tables_dir)))
+
+
 def run_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_raters(_ratings(spark, tables_dir))
 
@@ -229,6 +239,25 @@ WHERE k = 4 AND userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NUL
 
 PARSE_RATING_LINES_SQL = PARSED_RATINGS_SQL
 
+RATING_PARSE_REPORT_SQL = f"""
+SELECT (SELECT COUNT(*) FROM ({PARSED_RATINGS_SQL})) AS parsed_lines,
+       (SELECT COUNT(*) FROM rating_lines) - (SELECT COUNT(*) FROM ({PARSED_RATINGS_SQL})) AS quarantined_lines
+"""
+
+QUARANTINED_RATING_LINES_SQL = r"""
+WITH f AS (
+  SELECT value, string_split(regexp_replace(value, '(::)+$', ''), '::') AS p FROM rating_lines
+), t AS (
+  SELECT value, len(p) = 4
+         AND TRY_CAST(regexp_extract(p[1], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(regexp_extract(p[2], '^\s*([+-]?[0-9]+)\s*$', 1) AS INTEGER) IS NOT NULL
+         AND TRY_CAST(regexp_extract(p[3], '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$', 1) AS FLOAT) IS NOT NULL
+         AND TRY_CAST(regexp_extract(p[4], '^\s*([+-]?[0-9]+)\s*$', 1) AS BIGINT) IS NOT NULL AS ok
+  FROM f
+)
+SELECT value FROM t WHERE NOT COALESCE(ok, FALSE)
+"""
+
 DISTINCT_RATERS_SQL = f"SELECT DISTINCT userId FROM ({PARSED_RATINGS_SQL})"
 
 DISTINCT_RATED_MOVIES_SQL = f"SELECT DISTINCT movieId FROM ({PARSED_RATINGS_SQL})"

@@ -11,6 +11,8 @@ CASES = [
     (people.run_people_over_21, people.PEOPLE_OVER_21_SQL),
     (people.run_people_sql_view, people.PEOPLE_SQL_VIEW_SQL),
     (ratings.run_parse_rating_lines, ratings.PARSE_RATING_LINES_SQL),
+    (ratings.run_rating_parse_report, ratings.RATING_PARSE_REPORT_SQL),
+    (ratings.run_quarantined_rating_lines, ratings.QUARANTINED_RATING_LINES_SQL),
     (ratings.run_distinct_raters, ratings.DISTINCT_RATERS_SQL),
     (ratings.run_distinct_rated_movies, ratings.DISTINCT_RATED_MOVIES_SQL),
     (ratings.run_user_rating_stats, ratings.USER_RATING_STATS_SQL),
