@@ -21,17 +21,21 @@ JOBS = [
     orders.run_customers_in_several_states,
     orders.run_approx_distinct_customers_per_state,
     orders.run_approx_revenue_quantiles_per_state,
+    orders.run_monthly_revenue_per_state,
     people.run_explore_people,
     ratings.run_parse_rating_lines,
     ratings.run_user_rating_stats,
     ratings.run_movie_popularity_top10,
     ratings.run_approx_distinct_raters_per_movie,
+    ratings.run_rating_parse_report,
+    ratings.run_quarantined_rating_lines,
     counties.run_county_growth_top5,
     counties.run_sample_county_rows,
     books.run_typed_book_catalog,
     books.run_books_with_author_names,
     restaurants.run_merge_restaurant_feeds,
     restaurants.run_restaurants_by_city,
+    restaurants.run_deduplicated_restaurants,
     weather.run_score_weather_tree,
     weather.run_split_train_test,
     documents.run_line_counts,
