@@ -22,6 +22,7 @@ JOBS = [
     orders.run_approx_distinct_customers_per_state,
     orders.run_approx_revenue_quantiles_per_state,
     orders.run_monthly_revenue_per_state,
+    orders.run_late_order_rows_per_state,
     people.run_explore_people,
     ratings.run_parse_rating_lines,
     ratings.run_user_rating_stats,
@@ -61,9 +62,12 @@ def test_single_partition_only_for_bounded_input(spark, sf001, job):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             child = lines[i + 1]
-            # One partial row per partition (a keyless aggregate), or k rows a top-k already chose.
-            bounded = ("HashAggregate(keys=[]" in child and "partial_" in child) or any(
-                op in child for op in ("TakeOrderedAndProject", "LocalLimit", "GlobalLimit")
+            # One partial row per partition (a keyless aggregate), k rows a top-k already chose,
+            # or the per-piece table of a stored-order scan (one row per file-split piece).
+            bounded = (
+                ("HashAggregate(keys=[]" in child and "partial_" in child)
+                or any(op in child for op in ("TakeOrderedAndProject", "LocalLimit", "GlobalLimit"))
+                or ("HashAggregate(keys=[_fid" in child and "_chunk" in child)
             )
             assert bounded, "\n".join(lines[i : i + 3])
     if "TakeOrderedAndProject" not in "\n".join(lines) and "Limit" not in "\n".join(lines):
