@@ -57,7 +57,14 @@ class ForestRegressionRun:
     predictions: DataFrame
 
 
-def fit_forest_regression(pairs: DataFrame, label_col: str = "n_interactions", seed: int = 5, num_trees: int = 20, max_depth: int = 5, max_bins: int = 32) -> ForestRegressionRun:
+def fit_forest_regression(
+    pairs: DataFrame,
+    label_col: str = "n_interactions",
+    seed: int = 5,
+    num_trees: int = 20,
+    max_depth: int = 5,
+    max_bins: int = 32,
+) -> ForestRegressionRun:
     """Train on ``split = train`` pairs, predict the ``split = test`` pairs."""
     feature_cols = [c for c in pairs.columns if c not in ("split", "row_index", label_col)]
     data = assemble_features(pairs, feature_cols).withColumn("label", F.col(label_col).cast("double"))

@@ -52,7 +52,12 @@ def index_point_labels(points: DataFrame) -> DataFrame:
     )
 
 
-def fit_slot_indexer(featured: DataFrame, max_categories: int = 4, input_col: str = "features", output_col: str = "indexed") -> VectorIndexerModel:
+def fit_slot_indexer(
+    featured: DataFrame,
+    max_categories: int = 4,
+    input_col: str = "features",
+    output_col: str = "indexed",
+) -> VectorIndexerModel:
     """Slots with at most ``max_categories`` distinct values become categorical."""
     return VectorIndexer(inputCol=input_col, outputCol=output_col, maxCategories=max_categories).fit(featured)
 

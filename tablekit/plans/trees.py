@@ -30,7 +30,14 @@ class TreeRun(CachedInputs):
     predictions: DataFrame
 
 
-def fit_tree_regression(points: DataFrame, seed: int = 7, train_share: float = 0.7, max_categories: int = 4, max_depth: int = 5, max_bins: int = 32) -> TreeRun:
+def fit_tree_regression(
+    points: DataFrame,
+    seed: int = 7,
+    train_share: float = 0.7,
+    max_categories: int = 4,
+    max_depth: int = 5,
+    max_bins: int = 32,
+) -> TreeRun:
     """One regression tree on the label, with categorical slots indexed on all points first."""
     featured = with_features(points).cache()
     slots = fit_slot_indexer(featured, max_categories)
@@ -77,7 +84,15 @@ class ForestRun(CachedInputs):
     predictions: DataFrame
 
 
-def fit_forest_classification(points: DataFrame, seed: int = 11, train_share: float = 0.7, max_categories: int = 4, num_trees: int = 20, max_depth: int = 5, max_bins: int = 32) -> ForestRun:
+def fit_forest_classification(
+    points: DataFrame,
+    seed: int = 11,
+    train_share: float = 0.7,
+    max_categories: int = 4,
+    num_trees: int = 20,
+    max_depth: int = 5,
+    max_bins: int = 32,
+) -> ForestRun:
     """Index labels and slots on all points, split, then fit and apply one chain of stages:
     label index, slot index, forest, and label text restored from the predicted index."""
     featured = with_features(points).withColumn("label_text", label_text(F.col("label"))).cache()
