@@ -91,3 +91,20 @@ def test_latest_summary_resolves_changes(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.partitionBy("batch_id").parquet(str(tmp_path / "log"))
     got = sorted((tuple(r) for r in latest_summary(spark, str(tmp_path / "log")).collect()), key=str)
     assert got == sorted([("A", "B", "QX", 3, 30, 15.0), ("A", "B", None, 2, 20, 20.0), ("C", "D", "PD", 5, 50, 50.0)], key=str)
+
+
+def test_update_mode_writes_only_changed_groups(spark, tmp_path):
+    # Order lines made up for the test: the second file touches one of three groups.
+    schema = "firstName string, lastName string, state string, quantity int, revenue long, timestamp long"
+    inbox = tmp_path / "inbox"
+    first = [("A", "B", "QX", 1, 10, 1), ("C", "D", "PD", 2, 20, 2), ("E", "F", "TZ", 3, 30, 3)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(str(inbox / "part-0"))
+    table, checkpoint = str(tmp_path / "summary"), str(tmp_path / "ck")
+    order_summary_stream(spark, str(inbox / "part-0"), table, checkpoint)
+    spark.createDataFrame([("A", "B", "QX", 4, 40, 4)], schema).coalesce(1).write.parquet(str(tmp_path / "staged"))
+    _arrive([str(tmp_path / "staged")], str(inbox / "part-0"))
+    final = order_summary_stream(spark, str(inbox / "part-0"), table, checkpoint)
+    per_batch = {r.batch_id: r["count"] for r in spark.read.parquet(table).groupBy("batch_id").count().collect()}
+    assert per_batch == {0: 3, 1: 1}
+    got = {(r.firstName, r.state): (r.total_quantity, r.total_revenue) for r in final.collect()}
+    assert got == {("A", "QX"): (5, 50), ("C", "PD"): (2, 20), ("E", "TZ"): (3, 30)}
