@@ -11,7 +11,8 @@ greaterOrEqual, isMissing, isNotMissing), ``CompoundPredicate`` (and, or, xor, s
 ``SimpleSetPredicate``; categorical fields with declared values. Defaults apply where the
 document sets nothing: a comparison with a missing value is unknown and its node is not taken;
 a node with no true child gives a null prediction; a categorical value outside the declared
-values is invalid and gives a null prediction. Other elements are rejected when compiling.
+values, or a value that does not convert to its declared type, is invalid and gives a null
+prediction. Other elements are rejected when compiling.
 """
 
 from __future__ import annotations
@@ -111,19 +112,22 @@ class PmmlModel:
         spec = self.fields.get(name)
         if spec is None:
             raise ValueError(f"field {name} is not in the DataDictionary")
-        return F.col(f"`{name}`").cast(SPARK_TYPES.get(spec.data_type, "string"))
+        return F.col(f"`{name}`").try_cast(SPARK_TYPES.get(spec.data_type, "string"))
 
     def _literal(self, name: str, text: str) -> Column:
         spec = self.fields[name]
         return F.lit(text).cast(SPARK_TYPES.get(spec.data_type, "string"))
 
     def _invalid(self, names: list[str]) -> Column:
-        """True when any categorical input holds a value outside its declared values."""
+        """True when any input is invalid: a categorical value outside its declared values, or a
+        value that does not convert to the field's declared type (such as text in a number)."""
         checks = []
         for name in names:
             spec = self.fields[name]
+            raw = F.col(f"`{name}`")
+            value = self._input(name)
+            checks.append(raw.isNotNull() & value.isNull())
             if spec.optype == "categorical" and spec.values:
-                value = self._input(name)
                 checks.append(value.isNotNull() & ~value.isin(*[self._literal(name, v) for v in spec.values]))
         result = F.lit(False)
         for check in checks:
