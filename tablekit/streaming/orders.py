@@ -61,16 +61,50 @@ def order_summary_stream(
     return latest_summary(spark, table_dir)
 
 
-def latest_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+def _resolve(changes: DataFrame) -> DataFrame:
+    """Each group's row with the greatest ``batch_id`` (ties are identical rows)."""
+    values = [c for c in changes.columns if c not in CUSTOMER_STATE and c != "batch_id"]
+    latest = F.max_by(F.struct(*values, "batch_id"), F.col("batch_id"))
+    return changes.groupBy(*CUSTOMER_STATE).agg(latest.alias("_latest")).select(*CUSTOMER_STATE, "_latest.*")
+
+
+def latest_summary(spark: SparkSession, table_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Each group's totals from the latest batch that changed it.
 
     One aggregation over the appended changes, with a map-side partial step; rows a re-run
-    batch appended twice are identical and resolve to the same values.
+    batch appended twice are identical and resolve to the same values. With ``snapshot_dir``
+    (written by :func:`compact_summary`), only the batches after the snapshot are read from the
+    change log, by partition pruning, and resolved together with the snapshot.
     """
     changes = spark.read.parquet(table_dir)
-    values = [c for c in changes.columns if c not in CUSTOMER_STATE and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return changes.groupBy(*CUSTOMER_STATE).agg(latest.alias("_latest")).select(*CUSTOMER_STATE, "_latest.*")
+    if snapshot_dir is not None:
+        snapshot = spark.read.parquet(snapshot_dir)
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            changes = snapshot.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
+    return _resolve(changes).drop("batch_id")
+
+
+def compact_summary(spark: SparkSession, table_dir: str, snapshot_dir: str, previous_snapshot: str | None = None) -> int:
+    """Write the resolved summary as a new snapshot table and return the last batch it covers.
+
+    Each row keeps the batch that last changed it. Later reads pass the snapshot to
+    :func:`latest_summary`. Nothing is removed: retiring old change batches is left to the
+    table's owner.
+    """
+    changes = spark.read.parquet(table_dir)
+    if previous_snapshot is not None:
+        snapshot = spark.read.parquet(previous_snapshot)
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            changes = snapshot.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
+    resolved = _resolve(changes).cache()
+    try:
+        resolved.write.parquet(snapshot_dir)
+        last = resolved.agg(F.max("batch_id")).first()[0]
+    finally:
+        resolved.unpersist()
+    return -1 if last is None else int(last)
 
 
 def run_order_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

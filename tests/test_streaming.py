@@ -108,3 +108,26 @@ def test_update_mode_writes_only_changed_groups(spark, tmp_path):
     assert per_batch == {0: 3, 1: 1}
     got = {(r.firstName, r.state): (r.total_quantity, r.total_revenue) for r in final.collect()}
     assert got == {("A", "QX"): (5, 50), ("C", "PD"): (2, 20), ("E", "TZ"): (3, 30)}
+
+
+def test_compacted_snapshot_plus_later_changes(spark, tmp_path):
+    from tablekit.streaming.orders import compact_summary, latest_summary
+
+    # A change log made up for the test, written in three batches.
+    schema = "firstName string, lastName string, state string, total_quantity bigint, total_revenue bigint, avg_revenue double, batch_id bigint"
+    log = str(tmp_path / "log")
+    batches = [
+        [("A", "B", "QX", 1, 10, 10.0, 0), ("C", "D", None, 2, 20, 20.0, 0)],
+        [("A", "B", "QX", 3, 30, 15.0, 1)],
+        [("C", "D", None, 5, 50, 25.0, 2), ("E", "F", "PD", 1, 1, 1.0, 2)],
+    ]
+    for rows in batches[:2]:
+        spark.createDataFrame(rows, schema).write.mode("append").partitionBy("batch_id").parquet(log)
+    last = compact_summary(spark, log, str(tmp_path / "snap"))
+    assert last == 1
+    spark.createDataFrame(batches[2], schema).write.mode("append").partitionBy("batch_id").parquet(log)
+    with_snapshot = latest_summary(spark, log, str(tmp_path / "snap"))
+    direct = latest_summary(spark, log)
+    want = sorted([("A", "B", "QX", 3, 30, 15.0), ("C", "D", None, 5, 50, 25.0), ("E", "F", "PD", 1, 1, 1.0)], key=str)
+    assert sorted((tuple(r) for r in with_snapshot.collect()), key=str) == want
+    assert sorted((tuple(r) for r in direct.collect()), key=str) == want
