@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+SIZE_KEY = "vector_size"
+
+
 def parse_libsvm_lines(lines: DataFrame, text_col: str = "value", size: int | None = None) -> DataFrame:
     """One row per non-empty line: ``label double, size int, indices array<int>, values array<double>``.
 
@@ -28,7 +31,9 @@ def parse_libsvm_lines(lines: DataFrame, text_col: str = "value", size: int | No
     if size is None:
         largest = parsed.agg(F.max(F.array_max("indices"))).first()[0]
         size = 0 if largest is None else int(largest) + 1
-    return parsed.select("label", F.lit(size).cast("int").alias("size"), "indices", "values")
+    # The size also travels as column metadata, so later steps need no job to read it back.
+    size_col = F.lit(size).cast("int").alias("size", metadata={SIZE_KEY: int(size)})
+    return parsed.select("label", size_col, "indices", "values")
 
 
 def dense_array(indices: Column, values: Column, size: int) -> Column:
@@ -51,8 +56,16 @@ def feature_vector(indices: Column, values: Column, size: int, non_negative: boo
     return array_to_vector(dense)
 
 
+def vector_size(points: DataFrame) -> int:
+    """The vector size of parsed points: from the ``size`` column's metadata, else one row."""
+    known = points.schema["size"].metadata.get(SIZE_KEY)
+    if known is not None:
+        return int(known)
+    first = points.select("size").first()
+    return 0 if first is None else int(first[0])
+
+
 def with_features(points: DataFrame, output_col: str = "features", non_negative: bool = False) -> DataFrame:
     """``points`` (label, size, indices, values) plus an MLlib vector column."""
-    size = points.select("size").first()
-    n = 0 if size is None else int(size[0])
+    n = vector_size(points)
     return points.withColumn(output_col, feature_vector(F.col("indices"), F.col("values"), n, non_negative))
