@@ -17,6 +17,7 @@ prediction. Other elements are rejected when compiling.
 
 from __future__ import annotations
 
+import shlex
 import xml.etree.ElementTree as ET
 from dataclasses import dataclass, field
 from importlib import resources
@@ -155,8 +156,8 @@ class PmmlModel:
         if kind == "SimpleSetPredicate":
             name, op = element.get("field"), element.get("booleanOperator")
             array = _child(element, "Array")
-            items = (array.text or "").split() if array is not None else []
-            items = [i.strip('"') for i in items]
+            # Array items are separated by white space; double quotes enclose items with spaces.
+            items = shlex.split(array.text or "") if array is not None else []
             member = self._input(name).isin(*[self._literal(name, i) for i in items])
             if op == "isIn":
                 return member
