@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
@@ -162,6 +162,21 @@ def benchmark_leaks(
     return found
 
 
+def _holds_any(items: list[str]) -> Callable[[Column], Column]:
+    """A function that tells whether a text holds one of the items."""
+    finders: list[PassageFinder] = []
+
+    @arrow_udf(BooleanType())
+    def holds_any(texts: pa.Array) -> pa.Array:
+        if not finders:
+            finders.append(PassageFinder(items))
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        parts = (plain_text(text_column(part, "text")) for part in slices(batch, "text", 4 << 20))
+        return pa.array([bool(finders[0].find(x)) for part in parts for x in part.to_pylist()], pa.bool_())
+
+    return holds_any
+
+
 def without_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -174,17 +189,7 @@ def without_leaks(
     All columns are returned unchanged.
     """
     for items in _blocks(benchmark, item_id_column, item_text_column):
-        finders: list[PassageFinder] = []
-
-        @arrow_udf(BooleanType())
-        def leaks(texts: pa.Array, items=items, finders=finders) -> pa.Array:
-            if not finders:
-                finders.append(PassageFinder([text for _, text in items]))
-            batch = pa.RecordBatch.from_arrays([texts], ["text"])
-            parts = (text_column(part, "text") for part in slices(batch, "text", 4 << 20))
-            return pa.array([bool(finders[0].find(x)) for y in parts for x in plain_text(y).to_pylist()])
-
-        documents = documents.where(~leaks(F.col(text_column_name)))
+        documents = documents.where(~_holds_any([text for _, text in items])(F.col(text_column_name)))
     return documents
 
 
