@@ -31,6 +31,8 @@ from tablekit.session import fresh_dir
 SHARD_IDS = 2_000_000
 #: Passes over a shard, the pairs that each replaces at most, and how often such a pair occurs.
 PASSES, PAIRS, FREQUENT = 4, 4000, 16
+#: Bits of the slots in which pairs are counted.
+SLOT_BITS = 18
 
 SHARD = pa.schema(
     [
@@ -61,16 +63,16 @@ def _frequent_pairs(symbols: np.ndarray, last: np.ndarray) -> tuple[np.ndarray,
     Pairs are counted in hashed slots, and a slot stands for one of its pairs.
     """
     left, right = symbols[:-1], symbols[1:]
-    slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(12)
+    slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
     slot[last[:-1]] = 0
-    counts = np.bincount(slot, minlength=1 << 20)
+    counts = np.bincount(slot, minlength=1 << SLOT_BITS)
     counts[0] = 0
     top = np.argpartition(-counts, PAIRS)[:PAIRS]
     top = np.sort(top[counts[top] >= FREQUENT])
-    number = np.full(1 << 20, -1, np.int32)
+    number = np.full(1 << SLOT_BITS, -1, np.int16)
     number[top] = np.arange(len(top))
     at = np.flatnonzero(number[slot] >= 0)
-    which = number[slot[at]]
+    which = number[slot[at]].astype(np.int64)
     pairs = np.zeros((len(top), 2), np.uint32)
     pairs[which, 0], pairs[which, 1] = left[at], right[at]
     same = (left[at] == pairs[which, 0]) & (right[at] == pairs[which, 1])

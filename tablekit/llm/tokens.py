@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +25,28 @@ class WordEncoder:
     tokenizer drops white space and treats the words between it one by one.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _drop_rare(self) -> None:
+        """Forgets the words that came once only."""
+        often = np.flatnonzero(self.uses > 1)
+        words = np.array(list(self.known), object)[often].tolist()
+        self.known = dict(zip(words, range(len(words))))
+        self.ids = self.ids[ranges(self.starts[often], self.lengths[often])]
+        self.lengths = self.lengths[often]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = np.ones(len(often), np.int64)
+
     def _words(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.replace_substring(texts, "\n", " ")
         # Fewer distinct words: lower case, and a comma or full stop apart from its word. Both
@@ -51,24 +60,27 @@ class WordEncoder:
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The number under which each word's ids are stored; new words are encoded."""
         if len(self.known) > self.max_words:
-            self._forget()
+            self._drop_rare()
         new = [word for word in words if word not in self.known]
-        if new:
-            found = [x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
-            starts = len(self.ids) + np.cumsum(lengths) - lengths
-            self.known.update(zip(new, range(len(self.starts), len(self.starts) + len(new))))
-            self.starts = np.concatenate([self.starts, starts])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, flat])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        lengths, ids = [self.lengths], [self.ids]
+        for first in range(0, len(new), 10_000):
+            part = self.tokenizer.encode_batch_fast(new[first : first + 10_000], add_special_tokens=False)
+            found = [word.ids for word in part]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.lengths, self.ids = np.concatenate(lengths), np.concatenate(ids)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        self.uses[numbers] += 1
+        return numbers
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text followed by ``end_id``, and the number of ids per text."""
         words = self._words(texts)
         coded = words.flatten().dictionary_encode()
-        numbers = self._numbers(coded.dictionary.to_pylist())
+        numbers = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         numbers = numbers[coded.indices.to_numpy(zero_copy_only=False)]
         lengths = self.lengths[numbers]
         ids = self.ids[ranges(self.starts[numbers], lengths)]
