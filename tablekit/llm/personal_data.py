@@ -242,6 +242,12 @@ def added_spans(texts: list[str], base: list[list[Span]], model: SpanModel) -> l
             start, end, kind = places[a], min(places[b - 1] + 1, len(text)), KINDS[own[places[a]] - 1]
             start += len(text[start:end]) - len(text[start:end].lstrip())
             end = start + len(text[start:end].rstrip())
+            if kind == "email":  # the whole address around the labelled characters
+                first = max(0, start - WINDOW)
+                for m in _WRITTEN_AT.finditer(text, first, end + WINDOW):
+                    if m.start() < end and start < m.end():
+                        start, end = m.span()
+                        break
             if _plausible(kind, text[start:end]) and all(end <= x[1] or start >= x[2] for x in taken):
                 found[number].append((kind, start, end))
     return found
@@ -289,12 +295,12 @@ def fit_span_model(documents: DataFrame, text_column_name: str = "text") -> Span
     codes, labels = [], []
     for turn, passage in enumerate(passages):
         passage, spans = _varied(passage, base_spans(passage), turn)
-        label = np.zeros(len(passage) + 2 * WINDOW, np.int64)
+        label = np.zeros(len(passage) + 3 * WINDOW, np.int64)
         for kind, start, end in spans:
-            label[start:end] = KINDS.index(kind) + 1
-        for start in [s for s in _windows(passage) if s >= 0]:
+            label[WINDOW + start : WINDOW + end] = KINDS.index(kind) + 1
+        for start in _windows(passage):
             codes.append(_window_codes(passage, [start])[0])
-            labels.append(label[start : start + WINDOW])
+            labels.append(label[WINDOW + start : 2 * WINDOW + start])
     if not any(label.any() for label in labels):
         return None
     model = SpanModel()
