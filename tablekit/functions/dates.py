@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SHORT_DATE = r"^([0-9]+)/([0-9]+)/([0-9]+)$"
+SHORT_DATE = r"^([0-9]+)/([0-9]+)/([0-9]+)\z"
 
 
 def parse_short_date(text: Column, century_start: int = 1950) -> Column:

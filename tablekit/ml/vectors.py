@@ -23,7 +23,7 @@ def parse_libsvm_lines(lines: DataFrame, text_col: str = "value", size: int | No
     """
     tokens = F.split(F.trim(F.regexp_replace(F.col(text_col), r"\s+", " ")), " ")
     pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    parsed = lines.where(F.trim(F.col(text_col)) != "").select(
+    parsed = lines.where(F.col(text_col).rlike(r"\S")).select(
         F.get(tokens, 0).cast("double").alias("label"),
         F.transform(pairs, lambda p: (F.substring_index(p, ":", 1).cast("int") - 1)).alias("indices"),
         F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double")).alias("values"),

@@ -18,21 +18,3 @@ def partition_profile(df: DataFrame) -> DataFrame:
 def spread_rows(df: DataFrame, partitions: int) -> DataFrame:
     """Spread rows round-robin over ``partitions`` partitions (a full shuffle)."""
     return df.repartition(partitions)
-
-
-def spread_small_scan(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows over the session's parallelism when a scan yields fewer partitions.
-
-    A file stored as one Parquet row group is read by one task; CPU-heavy per-row work (text
-    parsing, feature building) after it would then run on one core. Large inputs already scan
-    into many partitions, and for them this is a no-op, so it never adds a shuffle at scale.
-    """
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own partitioning.
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df

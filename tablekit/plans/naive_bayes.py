@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
-from tablekit.plans.points import POINT_ENTRIES_SQL, fit_label_indexer, points_from_tables
+from tablekit.plans.points import POINT_ENTRIES_SQL, fit_label_indexer, points_from_tables, split_points
 
 @dataclass
 class NaiveBayesRun(CachedInputs):
@@ -37,7 +37,7 @@ def fit_naive_bayes(points: DataFrame, seed: int = 1234, train_share: float = 0.
     """
     featured = with_features(points, non_negative=True).cache()
     labels = fit_label_indexer(featured)
-    train, test = featured.randomSplit([train_share, 1.0 - train_share], seed=seed)
+    train, test = split_points(featured, train_share, seed)
     stages = [
         labels,
         NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=smoothing, modelType="multinomial"),

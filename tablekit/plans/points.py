@@ -12,21 +12,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.ml.vectors import parse_libsvm_lines, with_features
-from tablekit.operators.partitions import spread_small_scan
+from tablekit.operators.sampling import keyed_part
 from tablekit.sources.files import read_table
 
 POINT_COLUMNS = ["label", "size", "indices", "values"]
 
 
 def read_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw lines, spread over the cluster when the file scans into few partitions."""
-    return spread_small_scan(read_table(spark, tables_dir, "point_lines"))
+    """The raw lines."""
+    return read_table(spark, tables_dir, "point_lines")
 
 
 def read_libsvm_points(lines: DataFrame, size: int | None = None) -> DataFrame:
     return parse_libsvm_lines(lines, "value", size)
 
 
+def split_points(points: DataFrame, train_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Train and test points, by their content, so that the layout of the table does not matter.
+
+    Equal points fall into the same part.
+    """
+    content = F.to_json(F.struct("label", "indices", "values"))
+    part = keyed_part(content, [train_share, 1.0 - train_share], seed=seed)
+    return points.where(part == "train"), points.where(part == "test")
+
+
 def label_text(label: F.Column) -> F.Column:
     """A label as decimal text with at least one fractional digit, such as ``5.0``."""
     return label.cast("double").cast("string")

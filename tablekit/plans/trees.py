@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
-from tablekit.plans.points import fit_label_indexer, fit_slot_indexer, label_text, points_from_tables
+from tablekit.plans.points import fit_label_indexer, fit_slot_indexer, label_text, points_from_tables, split_points
 
 @dataclass
 class TreeRun(CachedInputs):
@@ -41,7 +41,7 @@ def fit_tree_regression(
     """One regression tree on the label, with categorical slots indexed on all points first."""
     featured = with_features(points).cache()
     slots = fit_slot_indexer(featured, max_categories)
-    train, test = featured.randomSplit([train_share, 1.0 - train_share], seed=seed)
+    train, test = split_points(featured, train_share, seed)
     tree = DecisionTreeRegressor(
         featuresCol="indexed", labelCol="label", maxDepth=max_depth, maxBins=max_bins,
         impurity="variance", seed=seed, leafCol="leaf",
@@ -98,7 +98,7 @@ def fit_forest_classification(
     featured = with_features(points).withColumn("label_text", label_text(F.col("label"))).cache()
     labels = fit_label_indexer(featured, "label_text", "label_index")
     slots = fit_slot_indexer(featured, max_categories)
-    train, test = featured.randomSplit([train_share, 1.0 - train_share], seed=seed)
+    train, test = split_points(featured, train_share, seed)
     forest = RandomForestClassifier(
         labelCol="label_index", featuresCol="indexed", numTrees=num_trees, maxDepth=max_depth,
         maxBins=max_bins, impurity="gini", bootstrap=True, featureSubsetStrategy="auto",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablekit.plans.orders import CUSTOMER_STATE, ORDER_SUMMARY_SQL
 from tablekit.session import fresh_dir
-from tablekit.streaming.sources import ORDER_LINE_SCHEMA, parquet_stream, run_until_caught_up
+from tablekit.streaming.sources import ORDER_LINE_SCHEMA, parquet_stream, run_until_caught_up, table_files
 
 
 def running_totals(orders: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def compact_summary(spark: SparkSession, table_dir: str, snapshot_dir: str, prev
 def run_order_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "order-summary-stream")
     return order_summary_stream(
-        spark, tables_dir, f"{work}/summary", f"{work}/checkpoint", pattern="shop_orders.parquet"
+        spark, table_files(tables_dir, "shop_orders"), f"{work}/summary", f"{work}/checkpoint"
     )
 
 

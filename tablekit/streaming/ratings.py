@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablekit.plans.ratings import PARSED_RATINGS_SQL, parse_rating_lines, parsed_ratings, quarantined_lines
 from tablekit.session import fresh_dir
-from tablekit.streaming.sources import TEXT_LINE_SCHEMA, parquet_stream, run_until_caught_up
+from tablekit.streaming.sources import TEXT_LINE_SCHEMA, parquet_stream, run_until_caught_up, table_files
 
 # The tables as written.
 RATING_TABLE_SCHEMA = "userId int, movieId int, rating float, timestamp bigint"
@@ -48,8 +48,8 @@ def rating_ingest_stream(
 def run_rating_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "rating-ingest-stream")
     ratings, _ = rating_ingest_stream(
-        spark, tables_dir, f"{work}/ratings", f"{work}/quarantine", f"{work}/checkpoint",
-        pattern="rating_lines.parquet",
+        spark, table_files(tables_dir, "rating_lines"), f"{work}/ratings", f"{work}/quarantine",
+        f"{work}/checkpoint",
     )
     return ratings
 

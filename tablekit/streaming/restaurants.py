@@ -18,7 +18,7 @@ from tablekit.plans.restaurants import (
     normalize_nested,
 )
 from tablekit.session import fresh_dir
-from tablekit.streaming.sources import FLAT_FEED_SCHEMA, NESTED_FEED_SCHEMA, parquet_stream, run_until_caught_up
+from tablekit.streaming.sources import FLAT_FEED_SCHEMA, NESTED_FEED_SCHEMA, parquet_stream, run_until_caught_up, table_files
 
 SHARED_COLUMNS = ["datasetId", "name", "city", "state", "type", "geoX", "geoY", "county", "id"]
 # The declared schema of the shared streaming table.
@@ -49,8 +49,8 @@ def restaurant_feeds_stream(
 def run_restaurant_feeds_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "restaurant-feeds-stream")
     return restaurant_feeds_stream(
-        spark, tables_dir, tables_dir, f"{work}/restaurants", f"{work}/checkpoint",
-        flat_pattern="restaurant_flat.parquet", nested_pattern="restaurant_nested.parquet",
+        spark, table_files(tables_dir, "restaurant_flat"), table_files(tables_dir, "restaurant_nested"),
+        f"{work}/restaurants", f"{work}/checkpoint",
     )
 
 

@@ -41,6 +41,14 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
+def table_files(tables_dir: str, table: str) -> str:
+    """A path that reads the table as a stream, be it one Parquet file or a folder of part files.
+
+    A plain path works for folders only, a glob for both.
+    """
+    return f"{tables_dir}/{table}.parque[t]"
+
+
 def run_until_caught_up(writer, checkpoint: str):
     """Start ``writer`` with ``checkpoint`` and process everything available, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -3,6 +3,8 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.functions.dates import parse_short_date
+from tablekit.functions.text import plain_decimal
 from tablekit.plans import books, ratings
 
 
@@ -93,3 +95,10 @@ def test_strict_parse_fails_on_a_bad_line(spark):
         ratings.parsed_ratings(ratings.parse_rating_lines(lines, on_bad="fail")).collect()
     good = spark.createDataFrame([("1::2::3::4",)], "value string")
     assert ratings.parsed_ratings(ratings.parse_rating_lines(good, on_bad="fail")).count() == 1
+
+
+def test_text_that_ends_in_a_line_break_is_no_number_and_no_date(spark):
+    row = spark.range(1).select(plain_decimal(F.lit("12.5\n")).alias("n")).first()
+    assert row.n is None
+    with pytest.raises(Exception, match="not a M/d/y date"):
+        spark.range(1).select(parse_short_date(F.lit("7/9/15\n"))).collect()

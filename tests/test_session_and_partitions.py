@@ -1,4 +1,4 @@
-from tablekit.operators.partitions import spread_small_scan
+from tablekit.plans.points import read_libsvm_points, split_points
 from tablekit.session import fresh_dir, shared_dir
 
 
@@ -9,16 +9,14 @@ def test_fresh_dirs_live_under_the_shared_folder(spark):
     assert a.startswith(root + "/job-") and b.startswith(root + "/job-")
 
 
-def test_spread_only_when_the_scan_is_narrow(spark, tmp_path):
-    # Rows made up for the test, written as one file and as many files.
-    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
-    spark.range(1000).repartition(40).write.parquet(str(tmp_path / "many"))
-    parallelism = spark.sparkContext.defaultParallelism
-    narrow = spark.read.parquet(str(tmp_path / "one"))
-    assert narrow.rdd.getNumPartitions() < parallelism
-    assert spread_small_scan(narrow).rdd.getNumPartitions() == parallelism
-    assert spread_small_scan(narrow).count() == 1000
-    # Forty files scan into at least as many partitions as the session's parallelism.
-    wide = spark.read.parquet(str(tmp_path / "many"))
-    assert wide.rdd.getNumPartitions() >= parallelism
-    assert spread_small_scan(wide) is wide
+def test_split_does_not_depend_on_the_layout(spark):
+    # Points made up for the test.
+    lines = spark.range(500).selectExpr("concat(id % 4, ' 1:', id, ' 3:', id % 7) AS value")
+    parts = []
+    for partitions in (2, 8):
+        points = read_libsvm_points(lines.repartition(partitions))
+        train, test = split_points(points, 0.7, seed=7)
+        assert train.count() + test.count() == 500
+        parts.append(sorted(map(tuple, train.select("label", "indices", "values").collect())))
+    assert parts[0] == parts[1]
+    assert 300 < len(parts[0]) < 400

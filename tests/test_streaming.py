@@ -5,6 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from tablekit.plans import orders, ratings, restaurants
+from tablekit.streaming import orders as orders_stream
+from tablekit.streaming import ratings as ratings_stream
+from tablekit.streaming import restaurants as feeds_stream
 from tablekit.streaming.orders import order_summary_stream
 from tablekit.streaming.ratings import rating_ingest_stream
 from tablekit.streaming.restaurants import SHARED_COLUMNS, restaurant_feeds_stream
@@ -131,3 +134,18 @@ def test_compacted_snapshot_plus_later_changes(spark, tmp_path):
     want = sorted([("A", "B", "QX", 3, 30, 15.0), ("C", "D", None, 5, 50, 25.0), ("E", "F", "PD", 1, 1, 1.0)], key=str)
     assert sorted((tuple(r) for r in with_snapshot.collect()), key=str) == want
     assert sorted((tuple(r) for r in direct.collect()), key=str) == want
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    jobs = [
+        (("shop_orders",), orders_stream.run_order_summary_stream, orders.run_order_summary),
+        (("rating_lines",), ratings_stream.run_rating_ingest_stream, ratings.run_parse_rating_lines),
+        (("restaurant_flat", "restaurant_nested"), feeds_stream.run_restaurant_feeds_stream, restaurants.run_merge_restaurant_feeds),
+    ]
+    for tables, streamed, batch in jobs:
+        for table in tables:
+            read_table(spark, sf0001, table).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+        expected = batch(spark, sf0001).count()
+        assert expected > 0
+        assert streamed(spark, str(tmp_path)).count() == expected
+        assert streamed(spark, sf0001).count() == expected
