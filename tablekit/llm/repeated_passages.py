@@ -186,10 +186,15 @@ def without_repeated_passages(
         _find_runs, "key long, size int, first long, count long, anchor long"
     )
     found.write.parquet(path)
-    runs = spark.read.parquet(path).distinct()
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    runs = spark.read.parquet(path)
+    # Anchors at two places at least; copies of a text count as one place.
+    place = F.xxhash64("key", "size", "first")
+    shared = runs.groupBy("anchor").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high")
+    )
+    shared = shared.where("low < high").select("anchor", "n")
     run = F.struct("first", "count", "anchor", F.ceil(F.col("n") / CROWD).alias("shares"))
-    wanted = runs.join(shared, "anchor").groupBy(*by_text).agg(F.collect_list(run).alias("runs"))
+    wanted = runs.join(shared, "anchor").groupBy(*by_text).agg(F.collect_set(run).alias("runs"))
     # One row of each text; copies are dropped in each task before the shuffle.
     one = F.row_number().over(Window.partitionBy(*by_text).orderBy("size"))
     texts = rows.select("key", "size", "data").withColumn("place", one).where("place = 1").drop("place")
@@ -206,9 +211,12 @@ def without_repeated_passages(
         .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     )
     copies = rows.groupBy(*by_text).agg(F.count(F.lit(1)).alias("copies"))
-    known = copies.join(repeats, by_text, "left")
-    return rows.join(known, by_text).select("doc_id", "data", "copies", "repeats").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_spans long, kept binary"
+    # The texts come from the shuffle that served the passages; only ids are shuffled for them.
+    left = texts.join(copies, by_text).join(repeats, by_text, "left")
+    return (
+        left.join(rows.select("doc_id", *by_text), by_text)
+        .select("doc_id", "data", "copies", "repeats")
+        .mapInArrow(_remove, "doc_id long, n_bytes long, n_spans long, kept binary")
     )
 
 
