@@ -22,8 +22,8 @@ from tablekit.session import fresh_dir
 
 #: Bytes of a repeated string, and of the piece that anchors it.
 LENGTH, PIECE = 200, 32
-#: Passages around one anchor that a task compares; more are split by the hashes of their strings.
-CROWD = 50_000
+#: Strings of one anchor that a task compares; more are split by their hashes.
+CROWD = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PLACE = np.uint64((1 << 28) - 1)
@@ -103,48 +103,54 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def _compare(rows: pa.Table) -> pa.RecordBatch:
-    """Ranges of bytes that repeated strings cover, in passages with all others of their anchors."""
+def _strings(rows: pa.RecordBatch) -> np.ndarray:
+    """Every string of the passages that falls into their share: group, hash, key, size, start."""
     sizes = pc.binary_length(rows["passage"]).to_numpy().astype(np.int64)
     data = np.frombuffer(b"".join(rows["passage"].to_pylist()), np.uint8)
     counts = sizes - LENGTH + 1
     row = np.repeat(np.arange(len(sizes)), counts)
     within = ranges(np.zeros(len(sizes), np.int64), counts)
     hashes = _Hashes(data).of(within + (np.cumsum(sizes) - sizes)[row], LENGTH)
-    shares, share = (rows[c].to_numpy()[row] for c in ("shares", "share"))
-    own = np.flatnonzero(hashes % shares.astype(np.uint64) == share.astype(np.uint64))
-    order = own[np.argsort(hashes[own], kind="stable")]
-    same = hashes[order][1:] == hashes[order][:-1]
-    repeated = np.zeros(len(hashes) + 1, bool)
-    repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-    at = np.flatnonzero(repeated)
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(at) != 1) | (np.diff(row[at]) != 0)
+    group, shares, share, key, size, first = (
+        rows[c].to_numpy().astype(np.int64) for c in ("group", "shares", "share", "key", "size", "first")
+    )
+    own = np.flatnonzero(hashes % shares[row].astype(np.uint64) == share[row].astype(np.uint64))
+    row = row[own]
+    return np.stack([group[row], hashes[own].view(np.int64), key[row], size[row], first[row] + within[own]])
+
+
+def _repeated(strings: np.ndarray) -> pa.RecordBatch:
+    """The ranges of bytes that strings with an equal one cover."""
+    order = np.argsort(strings[1], kind="stable")
+    same = strings[1][order][1:] == strings[1][order][:-1]
+    twice = np.zeros(strings.shape[1], bool)
+    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    _, _, key, size, start = strings[:, twice]
+    # Strings of a passage come in order; those that overlap or touch make one range.
+    new = np.ones(len(key), bool)
+    step = np.diff(start)
+    new[1:] = (np.diff(key) != 0) | (np.diff(size) != 0) | (step < 0) | (step > LENGTH)
     begins = np.flatnonzero(new)
-    lengths = np.diff(begins, append=len(at))
-    chosen = row[at[begins]]
-    start = rows["first"].to_numpy()[chosen] + within[at[begins]]
-    columns = [rows["key"].to_numpy()[chosen], rows["size"].to_numpy()[chosen], start, start + lengths + LENGTH - 1]
+    ends = start[np.append(begins[1:], len(key)) - 1] + LENGTH if len(key) else start
+    columns = [key[begins], size[begins].astype(np.int32), start[begins], ends]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "size", "start", "end"])
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares passages that come sorted by group, some groups at a time."""
-    held: list[pa.RecordBatch] = []
+    """Compares the strings of passages that come sorted by group, some groups at a time."""
+    held: list[np.ndarray] = []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        if sum(x.nbytes for x in held) < 4 << 20:
-            continue
-        rows = pa.Table.from_batches(held)
-        group = rows["group"].to_numpy()
-        whole = int(np.searchsorted(group, group[-1]))  # the last group may go on
-        if whole:
-            yield _compare(rows.slice(0, whole))
-        held = rows.slice(whole).combine_chunks().to_batches()
+        for part in slices(batch, "passage", 1 << 20):
+            held.append(_strings(part))
+            if sum(x.shape[1] for x in held) < CROWD:
+                continue
+            strings = np.concatenate(held, axis=1)
+            whole = int(np.searchsorted(strings[0], strings[0][-1]))  # the last group may go on
+            if whole:
+                yield _repeated(strings[:, :whole])
+            held = [strings[:, whole:].copy()]
     if held:
-        yield _compare(pa.Table.from_batches(held))
+        yield _repeated(np.concatenate(held, axis=1))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +196,7 @@ def without_repeated_passages(
     # Anchors at two places at least; copies of a text count as one place.
     place = F.xxhash64("key", "size", "first")
     shared = runs.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min(place).alias("low"), F.max(place).alias("high")
+        F.sum("count").alias("n"), F.min(place).alias("low"), F.max(place).alias("high")
     )
     shared = shared.where("low < high").select("anchor", "n")
     run = F.struct("first", "count", "anchor", F.ceil(F.col("n") / CROWD).alias("shares"))

@@ -21,7 +21,7 @@ def brute_force(texts):
     return kept, [sum(b and not a for a, b in zip([False, *own], own)) for own in gone]
 
 
-@pytest.mark.parametrize("crowd", [50_000, 3])
+@pytest.mark.parametrize("crowd", [1_000_000, 300])
 def test_repeated_passages(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     rng = random.Random(5)
