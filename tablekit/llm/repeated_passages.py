@@ -22,7 +22,7 @@ from tablekit.session import fresh_dir
 
 #: Bytes of a repeated string, and of the piece that anchors it.
 LENGTH, PIECE = 200, 32
-#: Strings of one anchor that a task compares; more are split by their hashes.
+#: Strings of one anchor that travel together; with more, each string travels by its own hash.
 CROWD = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -88,35 +88,72 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _strings(data: np.ndarray, begins: np.ndarray, counts: np.ndarray, group: np.ndarray | None, *of_run: np.ndarray) -> np.ndarray:
+    """Every string of the given runs, one column each: group, hash, key, size, start.
+
+    ``of_run`` holds the key, the size and the first string of each run. Without groups, each
+    string is a group of its own hash.
+    """
+    run = np.repeat(np.arange(len(counts)), counts)
+    within = ranges(np.zeros(len(counts), np.int64), counts)
+    hashes = _Hashes(data).of(within + begins[run], LENGTH).view(np.int64)
+    key, size, first = (column[run] for column in of_run)
+    return np.stack([hashes if group is None else group[run], hashes, key, size, first + within])
+
+
+def _rows(group, key, size, first, end=None, passage=None) -> pa.RecordBatch:
+    """Rows that travel to their group: passages, single strings, or ranges known to be repeated."""
+    columns = {"group": group, "key": key, "size": size.astype(np.int32), "first": first}
+    columns["end"] = pa.nulls(len(key), pa.int64()) if end is None else end
+    columns["passage"] = pa.array(passage or [None] * len(key), pa.binary())
+    return pa.RecordBatch.from_pydict(columns)
+
+
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each run of strings, from whole texts with the list of their runs."""
-    names = ["key", "size", "first", "anchor", "shares", "passage"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    """The bytes of each run of strings, from whole texts with the list of their runs.
+
+    Runs of crowded anchors are taken apart: equal strings of a slice of texts are settled here, and
+    one of them travels as a hash, so that no group and no task gets all strings of an anchor.
+    """
     for batch in batches:
         for part in slices(batch, "data", 1 << 20):
-            rows = [
-                (key, size, run["first"], run["anchor"], run["shares"], data[run["first"] : run["first"] + run["count"] + LENGTH - 1])
-                for key, size, data, runs in zip(*(part.column(c).to_pylist() for c in ("key", "size", "data", "runs")))
-                for run in runs
-            ]
-            columns = list(zip(*rows)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-
-def _strings(rows: pa.RecordBatch) -> np.ndarray:
-    """Every string of the passages that falls into their share: group, hash, key, size, start."""
-    sizes = pc.binary_length(rows["passage"]).to_numpy().astype(np.int64)
-    data = np.frombuffer(b"".join(rows["passage"].to_pylist()), np.uint8)
-    counts = sizes - LENGTH + 1
-    row = np.repeat(np.arange(len(sizes)), counts)
-    within = ranges(np.zeros(len(sizes), np.int64), counts)
-    hashes = _Hashes(data).of(within + (np.cumsum(sizes) - sizes)[row], LENGTH)
-    group, shares, share, key, size, first = (
-        rows[c].to_numpy().astype(np.int64) for c in ("group", "shares", "share", "key", "size", "first")
-    )
-    own = np.flatnonzero(hashes % shares[row].astype(np.uint64) == share[row].astype(np.uint64))
-    row = row[own]
-    return np.stack([group[row], hashes[own].view(np.int64), key[row], size[row], first[row] + within[own]])
+            texts, runs = part.column("data").to_pylist(), part.column("runs").flatten()
+            first, count, anchor = (runs.field(i).to_numpy() for i in range(3))
+            crowded = runs.field(3).to_numpy(zero_copy_only=False).astype(bool)
+            text = np.repeat(np.arange(len(texts)), pc.list_value_length(part.column("runs")).to_numpy())
+            key, size = (part.column(c).to_numpy().astype(np.int64)[text] for c in ("key", "size"))
+            few = np.flatnonzero(~crowded)
+            passages = [texts[t][f : f + c + LENGTH - 1] for t, f, c in zip(text[few], first[few], count[few])]
+            yield _rows(anchor[few], key[few], size[few], first[few], passage=passages)
+            if crowded.any():
+                sizes = np.array([len(t) for t in texts])
+                begins = (np.cumsum(sizes) - sizes)[text] + first
+                data = np.frombuffer(b"".join(texts), np.uint8)
+                strings = _strings(data, *(x[crowded] for x in (begins, count)), None, *(x[crowded] for x in (key, size, first)))
+                known = _repeated(strings)
+                yield _rows(known["key"], known["key"], known["size"].to_numpy(), known["start"], end=known["end"])
+                group, _, key, size, start = _one_of_each(strings)
+                yield _rows(group, key, size, start)
+
+
+def _one_of_each(strings: np.ndarray) -> np.ndarray:
+    """One of the equal strings each, in the given order."""
+    return strings[:, np.sort(np.unique(strings[1], return_index=True)[1])]
+
+
+def _received(rows: pa.RecordBatch) -> np.ndarray:
+    """The strings of passages and the strings that travelled alone, sorted by group."""
+    whole = rows.filter(rows["passage"].is_valid())
+    alone = rows.filter(rows["passage"].is_null())
+    sizes = pc.binary_length(whole["passage"]).to_numpy().astype(np.int64)
+    data = np.frombuffer(b"".join(whole["passage"].to_pylist()), np.uint8)
+    group, key, size, first = (whole[c].to_numpy().astype(np.int64) for c in ("group", "key", "size", "first"))
+    strings = _strings(data, np.cumsum(sizes) - sizes, sizes - LENGTH + 1, group, key, size, first)
+    if not alone.num_rows:
+        return strings
+    single = np.stack([alone[c].to_numpy().astype(np.int64) for c in ("group", "group", "key", "size", "first")])
+    strings = np.concatenate([strings, single], axis=1)
+    return strings[:, np.argsort(strings[0], kind="stable")]
 
 
 def _repeated(strings: np.ndarray) -> pa.RecordBatch:
@@ -137,18 +174,19 @@ def _repeated(strings: np.ndarray) -> pa.RecordBatch:
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares the strings of passages that come sorted by group, some groups at a time."""
+    """Compares the strings of rows that come sorted by group, some groups at a time."""
     held: list[np.ndarray] = []
     for batch in batches:
-        for part in slices(batch, "passage", 1 << 20):
-            held.append(_strings(part))
+        known = batch.filter(batch["end"].is_valid())
+        yield known.select(["key", "size", "first", "end"]).rename_columns(["key", "size", "start", "end"])
+        for part in slices(batch.filter(batch["end"].is_null()), "passage", 1 << 20):
+            held.append(_received(part))
             if sum(x.shape[1] for x in held) < CROWD:
                 continue
             strings = np.concatenate(held, axis=1)
-            whole = int(np.searchsorted(strings[0], strings[0][-1]))  # the last group may go on
-            if whole:
-                yield _repeated(strings[:, :whole])
-            held = [strings[:, whole:].copy()]
+            yield _repeated(strings)
+            # The last group may go on; one of its equal strings each is enough to find more.
+            held = [_one_of_each(strings[:, strings[0] == strings[0, -1]])]
     if held:
         yield _repeated(np.concatenate(held, axis=1))
 
@@ -199,18 +237,16 @@ def without_repeated_passages(
         F.sum("count").alias("n"), F.min(place).alias("low"), F.max(place).alias("high")
     )
     shared = shared.where("low < high").select("anchor", "n")
-    run = F.struct("first", "count", "anchor", F.ceil(F.col("n") / CROWD).alias("shares"))
+    run = F.struct("first", "count", "anchor", (F.col("n") > CROWD).alias("crowded"))
     wanted = runs.join(shared, "anchor").groupBy(*by_text).agg(F.collect_set(run).alias("runs"))
     # One row of each text; copies are dropped in each task before the shuffle.
     one = F.row_number().over(Window.partitionBy(*by_text).orderBy("size"))
     texts = rows.select("key", "size", "data").withColumn("place", one).where("place = 1").drop("place")
     passages = texts.join(wanted, by_text).mapInArrow(
-        _cut_passages, "key long, size int, first long, anchor long, shares long, passage binary"
+        _cut_passages, "group long, key long, size int, first long, end long, passage binary"
     )
-    groups = passages.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)))
-    groups = groups.withColumn("group", F.xxhash64("anchor", "share")).drop("anchor")
     repeats = (
-        groups.repartition("group")
+        passages.repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(_find_repeats, "key long, size int, start long, end long")
         .groupBy(*by_text)

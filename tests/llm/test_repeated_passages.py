@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tablekit.llm import repeated_passages
@@ -42,3 +43,21 @@ def test_repeated_passages(spark, monkeypatch, crowd):
         row = found[doc_id]
         assert (row.n_bytes, row.n_spans, bytes(row.kept)) == (len((text or "").encode()), count, left), doc_id
     assert without_repeated_passages(table.limit(0)).count() == 0
+
+
+def test_groups_longer_than_a_task_holds(monkeypatch):
+    """A group that comes in many batches gives the same ranges as in one."""
+    strings = [bytes([65 + n % 7]) * LENGTH for n in range(40)] + [b"z" * LENGTH]
+    columns = {
+        "group": pa.array([3] * 41), "key": pa.array(range(41)), "size": pa.array([LENGTH] * 41, pa.int32()),
+        "first": pa.array([0] * 41), "end": pa.nulls(41, pa.int64()), "passage": pa.array(strings),
+    }
+    rows = pa.RecordBatch.from_pydict(columns)
+
+    def keys():
+        found = repeated_passages._find_repeats(rows.slice(start, 2) for start in range(0, 41, 2))
+        return {key for batch in found for key in batch["key"].to_pylist()}
+
+    assert keys() == set(range(40))
+    monkeypatch.setattr(repeated_passages, "CROWD", 5)
+    assert keys() == set(range(40))
