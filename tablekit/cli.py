@@ -4,16 +4,22 @@
     python -m tablekit --list
 
 Every ``run_<job>`` function of the job and stream modules is a job; its result is written to
-OUTPUT_DIR in the chosen format (Parquet by default, which keeps arrays and structs).
+OUTPUT_DIR in the chosen format (Parquet by default, which keeps arrays and structs), and the number
+of rows is printed.
+
+Jobs on a database take its address, table and user as options. The password comes from the
+environment variable DATABASE_PASSWORD, so that it shows in no process list.
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tablekit.plans import (
     authors_db,
@@ -22,6 +28,7 @@ from tablekit.plans import (
     counties,
     documents,
     interactions,
+    model_choice,
     naive_bayes,
     orders,
     people,
@@ -29,6 +36,7 @@ from tablekit.plans import (
     ratings,
     recommender,
     restaurants,
+    shipments,
     trees,
     weather,
 )
@@ -38,7 +46,7 @@ from tablekit.streaming import restaurants as restaurants_stream
 
 MODULES = [
     orders, people, ratings, recommender, counties, books, authors_db, restaurants, weather,
-    points, naive_bayes, trees, clustering, interactions, documents, orders_stream, ratings_stream, restaurants_stream,
+    points, naive_bayes, trees, clustering, interactions, documents, shipments, model_choice, orders_stream, ratings_stream, restaurants_stream,
 ]
 
 
@@ -59,6 +67,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_dir", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--mode", default="errorifexists", help="save mode (default errorifexists)")
+    parser.add_argument("--url", help="address of the database, for jobs on one")
+    parser.add_argument("--table", help="table in the database")
+    parser.add_argument("--user", help="user of the database")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -70,8 +81,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"tablekit {args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    options = {name: value for name in ("url", "table") if (value := getattr(args, name))}
+    if args.user:
+        options["properties"] = {"user": args.user, "password": os.environ.get("DATABASE_PASSWORD", "")}
+    result = available[args.job](spark, args.tables_dir, **options)
+    written = Observation("written")
+    result = result.observe(written, F.count(F.lit(1)).alias("rows"))
     result.write.mode(args.mode).format(args.format).save(args.output_dir)
+    print(f"{args.job}: {written.get['rows']} rows")
     return 0
 
 

@@ -1,18 +1,18 @@
 """Feature vectors from LIBSVM text held in a table column.
 
 Lines are parsed with built-in expressions into ``label, size, indices, values`` (the sparse
-form, 0-based indices), and turned into MLlib vectors with ``array_to_vector``. All of it runs
-in the JVM; only the vector size, a single aggregate, reaches the driver.
+form, 0-based indices), and stay sparse as MLlib vectors, so wide data costs what its entries cost.
+All of it runs in the JVM; only the vector size, a single aggregate, reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-
-SIZE_KEY = "vector_size"
+from tablekit.session import fresh_dir
 
 
 def parse_libsvm_lines(lines: DataFrame, text_col: str = "value", size: int | None = None) -> DataFrame:
@@ -31,41 +31,27 @@ def parse_libsvm_lines(lines: DataFrame, text_col: str = "value", size: int | No
     if size is None:
         largest = parsed.agg(F.max(F.array_max("indices"))).first()[0]
         size = 0 if largest is None else int(largest) + 1
-    # The size also travels as column metadata, so later steps need no job to read it back.
-    size_col = F.lit(size).cast("int").alias("size", metadata={SIZE_KEY: int(size)})
-    return parsed.select("label", size_col, "indices", "values")
-
+    return parsed.select("label", F.lit(size).cast("int").alias("size"), "indices", "values")
 
-def dense_array(indices: Column, values: Column, size: int) -> Column:
-    """The dense ``array<double>`` of a sparse (indices, values) pair of length ``size``."""
-    by_index = F.map_from_arrays(indices, values)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.try_element_at(by_index, i), F.lit(0.0)),
-    ) if size > 0 else F.array().cast("array<double>")
 
+def with_features(points: DataFrame, output_col: str = "features", non_negative: bool = False) -> DataFrame:
+    """``points`` (label, size, indices, values) plus a column of sparse MLlib vectors.
 
-def feature_vector(indices: Column, values: Column, size: int, non_negative: bool = False) -> Column:
-    """An MLlib vector from the sparse pair; with ``non_negative``, a negative value fails the job."""
-    dense = dense_array(indices, values, size)
+    Expressions cannot make a vector, but a Parquet file stores one as a plain struct. So the rows
+    are written once, to the shared checkpoint folder, and read back with the vector type. With
+    ``non_negative``, a negative value fails the job; so does an index that a line repeats.
+    """
+    pairs = F.array_sort(F.arrays_zip("indices", "values"))
+    values = pairs["values"]
     if non_negative:
-        dense = F.when(
-            F.exists(values, lambda v: v < 0),
-            F.raise_error(F.lit("negative feature value; multinomial naive Bayes needs values >= 0")).cast("array<double>"),
-        ).otherwise(dense)
-    return array_to_vector(dense)
-
-
-def vector_size(points: DataFrame) -> int:
-    """The vector size of parsed points: from the ``size`` column's metadata, else one row."""
-    known = points.schema["size"].metadata.get(SIZE_KEY)
-    if known is not None:
-        return int(known)
-    first = points.select("size").first()
-    return 0 if first is None else int(first[0])
-
-
-def with_features(points: DataFrame, output_col: str = "features", non_negative: bool = False) -> DataFrame:
-    """``points`` (label, size, indices, values) plus an MLlib vector column."""
-    n = vector_size(points)
-    return points.withColumn(output_col, feature_vector(F.col("indices"), F.col("values"), n, non_negative))
+        message = F.lit("negative feature value; multinomial naive Bayes needs values >= 0")
+        failed = F.raise_error(message).cast("array<double>")
+        values = F.when(F.exists("values", lambda v: v < 0), failed).otherwise(values)
+    sparse = F.struct(
+        F.lit(0).cast("byte").alias("type"), F.col("size"), pairs["indices"].alias("indices"), values.alias("values")
+    )
+    path = fresh_dir(points.sparkSession, "vectors")
+    points.withColumn(output_col, sparse).write.parquet(path)
+    fields = [field for field in points.schema.fields if field.name != output_col]
+    schema = StructType([*fields, StructField(output_col, VectorUDT())])
+    return points.sparkSession.read.schema(schema).parquet(path)

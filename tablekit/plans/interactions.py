@@ -17,8 +17,9 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.ml.runs import CachedInputs
 from tablekit.operators.positional import zip_by_position
-from tablekit.sources.files import table_path
+from tablekit.sources.files import read_csv, table_path
 
 FEATURE_COLUMNS = ["visits", "minutes", "pages", "age_days", "mobile", "score"]
 
@@ -42,6 +43,15 @@ def zip_features_labels(features: DataFrame, labels: DataFrame, split_col: str =
     return paired.select(split_col, "row_index", *feature_cols, *label_cols)
 
 
+def pairs_from_files(spark: SparkSession, train: tuple[str, str], test: tuple[str, str]) -> DataFrame:
+    """Train and test pairs from four CSV files with headers: the features and the labels of each part."""
+    parts = []
+    for part, files in (("train", train), ("test", test)):
+        features, labels = (read_csv(spark, path, infer_types=True).withColumn("split", F.lit(part)) for path in files)
+        parts.append(zip_features_labels(features, labels))
+    return parts[0].unionByName(parts[1])
+
+
 def assemble_features(df: DataFrame, columns: list[str] = FEATURE_COLUMNS, output_col: str = "features") -> DataFrame:
     """Pack numeric columns into one vector; a null in any of them fails the job."""
     return VectorAssembler(inputCols=columns, outputCol=output_col, handleInvalid="error").transform(df)
@@ -52,7 +62,7 @@ def assemble_interaction_features(features: DataFrame) -> DataFrame:
 
 
 @dataclass
-class ForestRegressionRun:
+class ForestRegressionRun(CachedInputs):
     model: RandomForestRegressionModel
     predictions: DataFrame
 
@@ -67,13 +77,13 @@ def fit_forest_regression(
 ) -> ForestRegressionRun:
     """Train on ``split = train`` pairs, predict the ``split = test`` pairs."""
     feature_cols = [c for c in pairs.columns if c not in ("split", "row_index", label_col)]
-    data = assemble_features(pairs, feature_cols).withColumn("label", F.col(label_col).cast("double"))
+    data = assemble_features(pairs, feature_cols).withColumn("label", F.col(label_col).cast("double")).cache()
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         maxBins=max_bins, impurity="variance", seed=seed,
     )
     model = forest.fit(data.where(F.col("split") == "train"))
-    return ForestRegressionRun(model, model.transform(data.where(F.col("split") == "test")))
+    return ForestRegressionRun(model, model.transform(data.where(F.col("split") == "test")), cached=[data])
 
 
 def forest_regression_rmse(run: ForestRegressionRun) -> DataFrame:

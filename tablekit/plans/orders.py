@@ -10,7 +10,7 @@ not overload a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.positional import running_max_before
@@ -174,6 +174,28 @@ def run_late_order_rows_per_state(spark: SparkSession, tables_dir: str) -> DataF
     return late_order_rows_per_state(read_orders(spark, tables_dir))
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Customers by the UTC month of their first order, and how many order again in later months.
+
+    One shuffle gathers the distinct months of each customer, which are few however many orders
+    there are; everything after works on months.
+    """
+    customers = orders.groupBy("firstName", "lastName").agg(F.collect_set(utc_month(F.col("timestamp"))).alias("months"))
+    months = customers.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = months.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer is active in the cohort's own month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers",
+        (F.col("active_customers") / size).alias("retention"),
+    )
+
+
+def run_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(read_orders(spark, tables_dir))
+
+
 def run_monthly_revenue_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_revenue_per_state(read_orders(spark, tables_dir))
 
@@ -282,3 +304,19 @@ EXACT_DISTINCT_CUSTOMERS_PER_STATE_SQL = """
 SELECT state, COUNT(DISTINCT (firstName, lastName)) AS exact_customers
 FROM shop_orders GROUP BY state
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT firstName, lastName,
+         CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER)) AS DATE) AS month
+  FROM shop_orders WHERE timestamp IS NOT NULL
+), c AS (
+  SELECT month, MIN(month) OVER (PARTITION BY firstName, lastName) AS cohort_month FROM m
+), a AS (
+  SELECT cohort_month, month, COUNT(*) AS active_customers FROM c GROUP BY ALL
+)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since,
+       MAX(active_customers) FILTER (month = cohort_month) OVER (PARTITION BY cohort_month) AS cohort_size,
+       active_customers, active_customers / cohort_size AS retention
+FROM a
+"""

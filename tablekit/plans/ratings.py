@@ -176,13 +176,26 @@ def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     return pairs.groupBy("movieId").agg(F.count(F.lit(1)).alias("est_users"))
 
 
+def current_ratings(ratings: DataFrame) -> DataFrame:
+    """The latest rating of each user for each movie; of several at that time, the highest."""
+    latest = F.max(F.struct("timestamp", "rating"))
+    return ratings.groupBy("userId", "movieId").agg(latest.alias("latest")).select(
+        "userId", "movieId", "latest.rating", "latest.timestamp"
+    )
+
+
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings_from_lines(read_rating_lines(spark, tables_dir))
 
 
-def run_parse_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse, set unparseable lines aside in a quarantine table, and return the ratings."""
-    good, _, _ = ingest_rating_lines(spark, read_rating_lines(spark, tables_dir), fresh_dir(spark, "rating-lines"))
+def run_parse_rating_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse, set unparseable lines aside in a quarantine table, and return the ratings.
+
+    ``output_dir`` gets both tables and, in ``report``, the number of lines in each.
+    """
+    output_dir = output_dir or fresh_dir(spark, "rating-lines")
+    good, _, report = ingest_rating_lines(spark, read_rating_lines(spark, tables_dir), output_dir)
+    report.write.json(f"{output_dir}/report")
     return good
 
 
@@ -208,6 +221,10 @@ def run_user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_rating_stats(_ratings(spark, tables_dir))
 
 
+def run_current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_ratings(_ratings(spark, tables_dir))
+
+
 def run_movie_popularity_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movie_popularity_top10(_ratings(spark, tables_dir))
 
@@ -268,6 +285,11 @@ SELECT userId, COUNT(*) AS n_ratings, COUNT(DISTINCT movieId) AS n_movies,
 FROM ({PARSED_RATINGS_SQL}) GROUP BY userId
 """
 
+CURRENT_RATINGS_SQL = f"""
+SELECT userId, movieId, rating, timestamp FROM ({PARSED_RATINGS_SQL})
+QUALIFY ROW_NUMBER() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC, rating DESC) = 1
+"""
+
 MOVIE_POPULARITY_TOP10_SQL = f"""
 WITH m AS (
   SELECT movieId, COUNT(*) AS n_ratings, SUM(CAST(rating AS DOUBLE)) / COUNT(rating) AS mean_rating

@@ -6,7 +6,7 @@ unused struct fields at the Parquet scan and the union plans as two narrow branc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -105,10 +105,6 @@ def merge_feeds(flat_normalized: DataFrame, nested_normalized: DataFrame) -> Dat
     return union_conformed(RESTAURANT_SCHEMA, conform_flat(flat_normalized), nested_normalized)
 
 
-def merged_row_count(merged: DataFrame) -> int:
-    return merged.count()
-
-
 def restaurant_counts_by_type(merged: DataFrame) -> DataFrame:
     return merged.groupBy("county", "type").agg(F.count(F.lit(1)).alias("n"))
 
@@ -136,6 +132,32 @@ def deduplicated_restaurants(flat: DataFrame, nested: DataFrame) -> DataFrame:
     )
 
 
+def leading_date(text: F.Column) -> F.Column:
+    """The date at the start of ``text``, as yyyy/MM/dd or yyyy-MM-dd; null if there is no valid one."""
+    found = F.regexp_extract(text, r"^[0-9]{4}(?:/[0-9]{2}/|-[0-9]{2}-)[0-9]{2}", 0)
+    return F.translate(found, "/", "-").try_cast("date")
+
+
+def restaurants_open_per_year(merged: DataFrame) -> DataFrame:
+    """Restaurants opened, closed and still open per county and year, gaps between years filled.
+
+    Restaurants without an opening date do not count, and neither does a closing date before it.
+    """
+    dated = merged.select("county", leading_date(F.col("dateStart")).alias("start"), leading_date(F.col("dateEnd")).alias("end"))
+    dated = dated.where(F.col("start").isNotNull())
+    closed = F.when(F.col("end") >= F.col("start"), F.struct(F.year("end").alias("year"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))
+    opened = F.struct(F.year("start").alias("year"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+    events = dated.select("county", F.inline(F.array_compact(F.array(opened, closed))))
+    years = events.groupBy("county", "year").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    # From here on there is one row per county and year.
+    span = years.groupBy("county").agg(F.sequence(F.min("year"), F.max("year")).alias("years"))
+    every = span.select("county", F.explode("years").alias("year")).join(years, ["county", "year"], "left")
+    so_far = Window.partitionBy("county").orderBy("year")
+    return every.fillna(0, ["opened", "closed"]).withColumn(
+        "open_at_end", F.sum(F.col("opened") - F.col("closed")).over(so_far)
+    )
+
+
 def restaurant_partition_profile(merged: DataFrame, partitions: int = 4) -> DataFrame:
     """Rows per partition after spreading the merged feeds round-robin over ``partitions``."""
     return partition_profile(spread_rows(merged, partitions))
@@ -168,6 +190,10 @@ def run_deduplicated_restaurants(spark: SparkSession, tables_dir: str) -> DataFr
     return deduplicated_restaurants(read_flat_feed(spark, tables_dir), read_nested_feed(spark, tables_dir))
 
 
+def run_restaurants_open_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restaurants_open_per_year(run_deduplicated_restaurants(spark, tables_dir))
+
+
 def run_restaurant_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restaurant_partition_profile(run_merge_restaurant_feeds(spark, tables_dir))
 
@@ -207,6 +233,24 @@ DEDUPLICATED_RESTAURANTS_SQL = (
     ).replace("FROM restaurant_nested", "FROM (SELECT DISTINCT ON (recordid) * FROM restaurant_nested)")
 )
 
+RESTAURANTS_OPEN_PER_YEAR_SQL = f"""
+WITH d AS (
+  SELECT county,
+         TRY_CAST(replace(regexp_extract(dateStart, '^[0-9]{{4}}(/[0-9]{{2}}/|-[0-9]{{2}}-)[0-9]{{2}}'), '/', '-') AS DATE) AS s,
+         TRY_CAST(replace(regexp_extract(dateEnd, '^[0-9]{{4}}(/[0-9]{{2}}/|-[0-9]{{2}}-)[0-9]{{2}}'), '/', '-') AS DATE) AS e
+  FROM ({DEDUPLICATED_RESTAURANTS_SQL})
+), v AS (
+  SELECT county, year(s) AS year, 1 AS o, 0 AS c FROM d WHERE s IS NOT NULL
+  UNION ALL SELECT county, year(e), 0, 1 FROM d WHERE e >= s
+), y AS (
+  SELECT county, unnest(range(MIN(year), MAX(year) + 1)) AS year FROM v GROUP BY county
+)
+SELECT county, CAST(y.year AS INTEGER) AS year, CAST(COALESCE(SUM(o), 0) AS BIGINT) AS opened,
+       CAST(COALESCE(SUM(c), 0) AS BIGINT) AS closed,
+       CAST(SUM(COALESCE(SUM(o), 0) - COALESCE(SUM(c), 0)) OVER (PARTITION BY county ORDER BY y.year) AS BIGINT) AS open_at_end
+FROM y LEFT JOIN v USING (county, year) GROUP BY county, y.year
+"""
+
 RESTAURANT_COUNTS_BY_TYPE_SQL = f"""
 SELECT county, type, COUNT(*) AS n FROM ({MERGE_RESTAURANT_FEEDS_SQL}) GROUP BY county, type
 """

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -22,6 +21,7 @@ from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import fit_label_indexer, fit_slot_indexer, label_text, points_from_tables, split_points
 
+
 @dataclass
 class TreeRun(CachedInputs):
     train: DataFrame
@@ -50,10 +50,6 @@ def fit_tree_regression(
     return TreeRun(train, test, model, model.transform(test), cached=[featured])
 
 
-def rmse(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
-    return RegressionEvaluator(labelCol=label, predictionCol=prediction, metricName="rmse").evaluate(predictions)
-
-
 def tree_regression_rmse(run: TreeRun) -> DataFrame:
     """Test rows and root mean squared error, aggregated on the executors."""
     err = F.col("prediction") - F.col("label")

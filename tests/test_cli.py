@@ -7,7 +7,17 @@ def test_lists_every_job():
     assert all(callable(f) for f in names.values())
 
 
-def test_runs_a_job(spark, sf0001, tmp_path):
+def test_runs_a_job(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "summary")
     assert cli.main(["county_growth", sf0001, out]) == 0
-    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/county_population.parquet").count()
+    rows = spark.read.parquet(out).count()
+    assert rows == spark.read.parquet(f"{sf0001}/county_population.parquet").count()
+    assert f"county_growth: {rows} rows" in capsys.readouterr().out
+
+
+def test_runs_a_database_job(spark, sf0001, tmp_path):
+    # An in-memory database made up for the test.
+    database = ["--url", "jdbc:derby:memory:from_cli;create=true", "--table", "PEOPLE_WHO_WRITE", "--user", "reader"]
+    assert cli.main(["authors_to_database", sf0001, str(tmp_path / "authors"), *database]) == 0
+    assert cli.main(["author_listing", sf0001, str(tmp_path / "listing"), *database]) == 0
+    assert spark.read.parquet(str(tmp_path / "listing")).count() == 5

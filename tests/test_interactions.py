@@ -99,3 +99,18 @@ def test_forest_regression_laws(spark, request, folder):
     assert 0 <= res.rmse < spread
     assert all(min(train) <= p.prediction <= max(train) for p in preds)
     assert len({p.row_index for p in preds}) == len(preds)
+
+
+def test_forest_from_four_files(spark, sf001, tmp_path):
+    """Features and labels of both parts in CSV files give the same pairs as the tables."""
+    features, labels = interactions.read_features(spark, sf001), interactions.read_labels(spark, sf001)
+    files = []
+    for part in ("train", "test"):
+        for name, table in (("features", features), ("labels", labels)):
+            path = str(tmp_path / f"{part}_{name}")
+            table.where(F.col("split") == part).drop("split").coalesce(1).write.csv(path, header=True)
+            files.append(path)
+    pairs = interactions.pairs_from_files(spark, (files[0], files[1]), (files[2], files[3]))
+    expected = interactions.zip_features_labels(features, labels)
+    columns = ["split", "row_index", "visits", "n_interactions"]
+    assert sorted(map(tuple, pairs.select(columns).collect())) == sorted(map(tuple, expected.select(columns).collect()))

@@ -1,4 +1,4 @@
-from tablekit.plans import documents, restaurants
+from tablekit.plans import documents, ratings, restaurants
 
 
 def test_line_rules(spark):
@@ -43,3 +43,12 @@ def test_partition_profile_of_merged_feeds(spark, sf001):
     merged = restaurants.run_merge_restaurant_feeds(spark, sf001).count()
     assert len(profile) == 4
     assert sum(r.rows for r in profile) == merged
+
+
+def test_rating_lines_report(spark, sf0001, tmp_path):
+    """The counts stand next to the written tables."""
+    out = str(tmp_path / "lines")
+    good = ratings.run_parse_rating_lines(spark, sf0001, out)
+    report = spark.read.json(f"{out}/report").first()
+    assert report.parsed_lines == good.count()
+    assert report.parsed_lines + report.quarantined_lines == ratings.read_rating_lines(spark, sf0001).count()

@@ -20,15 +20,15 @@ def _dates(spark, texts, century_start=1950):
 
 
 def test_short_dates(spark):
-    got = _dates(spark, ["10/6/15", "5/26/94", "3/1/00", "", None, "12/31/1670", "7/1/4", "2/30/10", "13/1/05", "1/1/50", "1/1/49"])
+    got = _dates(spark, ["11/8/17", "4/23/96", "9/2/00", "", None, "10/30/1583", "8/2/6", "2/30/10", "13/1/05", "1/1/50", "1/1/49"])
     assert got == [
-        (datetime.date(2015, 10, 6), "2015-10-6"),
-        (datetime.date(1994, 5, 26), "1994-5-26"),
-        (datetime.date(2000, 3, 1), "2000-3-1"),
+        (datetime.date(2017, 11, 8), "2017-11-8"),
+        (datetime.date(1996, 4, 23), "1996-4-23"),
+        (datetime.date(2000, 9, 2), "2000-9-2"),
         (None, None),
         (None, None),
-        (datetime.date(1670, 12, 31), "1670-12-31"),
-        (datetime.date(4, 7, 1), "4-7-1"),
+        (datetime.date(1583, 10, 30), "1583-10-30"),
+        (datetime.date(6, 8, 2), "6-8-2"),
         (datetime.date(2010, 3, 2), "2010-3-2"),
         (datetime.date(2006, 1, 1), "2006-1-1"),
         (datetime.date(1950, 1, 1), "1950-1-1"),

@@ -164,3 +164,11 @@ def test_release_unpersists_the_fit_inputs(spark, sf001):
     frames = list(run.cached)
     run.release()
     assert not run.cached and not any(f.is_cached for f in frames)
+
+
+def test_wide_points_stay_sparse(spark):
+    # Made-up points with few values in very many slots.
+    lines = spark.range(200).selectExpr("concat(id % 2, ' ', 1 + id, ':1 ', 2000000 - id, ':2.5') AS value")
+    found = with_features(parse_libsvm_lines(lines))
+    vectors = [row.features for row in found.collect()]
+    assert all(v.size == 2_000_000 and len(v.indices) == 2 for v in vectors)

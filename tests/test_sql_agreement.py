@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablekit.plans import authors_db, books, counties, people, ratings
+from tablekit.plans import authors_db, books, counties, orders, people, ratings, shipments
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -13,6 +13,9 @@ CASES = [
     (ratings.run_parse_rating_lines, ratings.PARSE_RATING_LINES_SQL),
     (ratings.run_rating_parse_report, ratings.RATING_PARSE_REPORT_SQL),
     (ratings.run_quarantined_rating_lines, ratings.QUARANTINED_RATING_LINES_SQL),
+    (ratings.run_current_ratings, ratings.CURRENT_RATINGS_SQL),
+    (orders.run_customer_retention, orders.CUSTOMER_RETENTION_SQL),
+    (shipments.run_uncatalogued_titles, shipments.UNCATALOGUED_TITLES_SQL),
     (ratings.run_distinct_raters, ratings.DISTINCT_RATERS_SQL),
     (ratings.run_distinct_rated_movies, ratings.DISTINCT_RATED_MOVIES_SQL),
     (ratings.run_user_rating_stats, ratings.USER_RATING_STATS_SQL),
@@ -49,6 +52,7 @@ MORE_CASES = [
     (restaurants.run_restaurant_counts_by_type, restaurants.RESTAURANT_COUNTS_BY_TYPE_SQL),
     (restaurants.run_restaurants_by_city, restaurants.RESTAURANTS_BY_CITY_SQL),
     (restaurants.run_deduplicated_restaurants, restaurants.DEDUPLICATED_RESTAURANTS_SQL),
+    (restaurants.run_restaurants_open_per_year, restaurants.RESTAURANTS_OPEN_PER_YEAR_SQL),
     (weather.run_score_weather_tree, weather.SCORE_WEATHER_TREE_SQL),
     (weather.run_weather_prediction_counts, weather.WEATHER_PREDICTION_COUNTS_SQL),
     (weather.run_split_train_test, weather.SPLIT_TRAIN_TEST_SQL),
@@ -67,3 +71,16 @@ def test_database_overwrite_twice(spark, sf001):
     first = authors_db.run_authors_to_database(spark, sf001).count()
     second = authors_db.run_authors_to_database(spark, sf001).count()
     assert first == second == books.read_authors(spark, sf001).count()
+
+
+def test_other_database_with_credentials(spark, sf001):
+    """Reading jobs leave a given database alone, and use several connections."""
+    # An in-memory database and credentials made up for the test.
+    there = ("jdbc:derby:memory:second;create=true", "WRITERS", {"user": "reader", "password": "made-up"})
+    written = authors_db.run_authors_to_database(spark, sf001, *there)
+    assert written.rdd.getNumPartitions() > 1
+    assert written.count() == books.read_authors(spark, sf001).count()
+    listed = authors_db.run_author_listing(spark, "no such folder", *there)
+    assert_matches_sql(listed, sf001, authors_db.AUTHOR_LISTING_SQL)
+    selected = authors_db.run_database_subquery_read(spark, "no such folder", *there)
+    assert_matches_sql(selected, sf001, authors_db.DATABASE_SUBQUERY_READ_SQL)
