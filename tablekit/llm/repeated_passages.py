@@ -236,7 +236,10 @@ def without_repeated_passages(
     shared = runs.groupBy("anchor").agg(
         F.sum("count").alias("n"), F.min(place).alias("low"), F.max(place).alias("high")
     )
-    shared = shared.where("low < high").select("anchor", "n")
+    # Written, so that the join can split the runs of a frequent anchor between tasks.
+    shared_path = fresh_dir(spark, "shared-anchors")
+    shared.where("low < high").select("anchor", "n").write.parquet(shared_path)
+    shared = spark.read.parquet(shared_path)
     run = F.struct("first", "count", "anchor", (F.col("n") > CROWD).alias("crowded"))
     wanted = runs.join(shared, "anchor").groupBy(*by_text).agg(F.collect_set(run).alias("runs"))
     # One row of each text; copies are dropped in each task before the shuffle.
