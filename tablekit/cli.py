@@ -7,6 +7,13 @@ Every ``run_<job>`` function of the job and stream modules is a job; its result
 OUTPUT_DIR in the chosen format (Parquet by default, which keeps arrays and structs), and the number
 of rows is printed.
 
+Where the tables are still raw files, ``--raw`` loads them into TABLES_DIR first, once for each table:
+
+    python -m tablekit books_per_author TABLES_DIR OUTPUT_DIR --raw books=/data/books.csv
+
+A table whose parts have files of their own takes one for each part, such as
+``--raw interaction_labels/train=/data/labels.csv``.
+
 Jobs on a database take its address, table and user as options. The password comes from the
 environment variable DATABASE_PASSWORD, so that it shows in no process list.
 """
@@ -40,6 +47,7 @@ from tablekit.plans import (
     trees,
     weather,
 )
+from tablekit.plans.raw_files import load_raw_files
 from tablekit.streaming import orders as orders_stream
 from tablekit.streaming import ratings as ratings_stream
 from tablekit.streaming import restaurants as restaurants_stream
@@ -60,6 +68,19 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def raw_paths(options: list[str]) -> dict[str, str | dict[str, str]]:
+    """The paths of raw files by table, from ``table=path`` and ``table/part=path``."""
+    paths: dict[str, str | dict[str, str]] = {}
+    for option in options:
+        table, _, path = option.partition("=")
+        table, _, part = table.partition("/")
+        if part:
+            paths.setdefault(table, {})[part] = path
+        else:
+            paths[table] = path
+    return paths
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tablekit", description="Run a tablekit job and write its result.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -67,6 +88,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_dir", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--mode", default="errorifexists", help="save mode (default errorifexists)")
+    parser.add_argument("--raw", action="append", default=[], metavar="TABLE=PATH", help="raw files to load as a table first")
     parser.add_argument("--url", help="address of the database, for jobs on one")
     parser.add_argument("--table", help="table in the database")
     parser.add_argument("--user", help="user of the database")
@@ -81,6 +103,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
     spark = SparkSession.builder.appName(f"tablekit {args.job}").getOrCreate()
+    load_raw_files(spark, raw_paths(args.raw), args.tables_dir)
     options = {name: value for name in ("url", "table") if (value := getattr(args, name))}
     if args.user:
         options["properties"] = {"user": args.user, "password": os.environ.get("DATABASE_PASSWORD", "")}

@@ -22,6 +22,7 @@ import xml.etree.ElementTree as ET
 from dataclasses import dataclass, field
 from importlib import resources
 
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -242,6 +243,63 @@ class PmmlModel:
         return F.when(valid, self._vote(votes)).alias(self.target)
 
 
+def regression_tree_document(
+    tree: DecisionTreeRegressionModel, names: list[str], categories: dict[int, dict[float, int]], target: str
+) -> str:
+    """A fitted regression tree as a PMML document that :class:`PmmlModel` reads.
+
+    ``names`` are the fields of the feature slots. ``categories`` maps the values of each categorical
+    slot to the category numbers that the tree was fitted on; the document tests the values.
+    """
+    used: set[int] = set()
+
+    def predicate(parent: ET.Element, slot: int, operator: str, value: str) -> None:
+        if slot in categories:
+            test = ET.SubElement(parent, "SimpleSetPredicate", field=names[slot], booleanOperator=operator)
+            ET.SubElement(test, "Array", type="real").text = value
+        else:
+            ET.SubElement(parent, "SimplePredicate", field=names[slot], operator=operator, value=value)
+
+    def describe(node, element: ET.Element) -> None:
+        if node.subtreeDepth() == 0:
+            element.set("score", repr(node.prediction()))
+            return
+        split = node.split()
+        slot = split.featureIndex()
+        used.add(slot)
+        if slot in categories:
+            left = set(split.leftCategories())
+            value = " ".join(repr(v) for v, number in sorted(categories[slot].items()) if number in left)
+            operators = ("isIn", "isNotIn")
+        else:
+            value, operators = repr(split.threshold()), ("lessOrEqual", "greaterThan")
+        for child, operator in zip((node.leftChild(), node.rightChild()), operators):
+            below = ET.SubElement(element, "Node")
+            predicate(below, slot, operator, value)
+            describe(child, below)
+
+    top = ET.Element("Node")
+    ET.SubElement(top, "True")
+    describe(tree._java_obj.rootNode(), top)
+
+    root = ET.Element("PMML", xmlns="http://www.dmg.org/PMML-4_2", version="4.2")
+    ET.SubElement(root, "Header")
+    dictionary = ET.SubElement(root, "DataDictionary", numberOfFields=str(len(used) + 1))
+    model = ET.SubElement(root, "TreeModel", functionName="regression", splitCharacteristic="binarySplit")
+    schema = ET.SubElement(model, "MiningSchema")
+    for slot in sorted(used):
+        kind = "categorical" if slot in categories else "continuous"
+        declared = ET.SubElement(dictionary, "DataField", name=names[slot], optype=kind, dataType="double")
+        for value in sorted(categories.get(slot, ())):
+            ET.SubElement(declared, "Value", value=repr(value))
+        ET.SubElement(schema, "MiningField", name=names[slot])
+    ET.SubElement(dictionary, "DataField", name=target, optype="continuous", dataType="double")
+    ET.SubElement(schema, "MiningField", name=target, usageType="target")
+    model.append(top)
+    ET.indent(root)
+    return ET.tostring(root, encoding="unicode")
+
+
 def packaged_model(name: str) -> PmmlModel:
     """A model document shipped with the library, by file name."""
     return PmmlModel(resources.files("tablekit.ml.models").joinpath(name).read_text(encoding="utf-8"))

@@ -34,6 +34,19 @@ def _locate(df: DataFrame, chunk_rows: int) -> DataFrame:
     ).withColumn("_chunk", F.expr(f"(_seq % {1 << ROW_BITS}) div {int(chunk_rows)}"))
 
 
+def in_stored_order(df: DataFrame) -> DataFrame:
+    """The rows of a file-source DataFrame sorted as stored, so that a table written from it keeps
+    their order: files by name, splits by byte offset, rows as they stand."""
+    order = ["_file", "_block", "_seq"]
+    located = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    return located.orderBy(*order).drop(*order)
+
+
 def number_by_position(
     df: DataFrame, group_col: str, index_col: str = "row_index", chunk_rows: int = 1 << 20
 ) -> tuple[DataFrame, DataFrame]:

@@ -17,9 +17,11 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.ml.pmml import PmmlModel, regression_tree_document
 from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import fit_label_indexer, fit_slot_indexer, label_text, points_from_tables, split_points
+from tablekit.session import fresh_dir
 
 
 @dataclass
@@ -72,6 +74,29 @@ def tree_leaf_profile(run: TreeRun) -> DataFrame:
     )
 
 
+def export_tree_model(run: TreeRun, path: str) -> DataFrame:
+    """Write the fitted tree as a PMML document to ``path`` and score all points from it.
+
+    Returns one row per train and test point with its label, the fitted tree's prediction and that
+    of the document, which reads the points' own values (0 where a point omits a slot).
+    """
+    points = run.train.unionByName(run.test)
+    spark, (slots, tree) = points.sparkSession, run.model.stages
+    names = [f"slot_{slot}" for slot in range(tree.numFeatures)]
+    document = regression_tree_document(tree, names, slots.categoryMaps, "document_prediction")
+    spark.createDataFrame([(document,)], "value string").coalesce(1).write.text(path)
+    model = PmmlModel(spark.read.text(path, wholetext=True).where("value <> ''").first().value)
+
+    def slot_value(name: str) -> F.Column:
+        place = F.array_position("indices", F.lit(names.index(name))).cast("int") - 1
+        return F.coalesce(F.get("values", place), F.lit(0.0))
+
+    scored = run.model.transform(points).withColumns({name: slot_value(name) for name in model.active_fields()})
+    return scored.select(
+        "label", F.col("prediction").alias("model_prediction"), model.score().cast("double").alias(model.target)
+    )
+
+
 @dataclass
 class ForestRun(CachedInputs):
     train: DataFrame
@@ -138,6 +163,11 @@ def run_tree_leaf_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tree_leaf_profile(fit_tree_regression(points_from_tables(spark, tables_dir)))
 
 
+def run_export_tree_model(spark: SparkSession, tables_dir: str, document_path: str | None = None) -> DataFrame:
+    run = fit_tree_regression(points_from_tables(spark, tables_dir))
+    return export_tree_model(run, document_path or fresh_dir(spark, "tree-model"))
+
+
 def run_forest_classification_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest_classification_error(fit_forest_classification(points_from_tables(spark, tables_dir)))
 

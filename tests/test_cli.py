@@ -21,3 +21,16 @@ def test_runs_a_database_job(spark, sf0001, tmp_path):
     assert cli.main(["authors_to_database", sf0001, str(tmp_path / "authors"), *database]) == 0
     assert cli.main(["author_listing", sf0001, str(tmp_path / "listing"), *database]) == 0
     assert spark.read.parquet(str(tmp_path / "listing")).count() == 5
+
+
+def test_runs_a_job_on_raw_files(spark, tmp_path):
+    # Features and labels made up for the test, in files of their own for each part.
+    raw = []
+    for part in ("train", "test"):
+        features, labels = tmp_path / f"features-{part}.csv", tmp_path / f"labels-{part}.csv"
+        features.write_text("visits,minutes,pages,age_days,mobile,score\n" + "".join(f"{n}.5,2.0,{n},4,0,1.0\n" for n in range(9)))
+        labels.write_text("n_interactions\n" + "".join(f"{3 * n}\n" for n in range(9)))
+        raw += ["--raw", f"interaction_features/{part}={features}", "--raw", f"interaction_labels/{part}={labels}"]
+    out = str(tmp_path / "predictions")
+    assert cli.main(["forest_regression_predictions", str(tmp_path / "tables"), out, *raw]) == 0
+    assert sorted(r.label for r in spark.read.parquet(out).collect()) == [3.0 * n for n in range(9)]

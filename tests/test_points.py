@@ -172,3 +172,13 @@ def test_wide_points_stay_sparse(spark):
     found = with_features(parse_libsvm_lines(lines))
     vectors = [row.features for row in found.collect()]
     assert all(v.size == 2_000_000 and len(v.indices) == 2 for v in vectors)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_exported_tree_predicts_like_the_fitted_one(spark, request, tmp_path, folder):
+    points_read = points.run_read_libsvm_points(spark, request.getfixturevalue(folder))
+    run = trees.fit_tree_regression(points_read)
+    rows = trees.export_tree_model(run, str(tmp_path / "tree")).collect()
+    assert len(rows) == points_read.count()
+    assert all(r.document_prediction == r.model_prediction for r in rows)
+    assert 1 < len({r.document_prediction for r in rows}) <= 32
