@@ -158,30 +158,34 @@ def _windows(passages: list[tuple[str, str]], languages: list[str]) -> tuple[np.
 
 
 def fit_language_model(labelled: DataFrame, text_column_name: str = "text", language_column: str = "lang") -> LanguageModel | None:
-    """Trains a model on about ``PASSAGES`` passages of each language, whatever the table's size.
+    """Trains a model on at most ``PASSAGES`` passages of each language, whatever the table's size.
 
-    The passages are chosen by a hash of their texts. Rows without a language or without text are
-    left out; None if no row remains.
+    The texts with the lowest hashes are chosen, one passage from each; copies of a text count once.
+    So every language has a passage, even if it has few texts with many copies. Rows without a
+    language or without text are left out; None if no row remains.
     """
     text, language = F.col(text_column_name), F.col(language_column)
     rows = labelled.where(language.isNotNull() & (F.length(text) > 0))
-    counts = {row.lang: row.n for row in rows.groupBy(language.alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    draw = F.xxhash64(text)
+    distinct = rows.groupBy(language.alias("lang")).agg(F.approx_count_distinct(draw).alias("n"))
+    counts = {row.lang: row.n for row in distinct.collect()}
     if not counts:
         return None
+    # About twice as many texts as needed are read, so that an estimated count is enough.
     space = 1 << 20
     share = F.lit(0)
     for name, n in counts.items():
         share = F.when(language == name, min(space, 2 * space * PASSAGES // n + 1)).otherwise(share)
-    draw = F.xxhash64(F.substring(text, 1, 200), F.length(text))
     begin = F.pmod(F.shiftright(draw, 20), F.greatest(F.length(text) - PASSAGE, F.lit(1)))
     passage = F.substring(text, begin.cast("int") + 1, F.lit(PASSAGE))
+    order = F.pmod(draw, F.lit(space))
     sample = (
-        rows.where(F.pmod(draw, F.lit(space)) < share)
-        .select(language.alias("lang"), passage.alias("passage"), draw.alias("draw"))
+        rows.where(order < share)
+        .select(language.alias("lang"), passage.alias("passage"), order.alias("order"), draw.alias("draw"))
         .distinct()
     )
     by_language: dict[str, list] = {}
-    for row in sorted(sample.collect(), key=lambda row: (row.draw, row.passage)):
+    for row in sorted(sample.collect(), key=lambda row: (row.order, row.draw, row.passage)):
         by_language.setdefault(row.lang, []).append((row.lang, row.passage))
     languages = sorted(by_language)
     model = LanguageModel(languages)

@@ -59,6 +59,16 @@ def test_languages(spark):
     assert language.predict_languages(table.limit(0)).count() == 0
 
 
+def test_languages_of_few_texts_with_many_copies(spark):
+    # Every language has one text in thousands of copies, and is still learned.
+    words = ["kato mira solu tane", "schwer brecht knopf pfund", "ouvrir chaque fenetre", "zxq wvy qqx"]
+    texts = spark.createDataFrame([(f"l{i}", f"{text} " * 9) for i, text in enumerate(words)], "lang string, text string")
+    copies = texts.crossJoin(spark.range(5000).withColumnRenamed("id", "doc_id"))
+    found = copies.select("lang", language.language_of(copies["text"], language.fit_language_model(copies))["lang_pred"].alias("found"))
+    assert sorted(map(tuple, found.distinct().collect())) == [(f"l{i}", f"l{i}") for i in range(4)]
+    assert language.predict_languages(copies.where("lang = 'l0'")).where("lang_pred = 'l0'").count() == 5000
+
+
 def test_licences(spark):
     mit, bsd = (text for _, text in licences.KNOWN_LICENCES[:2])
     rows = [
