@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ SPELLINGS = {
     "copyright holder": "copyright owner",
     "copyright holders": "copyright owners",
     "v 2 0": "version 2 0",
-    "v2 0": "version 2 0",
+    "v2": "version 2",
     "v3": "version 3",
     "https": "http",
 }
@@ -51,7 +54,7 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE."""
 
-#: Licence texts and the notices that stand for a licence, with SPDX identifiers.
+#: Short licence texts and the notices that stand for a licence, with SPDX identifiers.
 KNOWN_LICENCES = [
     (
         "MIT",
@@ -102,7 +105,17 @@ License.""",
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+copy of the MPL was not distributed with this file, You can obtain one at
+http://mozilla.org/MPL/2.0/.""",
+    ),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1-only", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -118,6 +131,19 @@ TITLES = {
     "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
 }
 
+#: The publisher's address in the GNU licences, and those that other printings have in its place.
+_ADDRESS = r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,? USA?"
+_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+    "https://fsf.org/",
+)
+#: The advice on using a licence that may follow its terms.
+_ADVICE = r"(?i)\n[ \t]*(?:(?:appendix|addendum): )?how to (?:apply|use) (?:these terms|th[ei]s? (?:apache )?license)[^\n]*\n"
+_GNU_NOTICE = r"(?s)This (?:program|library) is free software[;:] you.*?(?=\s+Also add information)"
+
 _COPYRIGHT_LINE = r"(?im)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:[0-9]{4}|\(c\)|©)[^\n]*$"
 
 
@@ -143,6 +169,40 @@ def _digest(plain: Column) -> Column:
     return F.sha2(_one_spelling(F.trim(F.regexp_replace(plain, r"\s+", " "))), 256)
 
 
+def _printings(text: str) -> set[str]:
+    """A licence text as it is published: with and without advice, and with each address."""
+    terms = re.split(_ADVICE, text)[0]
+    forms = {text, terms, re.sub(r"\s*END OF TERMS AND CONDITIONS\s*$", "", terms)}
+    # Lines that users of the licence replace by their own copyright line, or leave out.
+    forms |= {re.sub(r"(?im)^.*(?:\[yyyy\]|all rights reserved\.?$).*$", "", form) for form in forms}
+    return {re.sub(_ADDRESS, address, form) for form in forms for address in _ADDRESSES}
+
+
+def _gnu_notices(licence: str, text: str) -> list[tuple[str, str]]:
+    """The notices for source files that a GNU licence gives in its advice, by what they permit."""
+    found = re.search(_GNU_NOTICE, text)
+    if not found:
+        return []
+    later = " ".join(found[0].split())
+    only = re.sub(r"either (version [^,]+), or \(at your option\) any later version", r"\1", later)
+    notices = [(licence.replace("-only", "-or-later"), later), (licence, only)]
+    if licence == "GPL-3.0-only":  # The lesser licence refers to this one and has no advice.
+        lesser = [("L" + name, notice.replace("GNU General", "GNU Lesser General")) for name, notice in notices]
+        notices += lesser + [(name, notice.replace("program", "library")) for name, notice in lesser]
+    return [(name, re.sub(_ADDRESS, address, notice)) for name, notice in notices for address in _ADDRESSES]
+
+
+def _whole_licences() -> list[tuple[str, str]]:
+    """The licences of the package's text files, in all printings, and their notices."""
+    found = set()
+    for file in resources.files("tablekit.llm.licence_texts").iterdir():
+        if file.name.endswith(".txt"):
+            licence, text = file.name[:-4].split("_")[0], file.read_text(encoding="utf-8")
+            found.update((licence, form) for form in _printings(text))
+            found.update(_gnu_notices(licence, text))
+    return sorted(found)
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in licence texts: ``licence`` (SPDX identifier) and ``text``."""
     titled = [
@@ -151,7 +211,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
         if "\n" in text
         for title in TITLES.get(licence, ())
     ]
-    return spark.createDataFrame(KNOWN_LICENCES + titled, "licence string, text string")
+    return spark.createDataFrame(KNOWN_LICENCES + titled + _whole_licences(), "licence string, text string")
 
 
 def document_licences(

@@ -2,6 +2,7 @@
 
 import random
 import re
+from importlib import resources
 
 import pytest
 
@@ -89,6 +90,34 @@ def test_chat_round_trip(spark):
     for _ in range(5000):
         turns = [
             ("".join(rng.choices(parts, k=rng.randint(0, 3))).replace("\n", " "), "".join(rng.choices(parts, k=rng.randint(0, 7))))
+def test_whole_licences_and_their_notices(spark):
+    folder = resources.files("tablekit.llm.licence_texts")
+    texts = {file.name[:-4]: file.read_text() for file in folder.iterdir() if file.name.endswith(".txt")}
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    rows = [(name.split("_")[0], text) for name, text in texts.items()]
+    gpl, apache = texts["GPL-2.0-only"], texts["Apache-2.0"]
+    notice = """This program is free software; you can redistribute it and/or modify it under the terms of
+        the GNU General Public License as published by the Free Software Foundation; {} of the License{}.
+        This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+        the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
+        License for more details. You should have received a copy of the GNU General Public License along with
+        this program; if not, write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston,
+        MA 02111-1307 USA"""
+    rows += [
+        ("GPL-2.0-only", gpl[: gpl.index("How to Apply")]),
+        ("GPL-2.0-only", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307")),
+        ("Apache-2.0", apache[: apache.index("APPENDIX: How")]),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+        ("GPL-2.0-or-later", notice.format("either version 2", ", or (at your option) any later version")),
+        ("GPL-2.0-only", notice.format("version 2", "")),
+        ("GPL-2.0-only", "This work is licensed under the GNU General Public License v2."),
+        (None, gpl.replace("Preamble", "Preamble and more")),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {row.doc_id: row.licence for row in licences.document_licences(table).collect()}
+    assert [found[i] for i in range(len(rows))] == [licence for licence, _ in rows]
+
+
             for _ in range(2)
         ]
         assert chat.read_turns("".join(chat.format_turn(*turn) for turn in turns)) == turns
