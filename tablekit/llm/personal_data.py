@@ -83,7 +83,7 @@ def _plausible(kind: str, text: str) -> bool:
         return bool(_IP.fullmatch(text)) and _is_ip(text)
     if kind == "card":
         return _is_card(text)
-    return 10 <= len(_digits(text)) <= 15 and not re.search(r"[^0-9 ().+-]", text) and bool(re.search(r"[0-9][ ().-]", text))
+    return 9 <= len(_digits(text)) <= 15 and not re.search(r"[^0-9 ().+-]", text) and bool(re.search(r"[0-9][ ().-]", text))
 
 
 def _codes(text: str) -> np.ndarray:

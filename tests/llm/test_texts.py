@@ -166,3 +166,16 @@ def test_personal_data_in_forms_that_no_pattern_finds(spark):
     assert all(len(found[i].base) == (i % 4 < 3) for i in range(400))
     assert [tuple(span) for span in found[900].spans] == [("email", 21, 52)]
     assert not found[901].spans and not found[902].spans
+
+
+def test_national_phone_numbers_of_nine_digits(spark):
+    # Numbers are invented.
+    rng = random.Random(5)
+
+    def number():
+        return f"6{rng.randint(10, 99)} {rng.randint(100, 999)} {rng.randint(100, 999)}"
+
+    rows = [(i, f"some words before it {f'+34 {number()}' if i % 2 else 'item 12'} and some words after it") for i in range(400)]
+    rows += [(900 + i, f"some words before it {number()} and some words after it") for i in range(20)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 900").collect()
+    assert sum([tuple(span) for span in row.spans] == [("phone", 21, 32)] for row in found) >= 18
