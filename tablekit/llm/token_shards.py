@@ -29,10 +29,10 @@ from tablekit.session import fresh_dir
 
 #: Ids after which a shard is closed, at the end of a document.
 SHARD_IDS = 2_000_000
-#: Passes over a shard, the pairs that each replaces at most, and how often such a pair occurs.
-PASSES, PAIRS, FREQUENT = 4, 4000, 16
-#: Bits of the slots in which pairs are counted.
-SLOT_BITS = 18
+#: Pairs that a pass over a shard replaces at most, and how often such a pair occurs.
+PAIRS, FREQUENT = 4000, 16
+#: Bits of the slots that tell rare pairs.
+SLOT_BITS = 20
 
 SHARD = pa.schema(
     [
@@ -60,40 +60,46 @@ DOCUMENT_DDL = "part int, doc_id long, start long, n_tokens long, ids binary"
 def _frequent_pairs(symbols: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Places of frequent pairs that don't overlap, the number of each one's pair, and the pairs.
 
-    Pairs are counted in hashed slots, and a slot stands for one of its pairs.
+    Hashed slots only tell which pairs can't be frequent; the others are counted exactly.
     """
     left, right = symbols[:-1], symbols[1:]
     slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
-    slot[last[:-1]] = 0
-    counts = np.bincount(slot, minlength=1 << SLOT_BITS)
-    counts[0] = 0
-    top = np.argpartition(-counts, PAIRS)[:PAIRS]
-    top = np.sort(top[counts[top] >= FREQUENT])
-    number = np.full(1 << SLOT_BITS, -1, np.int16)
-    number[top] = np.arange(len(top))
-    at = np.flatnonzero(number[slot] >= 0)
-    which = number[slot[at]].astype(np.int64)
-    pairs = np.zeros((len(top), 2), np.uint32)
-    pairs[which, 0], pairs[which, 1] = left[at], right[at]
-    same = (left[at] == pairs[which, 0]) & (right[at] == pairs[which, 1])
+    inside = ~last[:-1]
+    often = np.bincount(slot[inside], minlength=1 << SLOT_BITS) >= FREQUENT
+    at = np.flatnonzero(often[slot] & inside)
+    keys = left[at].astype(np.uint64) << np.uint64(32) | right[at]
+    ordered = np.sort(keys)
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else at
+    counts = np.diff(first, append=len(ordered))
+    top = np.flatnonzero(counts >= FREQUENT)
+    if len(top) > PAIRS:
+        top = top[np.argpartition(-counts[top], PAIRS)[:PAIRS]]
+    chosen = ordered[first[np.sort(top)]]
+    if not len(chosen):
+        return at[:0], at[:0], np.zeros((0, 2), np.uint32)
+    which = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
+    same = chosen[which] == keys
     at, which = at[same], which[same]
     # Of places that follow each other directly, every second one is taken.
     begins = np.diff(at, prepend=-2) != 1
     run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
     free = (np.arange(len(at)) - run) % 2 == 0
-    return at[free], which[free], pairs
+    at, which = at[free], which[free]
+    # Pairs that lost most places to others wait. Half of all places are taken, so some pair stays.
+    used = np.bincount(which, minlength=len(chosen)) >= FREQUENT // 4
+    kept = used[which]
+    pairs = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+    return at[kept], (np.cumsum(used) - 1)[which[kept]], pairs[used]
 
 
 def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> dict:
-    """The shard's columns that hold the grammar of these ids."""
+    """The shard's columns that hold the grammar of these ids, in which no pair is frequent."""
     symbols = ids.astype(np.uint32)
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(doc_tokens) - 1] = True
     base = int(symbols.max()) + 1
     rules = np.zeros((0, 2), np.uint32)
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         at, which, pairs = _frequent_pairs(symbols, last)
         if not len(at):
             break

@@ -67,3 +67,18 @@ def test_shards_give_back_every_document(spark, monkeypatch):
     assert start == sum(len(ids_of(text, 1)) for text in TEXTS)
     stored = spark.read.parquet(path).selectExpr("sum(length(symbols)) AS n").first().n
     assert stored < start  # half of two bytes for each id
+
+
+def test_no_frequent_pair_is_left_in_a_shard():
+    text = np.append(np.random.default_rng(2).integers(5, 40_000, 1000), 1)
+    ids, lengths = np.tile(text, 500), np.full(500, len(text))
+    stored = token_shards.compress(ids, lengths)
+    symbols = np.frombuffer(stored["symbols"], f"<u{stored['width']}")
+    assert max(stored["doc_symbols"]) <= 2  # a copy is a symbol or two, however long the text is
+    assert (token_shards.Grammar(stored["base"], stored["rules"], stored["rule_lengths"]).expand(symbols) == ids).all()
+
+    ids = np.random.default_rng(3).zipf(1.3, 50_000) % 3000
+    stored = token_shards.compress(ids, np.array([len(ids)]))
+    symbols = np.frombuffer(stored["symbols"], f"<u{stored['width']}").astype(np.int64)
+    assert np.unique(symbols[:-1] << 32 | symbols[1:], return_counts=True)[1].max() < token_shards.FREQUENT
+    assert (token_shards.Grammar(stored["base"], stored["rules"], stored["rule_lengths"]).expand(symbols) == ids).all()
