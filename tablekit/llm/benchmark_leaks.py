@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -19,8 +21,12 @@ from tablekit.llm.arrow import slices, text_column
 EDITS = 0.05
 #: Items that one pass over the documents looks for; more items take more passes.
 BLOCK = 10_000
-#: Shorter items only match documents that hold nothing else.
+#: Shorter items have to occur exactly, as whole words.
 SHORTEST = 30
+#: Short items in more documents than this, and than this part of all, are no evidence of a leak.
+COMMON, COMMON_PART = 10, 0.001
+#: Characters of scripts that put no spaces between words: any place in them may end a word.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain_text(texts: pa.Array) -> pa.Array:
@@ -57,14 +63,22 @@ def passage_distance(item: str, text: str) -> int:
     return best
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether a passage of a plain text begins and ends where words do."""
+    return (start == 0 or text[start - 1] == " " or bool(_UNSPACED.match(text[start]))) and (
+        end == len(text) or text[end] == " " or bool(_UNSPACED.match(text[end - 1]))
+    )
+
+
 class PassageFinder:
     """Finds items in plain texts.
 
     An item with up to k edits keeps one of k + 1 pieces unchanged, so that pieces found exactly
-    lead to every place where the distance has to be measured.
+    lead to every place where the distance has to be measured. Short items are found exactly, and
+    ``common`` ones only in texts that hold nothing else.
     """
 
-    def __init__(self, items: list[str], edits: float = EDITS):
+    def __init__(self, items: list[str], common: frozenset[str] = frozenset(), edits: float = EDITS):
         import ahocorasick
 
         self.items = items
@@ -74,6 +88,8 @@ class PassageFinder:
         for number, item in enumerate(items):
             if len(item) < SHORTEST:
                 self.whole.setdefault(item, []).append(number)
+                if item and item not in common:
+                    pieces.setdefault(item, []).append((number, len(item)))
                 continue
             cuts = np.linspace(0, len(item), self.allowed[number] + 2).astype(int).tolist()
             for first, end in zip(cuts, cuts[1:]):
@@ -95,8 +111,12 @@ class PassageFinder:
                 start = last + 1 - end
                 if found.get(number) == 0 or (number, start) in seen:
                     continue
-                seen.add((number, start))
                 item, allowed = self.items[number], self.allowed[number]
+                if len(item) < SHORTEST:
+                    if _stands_alone(text, start, last + 1):
+                        found[number] = 0
+                    continue
+                seen.add((number, start))
                 if text.startswith(item, max(start, 0)):
                     found[number] = 0
                     continue
@@ -120,6 +140,27 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column_name: str) -> Iter
             yield list(zip([x[0] for x in rows], plain_text(pa.array([x[1] for x in rows])).to_pylist()))
 
 
+def _common_items(texts: DataFrame, items: list[str]) -> frozenset[str]:
+    """The short items that too many of the texts (column ``text``) hold to be evidence of a leak."""
+    short = sorted({item for item in items if 0 < len(item) < SHORTEST})
+    if not short:
+        return frozenset()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder, counts = PassageFinder(short), Counter()
+        for batch in batches:
+            counts[-1] += len(batch)
+            for part in slices(batch, "text", 4 << 20):
+                for text in plain_text(text_column(part, "text")).to_pylist():
+                    counts.update(finder.find(text).keys())
+        columns = [pa.array(list(x), pa.int64()) for x in (counts.keys(), counts.values())]
+        yield pa.RecordBatch.from_arrays(columns, ["item", "n"])
+
+    counts = dict(map(tuple, texts.mapInArrow(count, "item long, n long").groupBy("item").agg(F.sum("n")).collect()))
+    most = max(COMMON, COMMON_PART * counts.pop(-1, 0))
+    return frozenset(short[number] for number, n in counts.items() if n > most)
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -132,8 +173,9 @@ def benchmark_leaks(
 
     Returns one row per document and item: ``doc_id``, ``item_id`` and ``edits``, the distance of
     the nearest passage. Case, punctuation and white space do not count. Documents without a leak
-    give no row. Null and empty texts and items match nothing; items of fewer than 30 characters
-    only match documents that hold nothing else. Repeated rows are searched like any other.
+    give no row. Null and empty texts and items match nothing. Items of fewer than 30 characters have
+    to occur exactly, as whole words; those that more than 10 documents and one in 1,000 hold only
+    match documents that hold nothing else. Repeated rows are searched like any other.
     """
     ddl = "doc_id long, item_id long, edits long"
     rows = documents.select(
@@ -141,8 +183,10 @@ def benchmark_leaks(
     )
 
     def search(items: list[tuple]) -> DataFrame:
+        common = _common_items(rows.select("text"), [text for _, text in items])
+
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = PassageFinder([text for _, text in items])
+            finder = PassageFinder([text for _, text in items], common)
             for batch in batches:
                 for part in slices(batch, "text", 4 << 20):
                     texts = plain_text(text_column(part, "text")).to_pylist()
@@ -162,14 +206,14 @@ def benchmark_leaks(
     return found
 
 
-def _holds_any(items: list[str]) -> Callable[[Column], Column]:
+def _holds_any(items: list[str], common: frozenset[str]) -> Callable[[Column], Column]:
     """A function that tells whether a text holds one of the items."""
     finders: list[PassageFinder] = []
 
     @arrow_udf(BooleanType())
     def holds_any(texts: pa.Array) -> pa.Array:
         if not finders:
-            finders.append(PassageFinder(items))
+            finders.append(PassageFinder(items, common))
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
         parts = (plain_text(text_column(part, "text")) for part in slices(batch, "text", 4 << 20))
         return pa.array([bool(finders[0].find(x)) for part in parts for x in part.to_pylist()], pa.bool_())
@@ -188,9 +232,11 @@ def without_leaks(
 
     All columns are returned unchanged.
     """
-    for items in _blocks(benchmark, item_id_column, item_text_column):
-        documents = documents.where(~_holds_any([text for _, text in items])(F.col(text_column_name)))
-    return documents
+    kept, texts = documents, documents.select(F.col(text_column_name).alias("text"))
+    for block in _blocks(benchmark, item_id_column, item_text_column):
+        items = [text for _, text in block]
+        kept = kept.where(~_holds_any(items, _common_items(texts, items))(F.col(text_column_name)))
+    return kept
 
 
 def run_benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,12 +38,22 @@ def test_leaks(spark, monkeypatch, block):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM), (2, "short  item!"), (3, None), (4, "")], "item_id long, text string")
     found = {tuple(row) for row in benchmark_leaks.benchmark_leaks(documents, items).collect()}
-    assert found == {(1, 1, 0), (2, 1, 2), (3, 2, 0), (7, 1, 0), (8, 1, 0)}
+    assert found == {(1, 1, 0), (2, 1, 2), (3, 2, 0), (4, 2, 0), (7, 1, 0), (8, 1, 0)}
     kept = benchmark_leaks.without_leaks(documents, items)
-    assert sorted(row.doc_id for row in kept.collect()) == [4, 5, 6, 7]
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 6, 7]
     assert benchmark_leaks.benchmark_leaks(documents, items.limit(0)).count() == 0
 
 
+def test_short_items_inside_documents(spark):
+    rows = [(1, "Quiz: what is the capital of France? Paris."), (2, "somewhat is the capital of France"), (3, "请问法国的首都是哪里？谢谢")]
+    rows += [(10 + i, f"number {i} says yes to all") for i in range(20)] + [(40, "Yes!")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "法国的首都是哪里"), (3, "yes")], "item_id long, text string")
+    found = {tuple(row) for row in benchmark_leaks.benchmark_leaks(documents, items).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0), (40, 3, 0)}  # too many documents hold "yes"
+    assert benchmark_leaks.without_leaks(documents, items).count() == 21
+
+
 def test_languages(spark):
     rng = random.Random(2)
     words = {"aa": "kato mira solu tane".split(), "bb": "schwer brecht knopf pfund".split()}
