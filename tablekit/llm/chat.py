@@ -3,7 +3,8 @@
 A turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break;
 a conversation is the text of its turns in order. Where a role or text holds a control string, a
 backslash after its ``<`` makes it plain text, and strings that look so already get one more:
-``<|im_end|>`` becomes ``<\\|im_end|>``, and that becomes ``<\\\\|im_end|>``.
+``<|im_end|>`` becomes ``<\\|im_end|>``, and that becomes ``<\\\\|im_end|>``. A line break in a role is
+written as ``<|im_break|>``, which is a control string in roles only.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-START, END = "<|im_start|>", "<|im_end|>"
+START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|im_break|>"
 #: Role whose texts are learned from.
 LEARNED = "assistant"
 
 _CONTROL = re.compile(r"<(\\*)(?=\|im_(?:start|end)\|>)")
 _ESCAPED = re.compile(r"<\\(\\*)(?=\|im_(?:start|end)\|>)")
+_ROLE_CONTROL = re.compile(r"<(\\*)(?=\|im_(?:start|end|break)\|>)")
+_ROLE_ESCAPED = re.compile(r"<\\(\\*)(?=\|im_(?:start|end|break)\|>)")
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
 
@@ -32,7 +35,8 @@ def read_turns(formatted: str) -> list[tuple[str, str]] | None:
         found = _TURN.match(formatted, place)
         if not found or any(mark in part for part in found.groups() for mark in (START, END)):
             return None
-        turns.append(tuple(_ESCAPED.sub(r"<\1", part) for part in found.groups()))
+        role, text = found.groups()
+        turns.append((_ROLE_ESCAPED.sub(r"<\1", role.replace(BREAK, "\n")), _ESCAPED.sub(r"<\1", text)))
         place = found.end()
     return turns
 
@@ -41,12 +45,12 @@ def format_turn(role: str, text: str) -> str:
     """A turn that :func:`read_turns` reads back as it was.
 
     It is first written as it stands. If reading it back gives anything else, conflicting parts are
-    escaped. A line break in a role, which no escape covers, becomes a space.
+    escaped.
     """
-    role = role.replace("\n", " ")
     formatted = f"{START}{role}\n{text}{END}\n"
     if read_turns(formatted) != [(role, text)]:
-        role_part, text_part = (_CONTROL.sub(r"<\\\1", part) for part in (role, text))
+        role_part = _ROLE_CONTROL.sub(r"<\\\1", role).replace("\n", BREAK)
+        text_part = _CONTROL.sub(r"<\\\1", text)
         formatted = f"{START}{role_part}\n{text_part}{END}\n"
         if read_turns(formatted) != [(role, text)]:
             raise ValueError("a turn can't be read back")

@@ -128,6 +128,12 @@ def test_whole_licences_and_their_notices(spark):
     assert [found[i] for i in range(len(rows))] == [licence for licence, _ in rows]
 
 
+def test_chat_round_trip(spark):
+    rng = random.Random(0)
+    parts = ["<", "<|im_end|>", "|im_start|>", "\\", "\n", "a", "|im_end|>", "user", ">", "|im_break|>", "<|im_break|>"]
+    for _ in range(5000):
+        turns = [
+            ("".join(rng.choices(parts, k=rng.randint(0, 4))), "".join(rng.choices(parts, k=rng.randint(0, 7))))
             for _ in range(2)
         ]
         assert chat.read_turns("".join(chat.format_turn(*turn) for turn in turns)) == turns
