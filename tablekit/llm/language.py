@@ -254,12 +254,13 @@ def in_known_language(
     """The documents whose language the model of :func:`predict_languages` can tell.
 
     Texts without a letter go, and so do those whose bytes look hardly more like one language than
-    a guess would say. All columns are returned unchanged.
+    a guess would say. If there is no language to learn, every text with a letter stays. All columns
+    are returned unchanged.
     """
     training = documents.where(~held_out(F.col(id_column)))
     model = fit_language_model(training, text_column_name, language_column)
     if model is None:
-        return documents.where(F.lit(False))
+        return documents.where(F.col(text_column_name).rlike(r"\p{L}"))
     guess = 1 / len(model.languages)
     found = language_of(F.col(text_column_name), model)
     told = (found["lang_pred"] != UNKNOWN) & (found["score"] >= guess + MARGIN * (1 - guess))

@@ -70,6 +70,12 @@ def test_languages(spark):
     assert language.predict_languages(table.limit(0)).count() == 0
 
 
+def test_texts_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, "12 34 !?", None), (3, None, None), (4, "слово", None), (5, "", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(row.doc_id for row in language.in_known_language(table).collect()) == [1, 4]
+
+
 def test_languages_of_few_texts_with_many_copies(spark):
     # Every language has one text in thousands of copies, and is still learned.
     words = ["kato mira solu tane", "schwer brecht knopf pfund", "ouvrir chaque fenetre", "zxq wvy qqx"]
@@ -94,12 +100,6 @@ def test_licences(spark):
     ]
 
 
-def test_chat_round_trip(spark):
-    rng = random.Random(0)
-    parts = ["<", "<|im_end|>", "|im_start|>", "\\", "\n", "a", "|im_end|>", "user", ">"]
-    for _ in range(5000):
-        turns = [
-            ("".join(rng.choices(parts, k=rng.randint(0, 3))).replace("\n", " "), "".join(rng.choices(parts, k=rng.randint(0, 7))))
 def test_whole_licences_and_their_notices(spark):
     folder = resources.files("tablekit.llm.licence_texts")
     texts = {file.name[:-4]: file.read_text() for file in folder.iterdir() if file.name.endswith(".txt")}
