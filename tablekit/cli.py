@@ -24,6 +24,7 @@ import argparse
 import os
 import sys
 from collections.abc import Callable
+from inspect import signature
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, tables_dir and output_dir are required")
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
+    if "url" in signature(available[args.job]).parameters and not args.url:
+        parser.error(f"{args.job} works on a database and needs its address as --url")
     spark = SparkSession.builder.appName(f"tablekit {args.job}").getOrCreate()
     load_raw_files(spark, raw_paths(args.raw), args.tables_dir)
     options = {name: value for name in ("url", "table") if (value := getattr(args, name))}

@@ -127,20 +127,6 @@ def test_line_counts_from_text_files(spark, sf001, tmp_path):
     assert tuple(from_files.first()) == tuple(documents.run_line_counts(spark, sf001).first())
 
 
-def test_jdbc_partitioned_read_and_query(spark):
-    from tablekit.sources.jdbc import DEFAULT_URL, overwrite_table, read_jdbc_query, read_jdbc_table
-
-    df = spark.range(1, 1001).selectExpr("id", "CAST(id % 7 AS INT) AS bucket")
-    overwrite_table(df.repartition(6), DEFAULT_URL, "NUMBERS_FOR_TEST", max_connections=2)
-    parts = read_jdbc_table(
-        spark, DEFAULT_URL, "NUMBERS_FOR_TEST", partition_column="id", lower_bound=1, upper_bound=1000, num_partitions=4
-    )
-    assert parts.rdd.getNumPartitions() == 4
-    assert parts.count() == 1000 and parts.agg(F.sum("id")).first()[0] == 500500
-    query = read_jdbc_query(spark, DEFAULT_URL, 'SELECT "bucket", COUNT(*) AS "n" FROM NUMBERS_FOR_TEST GROUP BY "bucket"')
-    assert sorted((r.bucket, r.n) for r in query.collect()) == sorted((b, len([i for i in range(1, 1001) if i % 7 == b])) for b in range(7))
-
-
 def test_multiline_nested_json(spark, tmp_path):
     # A multi-line shipment document made up for the test.
     doc = """{

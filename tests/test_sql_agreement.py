@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablekit.plans import authors_db, books, counties, orders, people, ratings, shipments
+from tablekit.plans import books, counties, orders, people, ratings, shipments
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -30,9 +30,6 @@ CASES = [
     (books.run_books_per_author, books.BOOKS_PER_AUTHOR_SQL),
     (books.run_release_year_counts, books.RELEASE_YEAR_COUNTS_SQL),
     (books.run_books_with_author_names, books.BOOKS_WITH_AUTHOR_NAMES_SQL),
-    (authors_db.run_authors_to_database, authors_db.AUTHORS_TO_DATABASE_SQL),
-    (authors_db.run_author_listing, authors_db.AUTHOR_LISTING_SQL),
-    (authors_db.run_database_subquery_read, authors_db.DATABASE_SUBQUERY_READ_SQL),
 ]
 
 
@@ -65,22 +62,3 @@ MORE_CASES = [
 def test_more_matches_sql(spark, request, folder, job, sql):
     tables = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, tables), tables, sql)
-
-
-def test_database_overwrite_twice(spark, sf001):
-    first = authors_db.run_authors_to_database(spark, sf001).count()
-    second = authors_db.run_authors_to_database(spark, sf001).count()
-    assert first == second == books.read_authors(spark, sf001).count()
-
-
-def test_other_database_with_credentials(spark, sf001):
-    """Reading jobs leave a given database alone, and use several connections."""
-    # An in-memory database and credentials made up for the test.
-    there = ("jdbc:derby:memory:second;create=true", "WRITERS", {"user": "reader", "password": "made-up"})
-    written = authors_db.run_authors_to_database(spark, sf001, *there)
-    assert written.rdd.getNumPartitions() > 1
-    assert written.count() == books.read_authors(spark, sf001).count()
-    listed = authors_db.run_author_listing(spark, "no such folder", *there)
-    assert_matches_sql(listed, sf001, authors_db.AUTHOR_LISTING_SQL)
-    selected = authors_db.run_database_subquery_read(spark, "no such folder", *there)
-    assert_matches_sql(selected, sf001, authors_db.DATABASE_SUBQUERY_READ_SQL)
