@@ -93,6 +93,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--url", help="address of the database, for jobs on one")
     parser.add_argument("--table", help="table in the database")
     parser.add_argument("--user", help="user of the database")
+    parser.add_argument("--partitions", type=int, help="partitions to spread rows over, for jobs that do so")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -107,7 +108,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} works on a database and needs its address as --url")
     spark = SparkSession.builder.appName(f"tablekit {args.job}").getOrCreate()
     load_raw_files(spark, raw_paths(args.raw), args.tables_dir)
-    options = {name: value for name in ("url", "table") if (value := getattr(args, name))}
+    options = {name: value for name in ("url", "table", "partitions") if (value := getattr(args, name))}
     if args.user:
         options["properties"] = {"user": args.user, "password": os.environ.get("DATABASE_PASSWORD", "")}
     result = available[args.job](spark, args.tables_dir, **options)

@@ -11,23 +11,23 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import points_from_tables
 
+
 @dataclass
-class ClusterRun(CachedInputs):
+class ClusterRun:
     model: KMeansModel
     assigned: DataFrame
 
 
 def fit_kmeans(points: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> ClusterRun:
-    featured = with_features(points).cache()
+    featured = with_features(points)  # stored, so that the fit can keep its own form of it in memory
     model = KMeans(
         k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
         distanceMeasure="euclidean", initMode="k-means||", initSteps=2,
     ).fit(featured)
-    return ClusterRun(model, model.transform(featured), cached=[featured])
+    return ClusterRun(model, model.transform(featured))
 
 
 def kmeans_assignments(run: ClusterRun) -> DataFrame:

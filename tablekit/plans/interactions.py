@@ -17,8 +17,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.ml.runs import CachedInputs
 from tablekit.operators.positional import zip_by_position
+from tablekit.session import stored
 from tablekit.sources.files import read_csv, table_path
 
 FEATURE_COLUMNS = ["visits", "minutes", "pages", "age_days", "mobile", "score"]
@@ -62,7 +62,7 @@ def assemble_interaction_features(features: DataFrame) -> DataFrame:
 
 
 @dataclass
-class ForestRegressionRun(CachedInputs):
+class ForestRegressionRun:
     model: RandomForestRegressionModel
     predictions: DataFrame
 
@@ -77,13 +77,14 @@ def fit_forest_regression(
 ) -> ForestRegressionRun:
     """Train on ``split = train`` pairs, predict the ``split = test`` pairs."""
     feature_cols = [c for c in pairs.columns if c not in ("split", "row_index", label_col)]
-    data = assemble_features(pairs, feature_cols).withColumn("label", F.col(label_col).cast("double")).cache()
+    data = assemble_features(pairs, feature_cols).withColumn("label", F.col(label_col).cast("double"))
+    data = stored(data, "pairs")
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="label", numTrees=num_trees, maxDepth=max_depth,
         maxBins=max_bins, impurity="variance", seed=seed,
     )
     model = forest.fit(data.where(F.col("split") == "train"))
-    return ForestRegressionRun(model, model.transform(data.where(F.col("split") == "test")), cached=[data])
+    return ForestRegressionRun(model, model.transform(data.where(F.col("split") == "test")))
 
 
 def forest_regression_rmse(run: ForestRegressionRun) -> DataFrame:

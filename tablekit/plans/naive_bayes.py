@@ -17,12 +17,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import POINT_ENTRIES_SQL, fit_label_indexer, points_from_tables, split_points
 
 @dataclass
-class NaiveBayesRun(CachedInputs):
+class NaiveBayesRun:
     train: DataFrame
     test: DataFrame
     model: PipelineModel
@@ -35,7 +34,7 @@ def fit_naive_bayes(points: DataFrame, seed: int = 1234, train_share: float = 0.
     Labels are indexed by frequency over all points first, so class positions follow that
     order whatever the label values are. A negative feature value fails the job.
     """
-    featured = with_features(points, non_negative=True).cache()
+    featured = with_features(points, non_negative=True)
     labels = fit_label_indexer(featured)
     train, test = split_points(featured, train_share, seed)
     stages = [
@@ -45,7 +44,7 @@ def fit_naive_bayes(points: DataFrame, seed: int = 1234, train_share: float = 0.
     ]
     model = Pipeline(stages=stages).fit(train)
     predictions = model.transform(test).withColumn("predicted_label", F.col("predicted_text").cast("double"))
-    return NaiveBayesRun(train, test, model, predictions, cached=[featured])
+    return NaiveBayesRun(train, test, model, predictions)
 
 
 def naive_bayes_accuracy(run: NaiveBayesRun) -> DataFrame:

@@ -15,7 +15,7 @@ from tablekit.session import fresh_dir
 from tablekit.sources.files import read_table
 
 SEPARATOR = "::"
-DECIMAL_FIELD = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
+DECIMAL_FIELD = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*\z"
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 
 
@@ -38,7 +38,7 @@ def parse_rating_lines(lines: DataFrame, text_col: str = "value", on_bad: str =
     """
     split = lines.select(
         F.col(text_col).alias("value"),
-        F.split(F.regexp_replace(F.col(text_col), "(::)+$", ""), SEPARATOR).alias("_fields"),
+        F.split(F.regexp_replace(F.col(text_col), r"(::)+\z", ""), SEPARATOR).alias("_fields"),
     )
     rating_text = F.get(F.col("_fields"), 2)
     typed = split.select(

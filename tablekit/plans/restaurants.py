@@ -194,8 +194,8 @@ def run_restaurants_open_per_year(spark: SparkSession, tables_dir: str) -> DataF
     return restaurants_open_per_year(run_deduplicated_restaurants(spark, tables_dir))
 
 
-def run_restaurant_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return restaurant_partition_profile(run_merge_restaurant_feeds(spark, tables_dir))
+def run_restaurant_partition_profile(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
+    return restaurant_partition_profile(run_merge_restaurant_feeds(spark, tables_dir), partitions)
 
 
 NORMALIZE_FLAT_RESTAURANTS_SQL = """

@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.ml.pmml import PmmlModel, regression_tree_document
-from tablekit.ml.runs import CachedInputs
 from tablekit.ml.vectors import with_features
 from tablekit.plans.points import fit_label_indexer, fit_slot_indexer, label_text, points_from_tables, split_points
 from tablekit.session import fresh_dir
 
 
 @dataclass
-class TreeRun(CachedInputs):
+class TreeRun:
     train: DataFrame
     test: DataFrame
     model: PipelineModel
@@ -41,7 +40,7 @@ def fit_tree_regression(
     max_bins: int = 32,
 ) -> TreeRun:
     """One regression tree on the label, with categorical slots indexed on all points first."""
-    featured = with_features(points).cache()
+    featured = with_features(points)
     slots = fit_slot_indexer(featured, max_categories)
     train, test = split_points(featured, train_share, seed)
     tree = DecisionTreeRegressor(
@@ -49,7 +48,7 @@ def fit_tree_regression(
         impurity="variance", seed=seed, leafCol="leaf",
     )
     model = Pipeline(stages=[slots, tree]).fit(train)
-    return TreeRun(train, test, model, model.transform(test), cached=[featured])
+    return TreeRun(train, test, model, model.transform(test))
 
 
 def tree_regression_rmse(run: TreeRun) -> DataFrame:
@@ -98,7 +97,7 @@ def export_tree_model(run: TreeRun, path: str) -> DataFrame:
 
 
 @dataclass
-class ForestRun(CachedInputs):
+class ForestRun:
     train: DataFrame
     test: DataFrame
     model: PipelineModel
@@ -116,7 +115,7 @@ def fit_forest_classification(
 ) -> ForestRun:
     """Index labels and slots on all points, split, then fit and apply one chain of stages:
     label index, slot index, forest, and label text restored from the predicted index."""
-    featured = with_features(points).withColumn("label_text", label_text(F.col("label"))).cache()
+    featured = with_features(points).withColumn("label_text", label_text(F.col("label")))
     labels = fit_label_indexer(featured, "label_text", "label_index")
     slots = fit_slot_indexer(featured, max_categories)
     train, test = split_points(featured, train_share, seed)
@@ -127,7 +126,7 @@ def fit_forest_classification(
     )
     restore = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels.labels)
     model = Pipeline(stages=[labels, slots, forest, restore]).fit(train)
-    return ForestRun(train, test, model, model.transform(test), cached=[featured])
+    return ForestRun(train, test, model, model.transform(test))
 
 
 def forest_classification_error(run: ForestRun) -> DataFrame:

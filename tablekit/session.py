@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,3 +39,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under :func:`shared_dir`, named after its purpose."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:16]}"
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table, written once to a new folder under :func:`shared_dir` and read from there.
+
+    Later steps then read it as often as they need, also after executors were lost, and no memory
+    stays in use.
+    """
+    path = fresh_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -23,6 +23,12 @@ def test_runs_a_database_job(spark, sf0001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "listing")).count() == 5
 
 
+def test_partitions_are_the_callers_choice(spark, sf0001, tmp_path):
+    out = str(tmp_path / "profile")
+    assert cli.main(["restaurant_partition_profile", sf0001, out, "--partitions", "7"]) == 0
+    assert spark.read.parquet(out).count() == 7
+
+
 def test_runs_a_job_on_raw_files(spark, tmp_path):
     # Features and labels made up for the test, in files of their own for each part.
     raw = []

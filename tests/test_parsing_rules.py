@@ -102,3 +102,9 @@ def test_text_that_ends_in_a_line_break_is_no_number_and_no_date(spark):
     assert row.n is None
     with pytest.raises(Exception, match="not a M/d/y date"):
         spark.range(1).select(parse_short_date(F.lit("7/9/15\n"))).collect()
+
+
+def test_rating_with_a_line_break_behind_the_separators(spark):
+    """A fifth field that holds only a line break is a field, so the line is set aside."""
+    lines = spark.createDataFrame([("1::2::3.5::4::\n",), ("1::2::3.5::4::",), ("1::2::3.5\n::4",)], "value string")  # made up
+    assert [r.parsed for r in ratings.parse_rating_lines(lines).collect()] == [False, True, True]

@@ -158,14 +158,6 @@ def test_label_table_matches_model_indexer(spark, request, folder):
     assert [i for i, _ in table] == [float(i) for i in range(len(table))]
 
 
-def test_release_unpersists_the_fit_inputs(spark, sf001):
-    run = clustering.fit_kmeans(points.run_read_libsvm_points(spark, sf001))
-    assert run.cached and all(f.is_cached for f in run.cached)
-    frames = list(run.cached)
-    run.release()
-    assert not run.cached and not any(f.is_cached for f in frames)
-
-
 def test_wide_points_stay_sparse(spark):
     # Made-up points with few values in very many slots.
     lines = spark.range(200).selectExpr("concat(id % 2, ' ', 1 + id, ':1 ', 2000000 - id, ':2.5') AS value")
