@@ -57,58 +57,88 @@ SHARD_DDL = (
 DOCUMENT_DDL = "part int, doc_id long, start long, n_tokens long, ids binary"
 
 
-def _frequent_pairs(symbols: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of frequent pairs that don't overlap, the number of each one's pair, and the pairs.
-
-    Hashed slots only tell which pairs can't be frequent; the others are counted exactly.
-    """
+def _candidates(symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Places of the pairs that may be frequent: hashed slots tell which can't be."""
     left, right = symbols[:-1], symbols[1:]
     slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
-    inside = ~last[:-1]
-    often = np.bincount(slot[inside], minlength=1 << SLOT_BITS) >= FREQUENT
-    at = np.flatnonzero(often[slot] & inside)
-    keys = left[at].astype(np.uint64) << np.uint64(32) | right[at]
+    often = np.bincount(slot[~last[:-1]], minlength=1 << SLOT_BITS) >= FREQUENT
+    return np.flatnonzero(often[slot] & ~last[:-1])
+
+
+def _frequent_pairs(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Chooses among the pairs at these places, given as numbers of 64 bits.
+
+    Returns places that don't overlap, the number of each one's pair, the pairs, and those that are
+    frequent but have to wait.
+    """
     ordered = np.sort(keys)
     first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else at
     counts = np.diff(first, append=len(ordered))
-    top = np.flatnonzero(counts >= FREQUENT)
+    frequent = np.flatnonzero(counts >= FREQUENT)
+    top = frequent
     if len(top) > PAIRS:
-        top = top[np.argpartition(-counts[top], PAIRS)[:PAIRS]]
-    chosen = ordered[first[np.sort(top)]]
+        top = np.sort(top[np.argpartition(-counts[top], PAIRS)[:PAIRS]])
+    chosen, frequent = ordered[first[top]], ordered[first[frequent]]
     if not len(chosen):
-        return at[:0], at[:0], np.zeros((0, 2), np.uint32)
-    which = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
+        return at[:0], at[:0], chosen, chosen
+    # A small table finds most pairs; those that share a slot in it are searched.
+    slots = ((chosen * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.int64)
+    table = np.full(1 << 16, -1, np.int32)
+    table[slots] = np.arange(len(chosen))
+    shared = np.zeros(1 << 16, bool)
+    shared[slots[table[slots] != np.arange(len(chosen))]] = True
+    slot = (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+    which = table[slot]
+    there = np.flatnonzero(which >= 0)
+    at, keys, which, slot = at[there], keys[there], which[there].astype(np.int64), slot[there]
+    again = np.flatnonzero(shared[slot])
+    which[again] = np.minimum(np.searchsorted(chosen, keys[again]), len(chosen) - 1)
     same = chosen[which] == keys
     at, which = at[same], which[same]
     # Of places that follow each other directly, every second one is taken.
     begins = np.diff(at, prepend=-2) != 1
     run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
-    free = (np.arange(len(at)) - run) % 2 == 0
+    free = (np.arange(len(at)) - run) & 1 == 0
     at, which = at[free], which[free]
     # Pairs that lost most places to others wait. Half of all places are taken, so some pair stays.
     used = np.bincount(which, minlength=len(chosen)) >= FREQUENT // 4
     kept = used[which]
-    pairs = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-    return at[kept], (np.cumsum(used) - 1)[which[kept]], pairs[used]
+    return at[kept], (np.cumsum(used) - 1)[which[kept]], chosen[used], frequent
 
 
 def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> dict:
-    """The shard's columns that hold the grammar of these ids, in which no pair is frequent."""
+    """The shard's columns that hold the grammar of these ids, in which no pair is frequent.
+
+    After the first pass only pairs with a new symbol can have become frequent, so that only these
+    are counted, and those that were frequent before.
+    """
     symbols = ids.astype(np.uint32)
     last = np.zeros(len(symbols), bool)
     last[np.cumsum(doc_tokens) - 1] = True
     base = int(symbols.max()) + 1
-    rules = np.zeros((0, 2), np.uint32)
-    while len(symbols) > 1:
-        at, which, pairs = _frequent_pairs(symbols, last)
+    rules, at = [np.zeros(0, np.uint64)], _candidates(symbols, last)
+    while len(at):
+        keys = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        at, which, pairs, frequent = _frequent_pairs(keys, at)
         if not len(at):
             break
-        symbols[at] = base + len(rules) + which
+        new = base + sum(map(len, rules))
+        rules.append(pairs)
+        symbols[at] = new + which
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        rules = np.concatenate([rules, pairs])
+        # Two symbols share a bit if either is new (2 and 4), or if they may be a pair that was frequent (1).
+        left, right = np.full(new + len(pairs), 4, np.uint8), np.full(new + len(pairs), 2, np.uint8)
+        left[frequent >> np.uint64(32)] |= 1
+        right[frequent & np.uint64(0xFFFFFFFF)] |= 1
+        left[new:] |= 2
+        right[new:] |= 4
+        at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
+        at = at[~last[at]]
+    found = np.concatenate(rules)
+    rules = np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
     lengths = np.ones(base + len(rules), np.uint32)
     for number, (left, right) in enumerate(rules.tolist(), base):
         lengths[number] = lengths[left] + lengths[right]
