@@ -11,7 +11,9 @@ compared: first their vectors, then their bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,10 @@ from tablekit.session import fresh_dir
 
 #: Words of a shingle, and bits in which linked fingerprints may differ.
 WORDS, DISTANCE = 4, 4
-#: Groups of coordinates. More groups make smaller cells, but more of them.
-GROUPS = 6
+#: Groups of coordinates that a fingerprint may be cut into.
+GROUPS = range(5, 13)
+#: Comparisons of fingerprints that take as long as sending one to a cell.
+ROW_COST = 30
 #: Fingerprints of a cell that one task compares; larger cells are split into pairs of tiles.
 TILE = 4096
 
@@ -69,14 +73,27 @@ def _bit_counts(prints: np.ndarray) -> np.ndarray:
     return (prints & low) + ((prints >> np.uint64(1)) & low)
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def group_count(prints: int) -> int:
+    """The number of groups with the least work for so many fingerprints.
+
+    More groups make smaller cells, but send each fingerprint to more of them. All numbers find the
+    same links. Two random segments have equal bit counts in 3 of 8 cases.
+    """
+
+    def work(groups: int) -> float:
+        return comb(groups, DISTANCE) * (ROW_COST + prints * 0.375 ** (32 * (groups - DISTANCE) / groups))
+
+    return min(GROUPS, key=work)
+
+
+def _cells(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """The grid cells of each fingerprint."""
-    cuts = np.linspace(0, 32, GROUPS + 1).astype(int)
+    cuts = np.linspace(0, 32, groups + 1).astype(int)
     masks = [((1 << 2 * int(b)) - 1) ^ ((1 << 2 * int(a)) - 1) for a, b in zip(cuts, cuts[1:])]
     for batch in batches:
         prints = batch.column("print").to_numpy().view(np.uint64)
         counts = _bit_counts(prints)
-        for number, chosen in enumerate(combinations(masks, GROUPS - DISTANCE)):
+        for number, chosen in enumerate(combinations(masks, groups - DISTANCE)):
             # A cell is the counts of the chosen groups, mixed with the number of the choice.
             cell = (counts & np.uint64(sum(chosen))) * np.uint64(0x9E3779B97F4A7C15)
             cell = (cell ^ (cell >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + np.uint64(number)
@@ -141,13 +158,13 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield linked(*held)
 
 
-def fingerprint_classes(prints: DataFrame) -> DataFrame:
+def fingerprint_classes(prints: DataFrame, groups: int) -> DataFrame:
     """Groups fingerprints that are linked by 4 or fewer differing bits, directly or by others.
 
-    ``prints`` has distinct fingerprints in the column ``print``. Returns ``node`` and
+    ``prints`` has distinct fingerprints in the column ``print``; ``groups`` is their :func:`group_count`. Returns ``node`` and
     ``component`` for those that have a link.
     """
-    cells = prints.select("print").mapInArrow(_cells, "cell long, print long")
+    cells = prints.select("print").mapInArrow(partial(_cells, groups=groups), "cell long, print long")
     # Each row of a crowded cell meets every tile of it once.
     crowded = cells.groupBy("cell").count().where(F.col("count") > TILE)
     tiles = F.ceil(F.col("count") / TILE)
@@ -164,7 +181,7 @@ def fingerprint_classes(prints: DataFrame) -> DataFrame:
 def _classes(prints: DataFrame) -> DataFrame:
     """``print`` and ``component_id``, the smallest id among all rows that it reaches."""
     known = prints.groupBy("print").agg(F.min("id").alias("least"))
-    components = fingerprint_classes(known).withColumnRenamed("node", "print")
+    components = fingerprint_classes(known, group_count(prints.count())).withColumnRenamed("node", "print")
     known = known.join(components, "print", "left")
     least = known.where("component is not null").groupBy("component").agg(F.min("least").alias("reached"))
     return known.join(least, "component", "left").select(

@@ -74,7 +74,13 @@ def test_near_copies(spark):
     assert near_copies.near_copies(table.limit(0)).count() == 0
 
 
-def test_crowded_cells_lose_no_link(spark, monkeypatch):
+def test_work_follows_the_number_of_fingerprints():
+    groups = [near_copies.group_count(10**n) for n in range(3, 12)]
+    assert groups == sorted(groups) and groups[0] < groups[-1]
+
+
+@pytest.mark.parametrize("groups", [6, 8])
+def test_crowded_cells_lose_no_link(spark, monkeypatch, groups):
     monkeypatch.setattr(near_copies, "TILE", 16)
     rng = np.random.default_rng(0)
     prints = np.repeat(rng.integers(0, 2**63, 6, dtype=np.uint64), 40)
@@ -83,7 +89,7 @@ def test_crowded_cells_lose_no_link(spark, monkeypatch):
     prints = np.unique(np.concatenate([prints, rng.integers(0, 2**63, 100, dtype=np.uint64)]))
     table = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "print long")
     found = {}
-    for node, component in map(tuple, near_copies.fingerprint_classes(table).collect()):
+    for node, component in map(tuple, near_copies.fingerprint_classes(table, groups).collect()):
         found.setdefault(component, set()).add(node)
     expected = {}
     for own, name in zip(prints.view(np.int64).tolist(), components(prints.tolist())):
