@@ -19,12 +19,10 @@ from tablekit.llm.arrow import slices, text_column
 
 #: Edits that an item may have undergone, as a part of its length.
 EDITS = 0.05
-#: Items that one pass over the documents looks for; more items take more passes.
-BLOCK = 10_000
+#: Items, and bytes of their texts, that one pass over the documents looks for; more take more passes.
+BLOCK, BLOCK_BYTES = 10_000, 8 << 20
 #: Shorter items have to occur exactly, as whole words.
 SHORTEST = 30
-#: Short items in more documents than this, and than this part of all, are no evidence of a leak.
-COMMON, COMMON_PART = 10, 0.001
 #: Characters of scripts that put no spaces between words: any place in them may end a word.
 _UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
@@ -128,11 +126,12 @@ class PassageFinder:
 
 
 def _blocks(benchmark: DataFrame, id_column: str, text_column_name: str) -> Iterator[list[tuple]]:
-    """Ids and texts of the items with text, at most about ``BLOCK`` at a time."""
+    """Ids and texts of the items with text, at most about ``BLOCK`` and ``BLOCK_BYTES`` at a time."""
     items = benchmark.select(
         F.col(id_column).cast("long").alias("id"), F.col(text_column_name).alias("text")
     ).where("text is not null")
-    blocks = max(1, -(-items.count() // BLOCK))
+    count, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = 1 + max(count // BLOCK, size // BLOCK_BYTES)
     block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
     for number in range(blocks):
         rows = [tuple(row) for row in items.where(block == number).distinct().collect()]
@@ -140,16 +139,15 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column_name: str) -> Iter
             yield list(zip([x[0] for x in rows], plain_text(pa.array([x[1] for x in rows])).to_pylist()))
 
 
-def _common_items(texts: DataFrame, items: list[str]) -> frozenset[str]:
-    """The short items that too many of the texts (column ``text``) hold to be evidence of a leak."""
+def _common_items(texts: DataFrame, items: list[str], most_holders: int | None) -> frozenset[str]:
+    """The short items that more than so many of the texts (column ``text``) hold."""
     short = sorted({item for item in items if 0 < len(item) < SHORTEST})
-    if not short:
+    if not short or most_holders is None:
         return frozenset()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder, counts = PassageFinder(short), Counter()
         for batch in batches:
-            counts[-1] += len(batch)
             for part in slices(batch, "text", 4 << 20):
                 for text in plain_text(text_column(part, "text")).to_pylist():
                     counts.update(finder.find(text).keys())
@@ -157,8 +155,7 @@ def _common_items(texts: DataFrame, items: list[str]) -> frozenset[str]:
         yield pa.RecordBatch.from_arrays(columns, ["item", "n"])
 
     counts = dict(map(tuple, texts.mapInArrow(count, "item long, n long").groupBy("item").agg(F.sum("n")).collect()))
-    most = max(COMMON, COMMON_PART * counts.pop(-1, 0))
-    return frozenset(short[number] for number, n in counts.items() if n > most)
+    return frozenset(short[number] for number, n in counts.items() if n > most_holders)
 
 
 def benchmark_leaks(
@@ -168,14 +165,16 @@ def benchmark_leaks(
     text_column_name: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
+    most_holders: int | None = None,
 ) -> DataFrame:
     """The documents that hold a benchmark item, with up to 5 % of its characters edited.
 
     Returns one row per document and item: ``doc_id``, ``item_id`` and ``edits``, the distance of
     the nearest passage. Case, punctuation and white space do not count. Documents without a leak
     give no row. Null and empty texts and items match nothing. Items of fewer than 30 characters have
-    to occur exactly, as whole words; those that more than 10 documents and one in 1,000 hold only
-    match documents that hold nothing else. Repeated rows are searched like any other.
+    to occur exactly, as whole words. They may be phrases that anyone could write; those that more than
+    ``most_holders`` documents hold then only match documents that hold nothing else. Repeated rows are
+    searched like any other.
     """
     ddl = "doc_id long, item_id long, edits long"
     rows = documents.select(
@@ -183,7 +182,7 @@ def benchmark_leaks(
     )
 
     def search(items: list[tuple]) -> DataFrame:
-        common = _common_items(rows.select("text"), [text for _, text in items])
+        common = _common_items(rows.select("text"), [text for _, text in items], most_holders)
 
         def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = PassageFinder([text for _, text in items], common)
@@ -227,6 +226,7 @@ def without_leaks(
     text_column_name: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
+    most_holders: int | None = None,
 ) -> DataFrame:
     """The documents that hold no benchmark item, by the rules of :func:`benchmark_leaks`.
 
@@ -235,7 +235,7 @@ def without_leaks(
     kept, texts = documents, documents.select(F.col(text_column_name).alias("text"))
     for block in _blocks(benchmark, item_id_column, item_text_column):
         items = [text for _, text in block]
-        kept = kept.where(~_holds_any(items, _common_items(texts, items))(F.col(text_column_name)))
+        kept = kept.where(~_holds_any(items, _common_items(texts, items, most_holders))(F.col(text_column_name)))
     return kept
 
 
