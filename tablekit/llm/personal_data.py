@@ -1,7 +1,8 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-Fixed patterns find the usual forms. A small network, learned from the spans that the patterns find,
-adds forms that they miss, such as phone numbers without a country code or ``name (at) host.example``.
+Fixed patterns find the usual forms. A small network adds forms that they miss, such as phone numbers
+without a country code or ``name (at) host.example``. It learns from the spans that the patterns find,
+rewritten in such forms; whatever else may be personal data is cut out of the texts that it learns from.
 It reads windows of characters with long short-term memory in both directions, and a conditional
 random field picks the best sequence of labels. Windows overlap, and each character gets its label
 from the window in whose middle it stands.
@@ -34,6 +35,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WRITTEN_AT = re.compile(r"[A-Za-z0-9._%+-]+ ?[(\[]at[)\]] ?[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+#: Long numbers, which may be personal data in an unknown form, unless they hold a date.
+_LONG_NUMBER = re.compile(r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){7,}")
+_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}")
 #: Every span that the network may add holds one of these.
 _SIGN = re.compile(r"[0-9@]|[(\[]at[)\]]")
 
@@ -240,33 +244,44 @@ def added_spans(texts: list[str], base: list[list[Span]], model: SpanModel) -> l
         cuts = [k for k in range(1, len(places)) if places[k] != places[k - 1] + 1 or own[places[k]] != own[places[k - 1]]]
         for a, b in zip([0, *cuts], [*cuts, len(places)]):
             start, end, kind = places[a], min(places[b - 1] + 1, len(text)), KINDS[own[places[a]] - 1]
-            start += len(text[start:end]) - len(text[start:end].lstrip())
-            end = start + len(text[start:end].rstrip())
-            if kind == "email":  # the whole address around the labelled characters
-                first = max(0, start - WINDOW)
-                for m in _WRITTEN_AT.finditer(text, first, end + WINDOW):
-                    if m.start() < end and start < m.end():
-                        start, end = m.span()
-                        break
+            # The whole address or number around the labelled characters.
+            form = {"email": _WRITTEN_AT, "ip": _IP}.get(kind, _LONG_NUMBER)
+            around = (m.span() for m in form.finditer(text, max(0, start - WINDOW), end + WINDOW))
+            start, end = next(((a, b) for a, b in around if a < end and start < b), (start, start))
             if _plausible(kind, text[start:end]) and all(end <= x[1] or start >= x[2] for x in taken):
                 found[number].append((kind, start, end))
     return found
 
 
-def _varied(text: str, spans: list[Span], turn: int) -> tuple[str, list[Span]]:
-    """A text with its spans in a form that no pattern finds, every other time."""
+def _rewritten(kind: str, own: str, form: int) -> str:
+    """An e-mail address or phone number in a form that no pattern finds."""
+    if kind == "email":
+        return own.replace("@", (" (at) ", "[at]", "(at)", " [at] ")[form % 4])
+    if kind != "phone":
+        return own
+    national = re.sub(r"^\+[0-9]+[ .-]*", "", own)
+    if form % 4 == 0 and len(_digits(national)) >= 9:
+        return national
+    digits = "".join(map(str, _digits(own)))[-(9 + form % 2) :]
+    groups = [digits[:3], digits[3:6], digits[6:]]
+    return "({}) {}-{}".format(*groups) if form % 4 == 1 else (" ", ".", "-")[form // 4 % 3].join(groups)
+
+
+def _lesson(text: str, form: int | None) -> tuple[str, list[Span]]:
+    """A text without doubtful parts and its spans, rewritten in one of the forms or as they are."""
+    spans = base_spans(text)
+    doubtful = [m.span() for m in _WRITTEN_AT.finditer(text)]
+    doubtful += [m.span() for m in _LONG_NUMBER.finditer(text) if not _DATE.search(m[0])]
+    parts = [("", a, b) for a, b in doubtful if all(b <= start or a >= end for _, start, end in spans)]
     done, place, moved = "", 0, []
-    for kind, start, end in spans:
+    for kind, start, end in sorted(spans + parts, key=lambda part: part[1]):
         if start < place:
             continue
-        own = text[start:end]
-        if turn % 2 and kind == "email":
-            own = own.replace("@", (" (at) ", "[at]")[turn % 4 // 2])
-        elif turn % 2 and kind == "phone":
-            own = re.sub(r"^\+[0-9]+[ .-]*", "", own)
-        done += text[place:start]
-        moved.append((kind, len(done), len(done) + len(own)))
-        done, place = done + own, end
+        done, place = done + text[place:start], end
+        if kind:
+            own = text[start:end] if form is None else _rewritten(kind, text[start:end], form)
+            moved.append((kind, len(done), len(done) + len(own)))
+            done += own
     return done + text[place:], moved
 
 
@@ -293,8 +308,8 @@ def fit_span_model(documents: DataFrame, text_column_name: str = "text") -> Span
     sample = documents.where(draw < share).select(text.alias("text")).mapInArrow(windows, "passage string")
     passages = sorted(row.passage for row in sample.distinct().collect())
     codes, labels = [], []
-    for turn, passage in enumerate(passages):
-        passage, spans = _varied(passage, base_spans(passage), turn)
+    lessons = [_lesson(passage, form) for turn, passage in enumerate(passages) for form in (None, 2 * turn, 2 * turn + 1)]
+    for passage, spans in lessons:
         label = np.zeros(len(passage) + 3 * WINDOW, np.int64)
         for kind, start, end in spans:
             label[WINDOW + start : WINDOW + end] = KINDS.index(kind) + 1

@@ -50,8 +50,12 @@ def test_short_items_inside_documents(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "法国的首都是哪里"), (3, "yes")], "item_id long, text string")
     found = {tuple(row) for row in benchmark_leaks.benchmark_leaks(documents, items).collect()}
-    assert found == {(1, 1, 0), (3, 2, 0), (40, 3, 0)}  # too many documents hold "yes"
-    assert benchmark_leaks.without_leaks(documents, items).count() == 21
+    assert found == {(1, 1, 0), (3, 2, 0), (40, 3, 0)} | {(10 + i, 3, 0) for i in range(20)}
+    assert [row.doc_id for row in benchmark_leaks.without_leaks(documents, items).collect()] == [2]
+    # The caller may take "yes" for a common word, which then only counts if it is the whole text.
+    found = {tuple(row) for row in benchmark_leaks.benchmark_leaks(documents, items, most_holders=20).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0), (40, 3, 0)}
+    assert benchmark_leaks.without_leaks(documents, items, most_holders=20).count() == 21
 
 
 def test_languages(spark):
@@ -184,6 +188,30 @@ def test_personal_data_in_forms_that_no_pattern_finds(spark):
     assert not found[901].spans and not found[902].spans
 
 
+def test_frequent_forms_that_no_pattern_finds(spark):
+    """However often such a form occurs, the network doesn't learn to overlook it. All data is invented."""
+    rng = random.Random(6)
+    words = "the order of a new house was made by them and sent to our office in town last week".split()
+
+    def row(own):
+        return " ".join([*rng.choices(words, k=20), own, *rng.choices(words, k=20)])
+
+    def digits(count):
+        return "".join(rng.choices("0123456789", k=count))
+
+    known = [
+        (f"mr.{digits(3)}@mail.example.com", f"+{digits(2)} {digits(3)} {digits(3)} {digits(4)}", f"2019-0{i % 9 + 1}-1{i % 10}", f"{digits(3)}.{digits(2)}")[i % 4]
+        for i in range(400)
+    ]
+    other = [(f"bob{digits(2)} (at) host.example.org", f"({digits(3)}) {digits(3)}-{digits(4)}")[i % 2] for i in range(400)]
+    rows = [(i, row(own), own) for i, own in enumerate(known + other)]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()
+    added = {r.doc_id: [rows[r.doc_id][1][s.start : s.end] for s in r.spans if s not in r.base] for r in found}
+    assert not any(added[i] for i in range(400))
+    for part in (0, 1):
+        assert sum(added[i] == [rows[i][2]] for i in range(400 + part, 800, 2)) >= 180
+
+
 def test_national_phone_numbers_of_nine_digits(spark):
     # Numbers are invented.
     rng = random.Random(5)
