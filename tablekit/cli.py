@@ -34,6 +34,7 @@ from tablekit.plans import (
     books,
     clustering,
     counties,
+    customers,
     documents,
     interactions,
     model_choice,
@@ -45,6 +46,7 @@ from tablekit.plans import (
     recommender,
     restaurants,
     shipments,
+    similar_movies,
     trees,
     weather,
 )
@@ -55,7 +57,7 @@ from tablekit.streaming import restaurants as restaurants_stream
 
 MODULES = [
     orders, people, ratings, recommender, counties, books, authors_db, restaurants, weather,
-    points, naive_bayes, trees, clustering, interactions, documents, shipments, model_choice, orders_stream, ratings_stream, restaurants_stream,
+    points, naive_bayes, trees, clustering, interactions, documents, shipments, model_choice, customers, similar_movies, orders_stream, ratings_stream, restaurants_stream,
 ]
 
 

@@ -54,6 +54,8 @@ MORE_CASES = [
     (weather.run_weather_prediction_counts, weather.WEATHER_PREDICTION_COUNTS_SQL),
     (weather.run_split_train_test, weather.SPLIT_TRAIN_TEST_SQL),
     (documents.run_line_counts, documents.LINE_COUNTS_SQL),
+    (shipments.run_author_sales, shipments.AUTHOR_SALES_SQL),
+    (shipments.run_titles_shipped_together, shipments.TITLES_SHIPPED_TOGETHER_SQL),
 ]
 
 
