@@ -39,14 +39,17 @@ from tablekit.plans import (
     interactions,
     model_choice,
     naive_bayes,
+    nearest_restaurants,
     orders,
     people,
     points,
     ratings,
     recommender,
+    reorders,
     restaurants,
     shipments,
     similar_movies,
+    table_profiles,
     trees,
     weather,
 )
@@ -57,7 +60,8 @@ from tablekit.streaming import restaurants as restaurants_stream
 
 MODULES = [
     orders, people, ratings, recommender, counties, books, authors_db, restaurants, weather,
-    points, naive_bayes, trees, clustering, interactions, documents, shipments, model_choice, customers, similar_movies, orders_stream, ratings_stream, restaurants_stream,
+    points, naive_bayes, trees, clustering, interactions, documents, shipments, model_choice, customers, similar_movies,
+    nearest_restaurants, reorders, table_profiles, orders_stream, ratings_stream, restaurants_stream,
 ]
 
 
