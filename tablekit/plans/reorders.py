@@ -92,9 +92,9 @@ def reorder_prediction(orders: DataFrame, model_dir: str, days: int = 90, test_s
     train = marked.where(~F.col("is_test"))
     n, again = train.agg(F.count(F.lit(1)), F.count_if("ordered_again")).first()
     if 0 < again < n:
-        model = fit_reorder_model(train)
-        model.write().save(model_dir)
-        scored = reorder_probability(model, marked)
+        fit_reorder_model(train).write().save(model_dir)
+        # A fitted model holds its training summary with the session, which can't always be sent to tasks.
+        scored = reorder_probability(PipelineModel.load(model_dir), marked)
     else:
         scored = marked.withColumn("probability", F.lit(again / n if n else 0.5))
     return scored.select(*CUSTOMER, "is_test", "ordered_again", "probability")

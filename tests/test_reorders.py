@@ -1,5 +1,6 @@
 """The prediction of further orders: held-back accuracy, and what the model may see."""
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablekit.plans import reorders
@@ -45,3 +46,15 @@ def test_nothing_to_learn(spark, tmp_path):
     rows = [(name, "x", time * day) for name in "abcdefgh" for time in (0, 200)]
     found = reorders.reorder_prediction(table(*rows), str(tmp_path / "b")).collect()
     assert [(r.ordered_again, r.probability) for r in found] == [(True, 1.0)] * 8
+
+
+def test_after_an_observation(spark, tmp_path):
+    """Counting rows while they are written changes the session; scoring must still work."""
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get["rows"] == 3
+    # Made-up customers of whom every second one returns.
+    rows = [(f"n{n}", "x", time * 86400) for n in range(60) for time in ((0, 200) if n % 2 else (0,))]
+    orders = spark.createDataFrame(rows, "firstName string, lastName string, timestamp long")
+    found = reorders.reorder_prediction(orders, str(tmp_path / "model")).collect()
+    assert len(found) == 60 and all(0 <= r.probability <= 1 for r in found)
