@@ -26,15 +26,19 @@ _BEST = "array<struct<id: int, score: float>>"
 
 
 def search_blocks(
-    vectors: np.ndarray, partners: np.ndarray, k: int, known: tuple[np.ndarray, np.ndarray] | None = None
+    vectors: np.ndarray, partners: np.ndarray, k: int, known: tuple[np.ndarray, np.ndarray] | None = None,
+    least: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The ``k`` best partners of each vector: scores and places, best first, and the number of products.
 
     ``partners`` are sorted from the longest to the shortest. ``known`` holds pairs (vector, place of
-    a partner) that are left out. Where fewer than ``k`` are left, scores end with minus infinity.
+    a partner) that are left out. Only scores above a vector's ``least`` are looked for, if that is given.
+    Where fewer than ``k`` are found, scores end with minus infinity.
     """
     lengths, longest = (np.linalg.norm(x, axis=1) * (1 + 1e-9) for x in (vectors, partners))
     scores, places = np.full((len(vectors), k), -np.inf), np.full((len(vectors), k), -1)
+    if least is not None:
+        scores[:] = least[:, None]
     left, products = np.arange(len(vectors)), 0
     for first in range(0, len(partners), BLOCK):
         left = left[scores[left, -1] < lengths[left] * longest[first]]
@@ -47,10 +51,15 @@ def search_blocks(
             rows[left] = np.arange(len(left))
             here = (known[1] >= first) & (known[1] < first + BLOCK) & (rows[known[0]] >= 0)
             found[rows[known[0][here]], known[1][here] - first] = -np.inf
-        both = np.concatenate([scores[left], found], axis=1)
-        names = np.concatenate([places[left], np.broadcast_to(np.arange(first, first + found.shape[1]), found.shape)], axis=1)
-        order = np.argsort(-both, axis=1, kind="stable")[:, :k]
-        scores[left], places[left] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+        # After the first blocks, few vectors find anything better, and only their scores are sorted.
+        better = found.max(axis=1) > scores[left, -1]
+        rows, found = left[better], found[better]
+        both = np.concatenate([scores[rows], found], axis=1)
+        names = np.concatenate([places[rows], np.broadcast_to(np.arange(first, first + found.shape[1]), found.shape)], axis=1)
+        order = np.argpartition(-both, k - 1, axis=1)[:, :k]
+        order = np.take_along_axis(order, np.argsort(-np.take_along_axis(both, order, 1), axis=1, kind="stable"), 1)
+        scores[rows], places[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+    scores[places < 0] = -np.inf
     return scores, places, products
 
 
@@ -85,12 +94,13 @@ def _blocks(rows: DataFrame) -> DataFrame:
             for first in range(0, batch.num_rows, OPEN):
                 part = batch.slice(first, OPEN)
                 ids, factors, bound = part.column("id").to_numpy(), _matrix(part.column("features")), part.column("bound").to_numpy()
-                packed = [x.tobytes() for x in (ids.astype(np.int32), factors, *(x.astype(np.int32) for x in _lists_to_leave(part.column("without"))))]
+                worst = part.column("worst").to_numpy()
+                packed = [x.tobytes() for x in (ids.astype(np.int32), factors.astype(np.float32), worst, *(x.astype(np.int32) for x in _lists_to_leave(part.column("without"))))]
                 values = [*packed, float(np.linalg.norm(factors, axis=1).max()), float(bound.min())]
-                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in values], ["ids", "factors", "counts", "leave", "longest", "bound"])
+                yield pa.RecordBatch.from_arrays([pa.array([x]) for x in values], ["ids", "factors", "worst", "counts", "leave", "longest", "bound"])
 
-    ddl = "ids binary, factors binary, counts binary, leave binary, longest double, bound double"
-    return rows.select("id", "features", "without", "bound").mapInArrow(pack, ddl)
+    ddl = "ids binary, factors binary, worst binary, counts binary, leave binary, longest double, bound double"
+    return rows.select("id", "features", "without", "bound", "worst").mapInArrow(pack, ddl)
 
 
 def top_scores(vectors: DataFrame, partners: DataFrame, k: int = 10, without: str | None = None) -> DataFrame:
@@ -117,28 +127,32 @@ def top_scores(vectors: DataFrame, partners: DataFrame, k: int = 10, without: st
             # Shorter partners only matter to a vector whose worst score they may reach.
             lengths, worst = np.linalg.norm(x, axis=1), scores[:, -1]
             bound = np.where(lengths > 0, worst / np.maximum(lengths, 1e-300), np.where(worst >= 0, np.inf, -np.inf))
-            columns = [batch.column("id"), _lists(ids[places], scores), pa.array(bound), batch.column("features"), batch.column("without")]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "best", "bound", "features", "without"])
+            columns = [batch.column("id"), _lists(ids[places], scores), pa.array(bound), pa.array(worst), batch.column("features"), batch.column("without")]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "best", "bound", "worst", "features", "without"])
 
     left_out = F.coalesce(F.col(without), F.array()) if without else F.array()
     rows = vectors.select("id", "features", left_out.cast("array<int>").alias("without"))
-    found = rows.mapInArrow(search, f"id int, best {_BEST}, bound double, features array<float>, without array<int>")
+    found = rows.mapInArrow(search, f"id int, best {_BEST}, bound double, worst double, features array<float>, without array<int>")
     if last < 0:
         return found.select("id", "best")
     found = stored(found, "best-scores")
+    # Vectors with like bounds share a block, so that a block meets no more partners than its vectors need.
     still = found.where(F.col("bound") <= last)
+    ordered = still.repartitionByRange("bound").sortWithinPartitions("bound")
     rest = partners.where((F.col("length") < last) | ((F.col("length") == last) & (F.col("id") > last_id)))
     rest = rest.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
-    shorter = _blocks(rest.withColumns({"bound": F.lit(0.0), "without": F.array().cast("array<int>")}))
-    shorter = shorter.select(F.col("ids").alias("other_ids"), F.col("factors").alias("other_factors"), "longest")
-    pairs = _blocks(still).drop("longest").join(shorter, F.col("bound") <= F.col("longest"))
+    shorter = _blocks(rest.withColumns({"bound": F.lit(0.0), "worst": F.lit(0.0), "without": F.array().cast("array<int>")}))
+    shorter = stored(shorter.select(F.col("ids").alias("other_ids"), F.col("factors").alias("other_factors"), "longest"), "partner-blocks")
+    # Both sides are stored, as each part of one is read for many parts of the other.
+    pairs = stored(_blocks(ordered).drop("longest"), "open-blocks").join(shorter, F.col("bound") <= F.col("longest"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 own, others, counts, leave = (np.frombuffer(row[c], np.int32) for c in ("ids", "other_ids", "counts", "leave"))
-                x, y = (np.frombuffer(row[c]).reshape(len(n), -1) for c, n in (("factors", own), ("other_factors", others)))
-                scores, places, _ = search_blocks(x, y, k, _pairs_to_leave(counts, leave, others))
+                x, y = (np.frombuffer(row[c], np.float32).astype(np.float64).reshape(len(n), -1) for c, n in (("factors", own), ("other_factors", others)))
+                known, worst = _pairs_to_leave(counts, leave, others), np.frombuffer(row["worst"])
+                scores, places, _ = search_blocks(x, y, k, known, worst)
                 yield pa.RecordBatch.from_arrays([pa.array(own), _lists(others[places], scores)], ["id", "best"])
 
     more = pairs.mapInArrow(compare, f"id int, best {_BEST}")

@@ -23,6 +23,14 @@ def test_search_blocks_skips_what_cannot_win():
     assert products < 0.5 * every.size
 
 
+def test_only_better_scores_are_looked_for():
+    x, y = factors(50, 1).astype(float), factors(900, 2).astype(float)
+    y = y[np.argsort(-np.linalg.norm(y, axis=1))]
+    ranked = -np.sort(-(x @ y.T), axis=1)
+    scores, places, _ = search_blocks(x, y, 10, least=(ranked[:, 2] + ranked[:, 3]) / 2)
+    assert np.allclose(scores[:, :3], ranked[:, :3]) and (scores[:, 3:] == -np.inf).all() and (places[:, 3:] == -1).all()
+
+
 @pytest.mark.parametrize("head", [65_536, 64])
 def test_top_scores(spark, monkeypatch, head):
     monkeypatch.setattr(top_scores, "HEAD", head)
