@@ -125,7 +125,11 @@ def fit_forest_classification(
         seed=seed, leafCol="leaves",
     )
     restore = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels.labels)
-    model = Pipeline(stages=[labels, slots, forest, restore]).fit(train)
+    # A model fitted on two labels holds its training summary with the session, which can't always be
+    # sent to tasks. The stored model has none.
+    path = fresh_dir(points.sparkSession, "forest")
+    Pipeline(stages=[labels, slots, forest, restore]).fit(train).write().save(path)
+    model = PipelineModel.load(path)
     return ForestRun(train, test, model, model.transform(test))
 
 

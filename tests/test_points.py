@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablekit.ml.vectors import parse_libsvm_lines, with_features
@@ -174,3 +175,13 @@ def test_exported_tree_predicts_like_the_fitted_one(spark, request, tmp_path, fo
     assert len(rows) == points_read.count()
     assert all(r.document_prediction == r.model_prediction for r in rows)
     assert 1 < len({r.document_prediction for r in rows}) <= 32
+
+
+def test_forest_of_two_labels_after_an_observation(spark):
+    """Counting rows while they are written changes the session; the forest must still predict."""
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    # Made-up points whose label follows from their second slot.
+    lines = spark.range(200).selectExpr("concat(id % 2, ' 1:', id % 7, ' 2:', 5 * (id % 2) + id % 3) AS value")
+    run = trees.fit_forest_classification(parse_libsvm_lines(lines))
+    found = trees.forest_classification_predictions(run).collect()
+    assert found and all(float(r.predictedLabel) == r.label for r in found)
