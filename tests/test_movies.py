@@ -57,3 +57,16 @@ def test_recommendation_hit_rate(spark, sf001):
     assert (found.n_users, found.n_liked, found.popular_hits) == (len(liked), sum(map(len, liked.values())), hits)
     assert 0 <= found.model_hits <= min(found.n_liked, 10 * found.n_users)
     assert found.popular_recall == hits / found.n_liked
+
+
+def test_every_two_strips_of_movies_meet(spark, monkeypatch):
+    """Made-up ratings in one strip and in many give the same movies, and rows of users are not joined."""
+    rows = [(u, m, float((u * m) % 9 + 1) / 2) for u in range(60) for m in range(90) if (u * 7 + m * m) % 4]
+    ratings = spark.createDataFrame(rows, "userId int, movieId int, rating float")
+    whole = sorted(map(tuple, similar_movies.similar_movies(ratings).collect()))
+    monkeypatch.setattr(similar_movies, "STRIP", 600)
+    monkeypatch.setattr(similar_movies, "PRODUCTS", 500)
+    cut = similar_movies.similar_movies(ratings)
+    assert len(whole) == 900
+    assert [(r[0], r[1], r[3]) for r in whole] == [(r[0], r[1], r[3]) for r in sorted(map(tuple, cut.collect()))]
+    assert "userId" not in cut._jdf.queryExecution().optimizedPlan().toString()
