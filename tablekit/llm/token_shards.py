@@ -214,10 +214,11 @@ def write_token_shards(
             row = {"part": part, "shard": number, "first": first, "doc_tokens": tokens, **grammar}
             row["doc_ids"] = [doc_id for x in held for doc_id in x[0]]
             number, first, held = number + 1, first + int(tokens.sum()), []
+            pa.default_memory_pool().release_unused()
             return pa.RecordBatch.from_pylist([row], schema=SHARD)
 
         for batch in batches:
-            for cut in slices(batch, "text", 4 << 20):
+            for cut in slices(batch, "text", 2 << 20):
                 ids, lengths = words.encode(text_column(cut, "text"), end_id)
                 held.append((cut.column("doc_id").to_pylist(), lengths, ids))
                 if sum(len(x[2]) for x in held) >= SHARD_IDS:

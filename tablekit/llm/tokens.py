@@ -25,7 +25,7 @@ class WordEncoder:
     tokenizer drops white space and treats the words between it one by one.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -49,12 +49,14 @@ class WordEncoder:
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.replace_substring(texts, "\n", " ")
-        # Fewer distinct words: lower case, and a comma or full stop apart from its word. Both
-        # leave the ids as they are, except beside combining marks or in special tokens.
+        # Fewer distinct words: lower case, and punctuation before or after a word apart from it. Both
+        # leave the ids as they are, except beside combining marks or in special tokens. An apostrophe
+        # before a word may belong to it.
         if not pc.any(pc.match_substring_regex(texts, r"\pM|<\|")).as_py():
             texts = pc.replace_substring_regex(
-                pc.ascii_lower(texts), r"([a-z])([.,])( |$)", r"\1 \2\3"
+                pc.ascii_lower(texts), r"([a-zÀ-ÖØ-öø-ÿ])([!-/:-@\[-`{-~]+)( |$)", r"\1 \2\3"
             )
+            texts = pc.replace_substring_regex(texts, r"(^| )([!-&(-/:-@\[-`{-~]+)([a-zÀ-ÖØ-öø-ÿ])", r"\1\2 \3")
         return pc.split_pattern(texts, " ")
 
     def _numbers(self, words: list[str]) -> np.ndarray:

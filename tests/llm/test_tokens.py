@@ -32,6 +32,13 @@ def test_words_give_the_ids_of_whole_texts():
         assert lengths.tolist() == [len(ids_of(text, 9)) for text in texts]
 
 
+def test_punctuation_is_apart_from_words():
+    words = WordEncoder(vocabulary_path())
+    for text in ("word (word) \"word\"; word! [word], élan: (élan)", "İ. (İ) \u0958. 'tis ('tis) dogs' _it's_ a-b. (ß)"):
+        assert words.encode(pa.array([text]), 9)[0].tolist() == ids_of(text, 9)
+        assert "word" in words.known and not {"(word)", "word!", "(élan)"} & words.known.keys()
+
+
 def test_packing_holds_every_id_once(spark):
     table = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(2)
     rows = packing.pack_documents(table, vocabulary_path()).collect()
