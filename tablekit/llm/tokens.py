@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -11,6 +12,11 @@ import pyarrow.compute as pc
 
 from tablekit.llm.arrow import ranges
 
+#: Words of letters that a tokenizer neither splits before it looks for ids nor turns into several letters.
+LETTERS = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
+#: Such words that are encoded as one text.
+TOGETHER = 200
+
 
 def vocabulary_path(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
     """The path of a vocabulary file; the folder defaults to the variable TOKENIZER_DIR."""
@@ -31,6 +37,11 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words = max_words
+        # The ids that end a word, if the vocabulary tells them from others.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, int] = {}
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
@@ -59,17 +70,33 @@ class WordEncoder:
             texts = pc.replace_substring_regex(texts, r"(^| )([!-&(-/:-@\[-`{-~]+)([a-zÀ-ÖØ-öø-ÿ])", r"\1\2 \3")
         return pc.split_pattern(texts, " ")
 
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each text, and all ids end to end."""
+        found = [text.ids for text in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32)
+
+    def _encoded_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters. Many are encoded as one text, and the ids that end a word part them."""
+        _, ids = self._encoded([" ".join(words[first : first + TOGETHER]) for first in range(0, len(words), TOGETHER)])
+        ends = np.flatnonzero(self.ends[ids])
+        if len(ends) != len(words) or ends[-1] != len(ids) - 1:
+            return self._encoded(words)
+        return np.diff(ends, prepend=-1), ids
+
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The number under which each word's ids are stored; new words are encoded."""
         if len(self.known) > self.max_words:
             self._drop_rare()
         new = [word for word in words if word not in self.known]
+        letters = [word for word in new if LETTERS.fullmatch(word)] if self.ends.any() else []
+        others = [word for word in new if not LETTERS.fullmatch(word)] if letters else new
+        new = letters + others
         lengths, ids = [self.lengths], [self.ids]
-        for first in range(0, len(new), 10_000):
-            part = self.tokenizer.encode_batch_fast(new[first : first + 10_000], add_special_tokens=False)
-            found = [word.ids for word in part]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        for part, encoded in ((letters, self._encoded_letters), (others, self._encoded)):
+            for first in range(0, len(part), 10_000):
+                found = encoded(part[first : first + 10_000])
+                lengths.append(found[0])
+                ids.append(found[1])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.lengths, self.ids = np.concatenate(lengths), np.concatenate(ids)
         self.starts = np.cumsum(self.lengths) - self.lengths

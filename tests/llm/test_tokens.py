@@ -1,6 +1,7 @@
 """Packing and token shards give back every id, on rows made up for the tests."""
 
 import struct
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,26 @@ def test_punctuation_is_apart_from_words():
         assert "word" in words.known and not {"(word)", "word!", "(élan)"} & words.known.keys()
 
 
+def test_new_words_of_letters_are_encoded_together():
+    # Made-up words, and some that are not letters alone.
+    text = " ".join([f"{a}{b}él{c}" for a in "abcdefgh" for b in ("Æ", "on", "ß") for c in "xyzÉ"] + ["it's", "a1b2", "ǅ", "\u0958x", "...", "日本"])
+    words = WordEncoder(vocabulary_path())
+    tokenizer, seen = words.tokenizer, []
+
+    def encode(texts, **options):
+        seen.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    words.tokenizer = SimpleNamespace(encode_batch_fast=encode)
+    assert words.encode(pa.array([text]), 9)[0].tolist() == ids_of(text, 9)
+    assert len(seen) < 20 < len(words.known)
+    # A vocabulary may not tell where words end, or may split them further.
+    for ends in (False, True):
+        words = WordEncoder(vocabulary_path())
+        words.ends[:] = ends
+        assert words.encode(pa.array([text]), 9)[0].tolist() == ids_of(text, 9)
+
+
 def test_packing_holds_every_id_once(spark):
     table = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").repartition(2)
     rows = packing.pack_documents(table, vocabulary_path()).collect()
