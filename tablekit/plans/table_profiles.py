@@ -45,36 +45,39 @@ def profile_columns(table: DataFrame) -> DataFrame:
     list is one column, compared as a whole. The range of text is that of its length in code points;
     lists and other types have none. NaN counts as a value, but is outside the range.
 
-    All columns are aggregated in one pass. Distinct values are exact: each task first drops the
-    repeats it sees, so that a frequent value is sent once per task.
+    Columns of one type are read in one pass, as rows of a column's number and a value. Equal values
+    are first counted in each task, which so holds single values in memory, not whole rows.
     """
     leaves = list(leaf_columns(table.schema))
-    names = [f"c{i}" for i in range(len(leaves))]
-    flat = table.select(*[
-        F.col(".".join(f"`{part.replace('`', '``')}`" for part in path)).alias(name)
-        for name, (path, _) in zip(names, leaves)
-    ])
-    sums = [F.count(F.lit(1)).alias("n_rows")]
-    for name, (_, kind) in zip(names, leaves):
-        measure = _measure(F.col(name), kind)
-        sums += [
-            F.count(name).alias(f"{name}_present"),
-            F.count_distinct(F.col(name)).alias(f"{name}_distinct"),
-            F.min(measure).cast("double").alias(f"{name}_least"),
-            F.max(measure).cast("double").alias(f"{name}_greatest"),
-        ]
-    rows = [
-        F.struct(
-            F.lit(".".join(path)).alias("column_name"),
-            F.col("n_rows"),
-            (F.col("n_rows") - F.col(f"{name}_present")).alias("n_null"),
-            F.col(f"{name}_distinct").alias("n_distinct"),
-            F.col(f"{name}_least").alias("least"),
-            F.col(f"{name}_greatest").alias("greatest"),
-        )
-        for name, (path, _) in zip(names, leaves)
-    ]
-    return flat.agg(*sums).select(F.inline(F.array(*rows)))
+    kinds: dict[str, list[int]] = {}
+    for at, (_, kind) in enumerate(leaves):
+        kinds.setdefault(kind.simpleString(), []).append(at)
+    names = F.array(*[F.lit(".".join(path)) for path, _ in leaves])
+    return reduce(DataFrame.unionByName, [_profile_kind(table, leaves, places) for places in kinds.values()]).select(
+        F.get(names, "at").alias("column_name"), "n_rows", "n_null", "n_distinct", "least", "greatest"
+    )
+
+
+def _profile_kind(table: DataFrame, leaves: list[tuple[tuple[str, ...], DataType]], places: list[int]) -> DataFrame:
+    """The profiles of the columns at these places, which have one type."""
+    kind = leaves[places[0]][1]
+
+    def rows(source: DataFrame, values: list[F.Column], count: int) -> DataFrame:
+        pairs = [F.struct(F.lit(at).alias("at"), value.alias("value")) for at, value in zip(places, values)]
+        return source.select(F.inline(F.array(*pairs))).withColumn("n", F.lit(count).cast("long"))
+
+    columns = [F.col(".".join(f"`{part.replace('`', '``')}`" for part in leaves[at][0])) for at in places]
+    # A null that counts as no row gives each column of an empty table its profile.
+    none = rows(table.sparkSession.range(1), [F.lit(None).cast(kind)] * len(places), 0)
+    counted = rows(table, columns, 1).groupBy("at", "value").agg(F.sum("n").alias("n")).unionByName(none)
+    measure = _measure(F.col("value"), kind)
+    return counted.groupBy("at").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.min(measure).cast("double").alias("least"),
+        F.max(measure).cast("double").alias("greatest"),
+    )
 
 
 def profile_tables(spark: SparkSession, tables_dir: str, names: Sequence[str] = RAW_TABLE_NAMES) -> DataFrame:

@@ -52,3 +52,11 @@ def test_odd_values(spark):
     }
     none = table_profiles.profile_columns(table.limit(0)).collect()
     assert {tuple(r)[1:] for r in none} == {(0, 0, 0, None, None)}
+
+
+def test_tasks_hold_single_values(spark):
+    """Distinct values are counted without a copy of every row for each of its columns."""
+    table = spark.range(10).selectExpr("id", "id % 3 AS third", "string(id) AS text", "string(id % 2) AS half")
+    profile = table_profiles.profile_columns(table)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert {r.column_name: r.n_distinct for r in profile.collect()} == {"id": 10, "third": 3, "text": 10, "half": 2}
