@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablekit.session import stored
 
 #: Partners that are sent to every task.
-HEAD = 65_536
+HEAD = 262_144
 #: Partners that are tried at a time, and vectors in a block of those that are still open.
 BLOCK, OPEN = 256, 4096
 

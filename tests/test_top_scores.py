@@ -54,3 +54,12 @@ def test_top_scores(spark, monkeypatch, head):
             assert np.allclose([b.score for b in best], np.sort(every[i, allowed])[::-1][:10], rtol=1e-5, atol=1e-5)
             assert np.allclose([b.score for b in best], every[i, [b.id for b in best]], rtol=1e-5, atol=1e-5)
     assert all(r.best == [] for r in top_scores.top_scores(vectors, partners.limit(0)).collect())
+
+
+def test_many_partners_are_tried_in_one_pass(spark):
+    """Up to 262,144 partners are sent to every task, so that no blocks of vectors have to meet."""
+    made_up = spark.range(70_000).selectExpr("int(id) AS id", "array(float(cos(id)), float(sin(id))) AS features")
+    found = top_scores.top_scores(made_up.limit(20), made_up, 1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "Union" not in plan
+    assert all(abs(r.best[0].score - 1) < 1e-5 for r in found.collect())
