@@ -15,7 +15,7 @@ id; ``rules``: pairs of unsigned 32-bit symbols, for ``base``, ``base + 1`` and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ SHARD_IDS = 2_000_000
 PAIRS, FREQUENT = 4000, 16
 #: Bits of the slots that tell rare pairs.
 SLOT_BITS = 20
+#: Places that are looked at together, which bounds the memory beside the symbols.
+PLACES = 1 << 17
 
 SHARD = pa.schema(
     [
@@ -59,10 +61,18 @@ DOCUMENT_DDL = "part int, doc_id long, start long, n_tokens long, ids binary"
 
 def _candidates(symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Places of the pairs that may be frequent: hashed slots tell which can't be."""
-    left, right = symbols[:-1], symbols[1:]
-    slot = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOT_BITS)
+    slot = symbols[:-1] * np.uint32(0x9E3779B1)
+    slot += symbols[1:] * np.uint32(0x85EBCA6B)
+    slot >>= np.uint32(32 - SLOT_BITS)
     often = np.bincount(slot[~last[:-1]], minlength=1 << SLOT_BITS) >= FREQUENT
-    return np.flatnonzero(often[slot] & ~last[:-1])
+    return _chosen_places(len(slot), lambda part: often[slot[part]] & ~last[:-1][part])
+
+
+def _chosen_places(count: int, chosen: Callable[[slice], np.ndarray]) -> np.ndarray:
+    """Those of so many places that ``chosen`` tells, which sees a part of them at a time."""
+    parts = [slice(first, min(first + PLACES, count)) for first in range(0, count, PLACES)]
+    found = [(np.flatnonzero(chosen(part)) + part.start).astype(np.int32) for part in parts]
+    return np.concatenate(found) if found else np.zeros(0, np.int32)
 
 
 def _frequent_pairs(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -79,6 +89,7 @@ def _frequent_pairs(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
     if len(top) > PAIRS:
         top = np.sort(top[np.argpartition(-counts[top], PAIRS)[:PAIRS]])
     chosen, frequent = ordered[first[top]], ordered[first[frequent]]
+    del ordered
     if not len(chosen):
         return at[:0], at[:0], chosen, chosen
     # A small table finds most pairs; those that share a slot in it are searched.
@@ -87,18 +98,22 @@ def _frequent_pairs(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
     table[slots] = np.arange(len(chosen))
     shared = np.zeros(1 << 16, bool)
     shared[slots[table[slots] != np.arange(len(chosen))]] = True
-    slot = (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
-    which = table[slot]
-    there = np.flatnonzero(which >= 0)
-    at, keys, which, slot = at[there], keys[there], which[there].astype(np.int64), slot[there]
-    again = np.flatnonzero(shared[slot])
-    which[again] = np.minimum(np.searchsorted(chosen, keys[again]), len(chosen) - 1)
-    same = chosen[which] == keys
-    at, which = at[same], which[same]
+    found = []
+    for first in range(0, len(at), PLACES):
+        some = keys[first : first + PLACES]
+        slot = (some * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+        which = table[slot]
+        there = np.flatnonzero(which >= 0)
+        some, which, slot = some[there], which[there], slot[there]
+        again = np.flatnonzero(shared[slot])
+        which[again] = np.minimum(np.searchsorted(chosen, some[again]), len(chosen) - 1)
+        same = chosen[which] == some
+        found.append((at[first : first + PLACES][there[same]], which[same]))
+    at, which = (np.concatenate(x) for x in zip(*found))
     # Of places that follow each other directly, every second one is taken.
     begins = np.diff(at, prepend=-2) != 1
-    run = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
-    free = (np.arange(len(at)) - run) & 1 == 0
+    order = np.arange(len(at), dtype=np.int32)
+    free = (order - np.maximum.accumulate(np.where(begins, order, 0))) & 1 == 0
     at, which = at[free], which[free]
     # Pairs that lost most places to others wait. Half of all places are taken, so some pair stays.
     used = np.bincount(which, minlength=len(chosen)) >= FREQUENT // 4
@@ -124,6 +139,7 @@ def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> dict:
             break
         new = base + sum(map(len, rules))
         rules.append(pairs)
+        del keys
         symbols[at] = new + which
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
@@ -135,8 +151,9 @@ def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> dict:
         right[frequent & np.uint64(0xFFFFFFFF)] |= 1
         left[new:] |= 2
         right[new:] |= 4
-        at = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]])
-        at = at[~last[at]]
+        at = _chosen_places(
+            len(symbols) - 1, lambda part: (left[symbols[:-1][part]] & right[symbols[1:][part]] != 0) & ~last[:-1][part]
+        )
     found = np.concatenate(rules)
     rules = np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
     lengths = np.ones(base + len(rules), np.uint32)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-import re
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ import pyarrow.compute as pc
 from tablekit.llm.arrow import ranges
 
 #: Words of letters that a tokenizer neither splits before it looks for ids nor turns into several letters.
-LETTERS = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
+LETTERS = r"^[a-zÀ-ÖØ-öø-ÿ]+$"
 #: Such words that are encoded as one text.
 TOGETHER = 200
 
@@ -44,8 +43,8 @@ class WordEncoder:
         self.ends[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[str, int] = {}
         self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
-        self.uses = np.zeros(0, np.int64)
+        self.lengths = np.zeros(0, np.int32)
+        self.uses = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
     def _drop_rare(self) -> None:
@@ -56,7 +55,7 @@ class WordEncoder:
         self.ids = self.ids[ranges(self.starts[often], self.lengths[often])]
         self.lengths = self.lengths[often]
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.uses = np.ones(len(often), np.int64)
+        self.uses = np.ones(len(often), np.int32)
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.replace_substring(texts, "\n", " ")
@@ -83,25 +82,29 @@ class WordEncoder:
             return self._encoded(words)
         return np.diff(ends, prepend=-1), ids
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
+    def _numbers(self, words: pa.Array) -> np.ndarray:
         """The number under which each word's ids are stored; new words are encoded."""
         if len(self.known) > self.max_words:
             self._drop_rare()
-        new = [word for word in words if word not in self.known]
-        letters = [word for word in new if LETTERS.fullmatch(word)] if self.ends.any() else []
-        others = [word for word in new if not LETTERS.fullmatch(word)] if letters else new
-        new = letters + others
+        texts = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.known.get, texts, repeat(-1)), np.int64, len(texts))
+        new = np.flatnonzero(numbers < 0)
+        letters = np.zeros(len(new), bool)
+        if self.ends.any():
+            letters = pc.match_substring_regex(words.take(pa.array(new)), LETTERS).to_numpy(zero_copy_only=False)
         lengths, ids = [self.lengths], [self.ids]
-        for part, encoded in ((letters, self._encoded_letters), (others, self._encoded)):
+        for part, encoded in ((new[letters], self._encoded_letters), (new[~letters], self._encoded)):
             for first in range(0, len(part), 10_000):
-                found = encoded(part[first : first + 10_000])
-                lengths.append(found[0])
+                at = part[first : first + 10_000]
+                some = texts[at].tolist()
+                found = encoded(some)
+                lengths.append(found[0].astype(np.int32))
                 ids.append(found[1])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+                numbers[at] = np.arange(len(self.known), len(self.known) + len(at))
+                self.known.update(zip(some, numbers[at].tolist()))
         self.lengths, self.ids = np.concatenate(lengths), np.concatenate(ids)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int64)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
         self.uses[numbers] += 1
         return numbers
 
@@ -109,8 +112,7 @@ class WordEncoder:
         """All ids end to end, each text followed by ``end_id``, and the number of ids per text."""
         words = self._words(texts)
         coded = words.flatten().dictionary_encode()
-        numbers = self._numbers(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        numbers = numbers[coded.indices.to_numpy(zero_copy_only=False)]
+        numbers = self._numbers(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
         lengths = self.lengths[numbers]
         ids = self.ids[ranges(self.starts[numbers], lengths)]
         word_ends = np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))

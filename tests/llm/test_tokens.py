@@ -1,6 +1,7 @@
 """Packing and token shards give back every id, on rows made up for the tests."""
 
 import struct
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -110,3 +111,16 @@ def test_no_frequent_pair_is_left_in_a_shard():
     symbols = np.frombuffer(stored["symbols"], f"<u{stored['width']}").astype(np.int64)
     assert np.unique(symbols[:-1] << 32 | symbols[1:], return_counts=True)[1].max() < token_shards.FREQUENT
     assert (token_shards.Grammar(stored["base"], stored["rules"], stored["rule_lengths"]).expand(symbols) == ids).all()
+
+
+def test_compression_needs_little_memory_beside_the_ids():
+    # Made-up ids, some far more frequent than others.
+    ids = (np.random.default_rng(2).pareto(1.0, 1_000_000) * 50).clip(max=49_000).astype(np.uint32)
+    tracemalloc.start()
+    grammar = token_shards.compress(ids, np.full(1000, 1000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 34 * len(ids)
+    symbols = np.frombuffer(grammar["symbols"], f"<u{grammar['width']}")
+    expanded = token_shards.Grammar(grammar["base"], grammar["rules"], grammar["rule_lengths"]).expand(symbols)
+    assert (expanded == ids).all()
