@@ -21,6 +21,8 @@ from tablekit.session import stored
 HEAD = 262_144
 #: Partners that are tried at a time, and vectors in a block of those that are still open.
 BLOCK, OPEN = 256, 4096
+#: Vectors that meet a block at a time.
+TOGETHER = 256
 
 _BEST = "array<struct<id: int, score: float>>"
 
@@ -33,38 +35,65 @@ def search_blocks(
 
     ``partners`` are sorted from the longest to the shortest. ``known`` holds pairs (vector, place of
     a partner) that are left out. Only scores above a vector's ``least`` are looked for, if that is given.
-    Where fewer than ``k`` are found, scores end with minus infinity.
+    Where fewer than ``k`` are found, scores end with minus infinity. Products are compared as numbers
+    of the vectors' type; those that are returned have 64 bits.
     """
-    lengths, longest = (np.linalg.norm(x, axis=1) * (1 + 1e-9) for x in (vectors, partners))
+    # Products of 32 bits may come out a little above the product of the lengths.
+    lengths, longest = (np.linalg.norm(x, axis=1) * (1 + 1e-6) for x in (vectors, partners))
     scores, places = np.full((len(vectors), k), -np.inf), np.full((len(vectors), k), -1)
     if least is not None:
         scores[:] = least[:, None]
-    left, products = np.arange(len(vectors)), 0
-    for first in range(0, len(partners), BLOCK):
-        left = left[scores[left, -1] < lengths[left] * longest[first]]
-        if not len(left):
-            break
-        found = vectors[left] @ partners[first : first + BLOCK].T
-        products += found.size
+    products = 0
+    # The products of some vectors with a block of partners fit into a processor's cache.
+    for start in range(0, len(vectors), TOGETHER):
+        left, first = np.arange(start, min(start + TOGETHER, len(vectors))), 0
         if known is not None:
-            rows = np.full(len(vectors), -1)
-            rows[left] = np.arange(len(left))
-            here = (known[1] >= first) & (known[1] < first + BLOCK) & (rows[known[0]] >= 0)
-            found[rows[known[0][here]], known[1][here] - first] = -np.inf
-        # After the first blocks, few vectors find anything better, and only their scores are sorted.
-        better = found.max(axis=1) > scores[left, -1]
-        rows, found = left[better], found[better]
-        both = np.concatenate([scores[rows], found], axis=1)
-        names = np.concatenate([places[rows], np.broadcast_to(np.arange(first, first + found.shape[1]), found.shape)], axis=1)
-        order = np.argpartition(-both, k - 1, axis=1)[:, :k]
-        order = np.take_along_axis(order, np.argsort(-np.take_along_axis(both, order, 1), axis=1, kind="stable"), 1)
-        scores[rows], places[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
+            own = (known[0] >= start) & (known[0] < start + TOGETHER)
+            leave, rows = (known[0][own], known[1][own]), np.full(TOGETHER, -1)
+        while first < len(partners):
+            left = left[scores[left, -1] < lengths[left] * longest[first]]
+            if not len(left):
+                break
+            # Later blocks are wider, as few of their partners are among the best.
+            end = first + min(max(BLOCK, first // 4), 8 * BLOCK)
+            found = vectors[left] @ partners[first:end].T
+            products += found.size
+            if known is not None:
+                rows[:] = -1
+                rows[left - start] = np.arange(len(left))
+                here = (leave[1] >= first) & (leave[1] < end) & (rows[leave[0] - start] >= 0)
+                found[rows[leave[0][here] - start], leave[1][here] - first] = -np.inf
+            _keep_best(scores, places, left, found, first)
+            first = end
+    if len(partners):
+        scores = np.einsum("ij,ikj->ik", vectors.astype(np.float64), partners[places].astype(np.float64))
     scores[places < 0] = -np.inf
-    return scores, places, products
+    order = np.argsort(-scores, axis=1, kind="stable")
+    return np.take_along_axis(scores, order, 1), np.take_along_axis(places, order, 1), products
+
+
+def _keep_best(scores: np.ndarray, places: np.ndarray, rows: np.ndarray, found: np.ndarray, first: int) -> None:
+    """Puts what is better than the worst of these rows' best in its place; ``found`` begins at partner ``first``."""
+    k, width = scores.shape[1], found.shape[1]
+    # Most rows have a few better scores only. Those are gathered, and the others are not sorted.
+    hits = np.flatnonzero(found > scores[rows, -1:].astype(found.dtype))
+    if not len(hits):
+        return
+    row, column = np.divmod(hits, width)
+    counts = np.bincount(row, minlength=len(rows))
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    better = np.flatnonzero(counts)
+    new_row, rows = np.repeat(np.arange(len(better)), counts[better]), rows[better]
+    both, names = (np.full((len(rows), k + counts.max()), fill, x.dtype) for x, fill in ((scores, -np.inf), (places, -1)))
+    both[:, :k], names[:, :k] = scores[rows], places[rows]
+    both[new_row, k + nth], names[new_row, k + nth] = found[row, column], first + column
+    order = np.argpartition(-both, k - 1, axis=1)[:, :k]
+    order = np.take_along_axis(order, np.argsort(-np.take_along_axis(both, order, 1), axis=1, kind="stable"), 1)
+    scores[rows], places[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(names, order, 1)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
 
 
 def _lists(ids: np.ndarray, scores: np.ndarray) -> pa.Array:
@@ -95,8 +124,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
                 part = batch.slice(first, OPEN)
                 ids, factors, bound = part.column("id").to_numpy(), _matrix(part.column("features")), part.column("bound").to_numpy()
                 worst = part.column("worst").to_numpy()
-                packed = [x.tobytes() for x in (ids.astype(np.int32), factors.astype(np.float32), worst, *(x.astype(np.int32) for x in _lists_to_leave(part.column("without"))))]
-                values = [*packed, float(np.linalg.norm(factors, axis=1).max()), float(bound.min())]
+                packed = [x.tobytes() for x in (ids.astype(np.int32), factors, worst, *(x.astype(np.int32) for x in _lists_to_leave(part.column("without"))))]
+                values = [*packed, float(np.linalg.norm(factors.astype(np.float64), axis=1).max()), float(bound.min())]
                 yield pa.RecordBatch.from_arrays([pa.array([x]) for x in values], ["ids", "factors", "worst", "counts", "leave", "longest", "bound"])
 
     ddl = "ids binary, factors binary, worst binary, counts binary, leave binary, longest double, bound double"
@@ -125,7 +154,7 @@ def top_scores(vectors: DataFrame, partners: DataFrame, k: int = 10, without: st
             x, known = _matrix(batch.column("features")), _pairs_to_leave(*_lists_to_leave(batch.column("without")), ids)
             scores, places, _ = search_blocks(x, factors, k, known)
             # Shorter partners only matter to a vector whose worst score they may reach.
-            lengths, worst = np.linalg.norm(x, axis=1), scores[:, -1]
+            lengths, worst = np.linalg.norm(x.astype(np.float64), axis=1), scores[:, -1]
             bound = np.where(lengths > 0, worst / np.maximum(lengths, 1e-300), np.where(worst >= 0, np.inf, -np.inf))
             columns = [batch.column("id"), _lists(ids[places], scores), pa.array(bound), pa.array(worst), batch.column("features"), batch.column("without")]
             yield pa.RecordBatch.from_arrays(columns, ["id", "best", "bound", "worst", "features", "without"])
@@ -150,7 +179,7 @@ def top_scores(vectors: DataFrame, partners: DataFrame, k: int = 10, without: st
         for batch in batches:
             for row in batch.to_pylist():
                 own, others, counts, leave = (np.frombuffer(row[c], np.int32) for c in ("ids", "other_ids", "counts", "leave"))
-                x, y = (np.frombuffer(row[c], np.float32).astype(np.float64).reshape(len(n), -1) for c, n in (("factors", own), ("other_factors", others)))
+                x, y = (np.frombuffer(row[c], np.float32).reshape(len(n), -1) for c, n in (("factors", own), ("other_factors", others)))
                 known, worst = _pairs_to_leave(counts, leave, others), np.frombuffer(row["worst"])
                 scores, places, _ = search_blocks(x, y, k, known, worst)
                 yield pa.RecordBatch.from_arrays([pa.array(own), _lists(others[places], scores)], ["id", "best"])

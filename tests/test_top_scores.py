@@ -23,6 +23,21 @@ def test_search_blocks_skips_what_cannot_win():
     assert products < 0.5 * every.size
 
 
+def test_search_blocks_looks_at_few_numbers_again(monkeypatch):
+    """Only products above a vector's worst are sorted, and left-out partners are never among the best."""
+    rng = np.random.default_rng(1)
+    x, y = (rng.normal(size=(n, 6)).astype(np.float32) for n in (600, 20_000))
+    y = y[np.argsort(-np.linalg.norm(y, axis=1))]
+    sizes, partition = [], np.argpartition
+    monkeypatch.setattr(np, "argpartition", lambda a, *rest, **more: sizes.append(a.size) or partition(a, *rest, **more))
+    every = x.astype(float) @ y.astype(float).T
+    known = np.repeat(np.arange(600), 3), np.argsort(-every, axis=1)[:, :3].ravel()
+    scores, places, products = search_blocks(x, y, 10, known)
+    assert sum(sizes) < 0.25 * products
+    assert np.allclose(scores, -np.sort(-every, axis=1)[:, 3:13], rtol=1e-12)
+    assert np.allclose(np.take_along_axis(every, places, 1), scores, rtol=1e-12)
+
+
 def test_only_better_scores_are_looked_for():
     x, y = factors(50, 1).astype(float), factors(900, 2).astype(float)
     y = y[np.argsort(-np.linalg.norm(y, axis=1))]
